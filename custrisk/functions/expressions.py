@@ -30,7 +30,7 @@ def parse_start_time(text: str | Column) -> Column:
     does not exist, gives NULL. The zone suffix is dropped and the written
     wall clock kept.
     """
-    t = F.trim(col_of(text))
+    t = F.regexp_replace(col_of(text), r"^\s+|\s+$", "")
     ok = t.rlike(START_TIME_PATTERN)
     date = F.regexp_extract(t, START_TIME_PATTERN, 1)
     hm = F.regexp_extract(t, START_TIME_PATTERN, 2)

@@ -74,10 +74,9 @@ def ordered_history(
     """
     total = df.count() if hot_rows > 0 else 0
     seg = _with_segments(df, key, ts, txid, hot_rows, segment_seconds, total)
-    order = [F.col(ts).asc_nulls_last(), F.col(txid).asc_nulls_last()]
-    if category:
-        # Rows equal in time and id may come in either order; the category makes it fixed.
-        order.append(F.col(category).asc_nulls_last())
+    # Rows equal in time and id may come in either order; category and value fix it.
+    ties = [c for c in (category, "value") if c and c in df.columns]
+    order = [F.col(ts).asc_nulls_last(), F.col(txid).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ties]]
     w = Window.partitionBy(key, "_seg_t", "_seg_i").orderBy(*order)
     local = seg.withColumns(
         {
@@ -104,7 +103,7 @@ def ordered_history(
             F.col(ts),
             F.col(txid).isNull(),
             F.col(txid),
-            *([F.col(category).isNull(), F.col(category)] if category else []),
+            *[x for c in ties for x in (F.col(c).isNull(), F.col(c))],
         ),
     )
     first_cat_aggs = []

@@ -138,6 +138,7 @@ def cross_validate(
     fold_col: str,
     weight_col: str | None = None,
     parallelism: int = 4,
+    num_folds: int = 3,
 ):
     """Mean held-out ROC AUC per candidate over the fold column; refits the best on all of ``train``.
 
@@ -160,6 +161,7 @@ def cross_validate(
         estimatorParamMaps=grid,
         evaluator=evaluator,
         foldCol=fold_col,
+        numFolds=num_folds,
         parallelism=parallelism,
         seed=42,
     )

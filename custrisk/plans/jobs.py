@@ -25,7 +25,19 @@ from custrisk.operators.clustering import (
 from custrisk.operators.history import behavioral_features, cyclical_time, ordered_history, value_zscores
 from custrisk.operators.rfm import RFM_COLUMNS, complete_rfm, rfm_metrics, snapshot_frame
 from custrisk.plans import labels
-from custrisk.plans.features import with_customer_rfm
+from custrisk.operators import evaluation
+from custrisk.operators.encoding import OneHotModel
+from custrisk.operators.rfm import resolve_customer_key
+from custrisk.operators.scaling import Standardizer
+from custrisk.plans.features import (
+    CATEGORICAL,
+    NUMERIC,
+    FeatureBuilder,
+    feature_mapping,
+    with_customer_rfm,
+    write_feature_matrix,
+)
+from custrisk.sources.storage import save_state
 from custrisk.sources.sinks import read_csv, write_csv
 from custrisk.sources.storage import cut_lineage, output_path, table_path
 from custrisk.sources.transactions import (
@@ -116,8 +128,6 @@ def standardize_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     clustered, model = labels.cluster_customers(_rfm(spark, data_dir))
-    from custrisk.sources.storage import save_state
-
     save_state(spark, model.to_state(), output_path(spark, "cluster_model"))
     return clustered.select("customerid", "cluster")
 
@@ -196,8 +206,6 @@ def label_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, model, snap = labels.rfm_features(_transactions(spark, data_dir))
-    from custrisk.sources.storage import save_state
-
     state = model.to_state()
     state["snapshot"] = str(snap.first()["snapshot"])
     save_state(spark, state, output_path(spark, "rfm_features_model"))
@@ -340,3 +348,136 @@ def valid_measures(df: DataFrame) -> DataFrame:
     for c in RFM_COLUMNS:
         ok = ok & finite(F.col(c).cast("double"))
     return df.withColumn("valid", ok)
+
+
+# --- evaluation on stand-in scores -----------------------------------------------------
+
+
+def standin_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with a value and a 0/1 fraud flag, scored by value / (|value| + 10000).
+
+    The fraud flag is the label; the scores are fixed formulas, so every
+    evaluation figure can be checked exactly.
+    """
+    tx = _transactions(spark, data_dir)
+    rows = tx.where(F.col("value").isNotNull() & F.col("fraudresult").isin(0, 1))
+    return rows.select(
+        F.col("fraudresult").cast("int").alias("label"),
+        (F.col("value") / (F.abs("value") + 10000)).alias("score"),
+        F.coalesce(F.abs("amount") / (F.abs("amount") + 10000), F.lit(0.0)).alias("amount_score"),
+        (F.coalesce(F.col("pricingstrategy"), F.lit(0)) / 4.0).alias("pricing_score"),
+    )
+
+
+def classification_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_metrics(standin_scored(spark, data_dir))
+
+
+def roc_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.roc_auc(standin_scored(spark, data_dir))
+
+
+def roc_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.roc_curve(standin_scored(spark, data_dir))
+
+
+def confusion_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.confusion_matrix(standin_scored(spark, data_dir))
+
+
+def model_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = standin_scored(spark, data_dir)
+    models = F.array(
+        F.struct(F.lit("value_ratio").alias("model"), F.lit(1).alias("position"), F.col("score").alias("s")),
+        F.struct(F.lit("amount_ratio").alias("model"), F.lit(2).alias("position"), F.col("amount_score").alias("s")),
+        F.struct(F.lit("pricing").alias("model"), F.lit(3).alias("position"), F.col("pricing_score").alias("s")),
+    )
+    long = s.select("label", F.inline(models)).withColumnRenamed("s", "score")
+    return evaluation.model_leaderboard(long)
+
+
+# --- feature matrix -----------------------------------------------------------------------
+
+
+def standardize_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = _transactions(spark, data_dir)
+    rows = with_customer_rfm(tx, snapshot_frame(tx), count_ids=True)
+    scaler = Standardizer.fit(rows, NUMERIC)
+    save_state(spark, scaler.to_state(), output_path(spark, "standardize_moments"))
+    return rows.select("transactionid", "customerid", *[scaler.column(c).alias(f"num__{c}") for c in NUMERIC])
+
+
+def one_hot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = _transactions(spark, data_dir)
+    enc = OneHotModel.fit(tx, CATEGORICAL)
+    save_state(spark, enc.to_state(), output_path(spark, "one_hot_levels"))
+    return enc.transform(tx).select("transactionid", "cat__productcategory", "cat__channelid")
+
+
+def build_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature matrix; writes it (maps spread, with a header), its mapping and the fitted state."""
+    tx = _transactions(spark, data_dir)
+    fm = FeatureBuilder().fit(tx)
+    matrix = fm.transform(tx)
+    base = output_path(spark, "features")
+    fm.save(spark, f"{base}/state")
+    write_feature_matrix(matrix, fm, f"{base}/matrix", f"{base}/mapping")
+    return matrix
+
+
+def feature_mapping_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = _transactions(spark, data_dir)
+    return feature_mapping(spark, FeatureBuilder().fit(tx))
+
+
+def _written_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written feature matrix read back, its one-hot columns gathered into maps."""
+    tx = _transactions(spark, data_dir)
+    fm = FeatureBuilder().fit(tx)
+    base = output_path(spark, "features")
+    write_feature_matrix(fm.transform(tx), fm, f"{base}/matrix", f"{base}/mapping")
+    wide_schema = fm.spread(fm.transform(tx).limit(0)).schema
+    return fm.gather(read_csv(spark, f"{base}/matrix", wide_schema))
+
+
+def resolve_customer_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resolve_customer_key(_written_matrix(spark, data_dir))
+
+
+def rfm_from_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from custrisk.operators.rfm import rfm_from_features
+
+    return rfm_from_features(resolve_customer_key(_matrix(spark, data_dir)))
+
+
+def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = _transactions(spark, data_dir)
+    return FeatureBuilder().fit(tx).transform(tx)
+
+
+def proxy_target_from_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    matrix = cut_lineage(resolve_customer_key(_matrix(spark, data_dir)))
+    customers, labelled, _ = labels.label_from_features(matrix)
+    base = output_path(spark, "labelled_matrix")
+    labelled.write.mode("overwrite").parquet(f"{base}/rows")
+    labels.label_distribution(spark.read.parquet(f"{base}/rows")).write.mode("overwrite").parquet(f"{base}/label_distribution")
+    return customers.select("customerid", "recency", "frequency", "monetary", "is_high_risk")
+
+
+def eda_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All exploratory profiles of the raw export, written as tables; returns an index of them."""
+    raw = _raw(spark, data_dir)
+    parts = {
+        "summary_statistics": profiling.summary_statistics(raw, NUMERIC_RAW_COLUMNS),
+        "missing_values": profiling.missing_values(raw),
+        "category_counts": profiling.category_counts(raw, CATEGORICAL_RAW_COLUMNS),
+        "correlation_matrix": profiling.correlation_pairs(raw, NUMERIC_RAW_COLUMNS),
+        "amount_histogram": profiling.histogram(raw, "Amount", 50),
+        "amount_box_statistics": profiling.box_statistics(raw, "Amount"),
+    }
+    base = output_path(spark, "eda_profile")
+    rows = []
+    for name, df in parts.items():
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        rows.append((name, f"{base}/{name}", spark.read.parquet(f"{base}/{name}").count()))
+    return spark.createDataFrame(rows, "profile string, path string, rows bigint")

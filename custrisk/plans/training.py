@@ -99,7 +99,7 @@ def fit_family(td: TrainingData, train: DataFrame, family: str, params: dict, ba
     return models.fit_pipeline(data, FEATURE_COLUMNS, td.map_keys, est)
 
 
-def test_metrics(scored: DataFrame) -> DataFrame:
+def holdout_metrics(scored: DataFrame) -> DataFrame:
     """Class-1 metrics at probability > 0.5 and exact ROC AUC of a scored test part."""
     s = scored.select(F.col(models.LABEL).alias("label"), F.col("probability").alias("score"))
     m = evaluation.classification_metrics(s, threshold=0.5, strict=True)
@@ -134,14 +134,13 @@ def search(
     folds = splits.stratified_folds(parts, models.LABEL, k)
     data = splits.with_balanced_weights(folds, models.LABEL) if balanced else folds
     data = cut_lineage(_features(td, data).select("features", models.LABEL, "fold", *(["weight"] if balanced else [])))
-    means, best = models.cross_validate(data, family, cands, "fold", "weight" if balanced else None, parallelism)
+    means, best = models.cross_validate(data, family, cands, "fold", "weight" if balanced else None, parallelism, k)
     pipeline = models.scoring_pipeline(FEATURE_COLUMNS, td.map_keys, best)
     return means, pipeline, parts
 
 
 def grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    cands = models.candidates(models.GRID_FOREST_SPACE)
-    means, pipeline, _ = search(spark, data_dir, "Random Forest", cands, 0.2, 3, balanced=False)
+    cands, means, pipeline, _ = grid_search_results(spark, data_dir)
     models.save_model(pipeline, output_path(spark, "models", "grid_search_best"))
     rows = [
         (p["n_estimators"], p["max_depth"], p["min_samples_split"], float(m)) for p, m in zip(cands, means)
@@ -157,15 +156,34 @@ def _desc_auc(partition: str | None = None):
     return w.orderBy(F.col("mean_auc").desc())
 
 
+_SEARCHES: dict = {}
+
+
 def random_search_results(spark: SparkSession, data_dir: str, test_share: float = 0.3, k: int = 5):
-    """Per family: five seeded candidates, their mean AUC, and the refit best pipeline."""
-    out = {}
-    for family in models.FAMILIES:
-        cands = models.sample_candidates(models.SPACES[family], 5, seed=42)
-        balanced = family != "Gradient Boosting"
-        means, pipeline, parts = search(spark, data_dir, family, cands, test_share, k, balanced)
-        out[family] = (cands, means, pipeline, parts)
-    return out
+    """Per family: five seeded candidates, their mean AUC, and the refit best pipeline.
+
+    Computed once per session and data folder; later calls reuse the result.
+    """
+    key = (id(spark.sparkContext), data_dir, test_share, k)
+    if key not in _SEARCHES:
+        out = {}
+        for family in models.FAMILIES:
+            cands = models.sample_candidates(models.SPACES[family], 5, seed=42)
+            balanced = family != "Gradient Boosting"
+            means, pipeline, parts = search(spark, data_dir, family, cands, test_share, k, balanced)
+            out[family] = (cands, means, pipeline, parts)
+        _SEARCHES[key] = out
+    return _SEARCHES[key]
+
+
+def grid_search_results(spark: SparkSession, data_dir: str):
+    """The forest grid (8 candidates, 3 folds, test share 0.2), once per session and data folder."""
+    key = (id(spark.sparkContext), data_dir, "grid")
+    if key not in _SEARCHES:
+        cands = models.candidates(models.GRID_FOREST_SPACE)
+        means, pipeline, parts = search(spark, data_dir, "Random Forest", cands, 0.2, 3, balanced=False)
+        _SEARCHES[key] = (cands, means, pipeline, parts)
+    return _SEARCHES[key]
 
 
 def random_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +204,7 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
         path = output_path(spark, "models", "compare", family.replace(" ", "_").lower())
         models.save_model(pipeline, path)
         test = parts.where(F.col("split") == "test").drop("split", "class_rank")
-        metrics = test_metrics(models.score_frame(pipeline, test)).first()
+        metrics = holdout_metrics(models.score_frame(pipeline, test)).first()
         best_idx = max(range(len(means)), key=lambda i: (means[i], -i))
         results.append((family, models.params_text(cands[best_idx]), metrics, pos))
         if metrics["roc_auc"] is not None and (best_auc is None or metrics["roc_auc"] > best_auc):
@@ -228,13 +246,12 @@ def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    cands = models.candidates(models.GRID_FOREST_SPACE)
-    means, pipeline, parts = search(spark, data_dir, "Random Forest", cands, 0.2, 3, balanced=False)
+    cands, means, pipeline, parts = grid_search_results(spark, data_dir)
     path = output_path(spark, "models", "train_model_best")
     models.save_model(pipeline, path)
     best_idx = max(range(len(means)), key=lambda i: (means[i], -i))
     test = parts.where(F.col("split") == "test").drop("split", "class_rank")
-    metrics = test_metrics(models.score_frame(models.load_model(path), test))
+    metrics = holdout_metrics(models.score_frame(models.load_model(path), test))
     counts = parts.agg(
         F.count_if(F.col("split") == "train").alias("train_rows"), F.count_if(F.col("split") == "test").alias("test_rows")
     )

@@ -1,0 +1,67 @@
+"""Each fully determined job equals its reference SQL, run by DuckDB over the raw tables."""
+
+import os
+
+import pytest
+
+from custrisk.plans import jobs, reference_sql
+from custrisk.streaming import jobs as streaming
+from tests.compare import assert_same_rows, duckdb_rows
+
+CASES = {
+    "read_transactions": (jobs.read_transactions_job, reference_sql.READ_TRANSACTIONS_SQL),
+    "normalize_columns": (jobs.normalize_columns_job, reference_sql.NORMALIZE_COLUMNS_SQL),
+    "parse_timestamps": (jobs.parse_timestamps_job, reference_sql.PARSE_TIMESTAMPS_SQL),
+    "write_table": (jobs.write_table_job, reference_sql.WRITE_TABLE_SQL),
+    "snapshot_date": (jobs.snapshot_date_job, reference_sql.SNAPSHOT_DATE_SQL),
+    "rfm_metrics": (jobs.rfm_metrics_job, reference_sql.RFM_METRICS_SQL),
+    "rfm_metrics_by_ids": (jobs.rfm_metrics_by_ids_job, reference_sql.RFM_METRICS_BY_IDS_SQL),
+    "stream_rfm_metrics": (streaming.stream_rfm_metrics_job, reference_sql.RFM_METRICS_SQL),
+    "attach_customer_columns": (jobs.attach_customer_columns_job, reference_sql.ATTACH_CUSTOMER_COLUMNS_SQL),
+    "standardize_customers": (jobs.standardize_customers_job, reference_sql.STANDARDIZE_CUSTOMERS_SQL),
+    "assign_clusters": (jobs.assign_clusters_job, reference_sql.ASSIGN_CLUSTERS_SQL),
+    "cluster_profile": (jobs.cluster_profile_job, reference_sql.CLUSTER_PROFILE_SQL),
+    "high_risk_cluster": (jobs.high_risk_cluster_job, reference_sql.HIGH_RISK_CLUSTER_SQL),
+    "flag_high_risk": (jobs.flag_high_risk_job, reference_sql.FLAG_HIGH_RISK_SQL),
+    "high_risk_sample": (jobs.high_risk_sample_job, reference_sql.HIGH_RISK_SAMPLE_SQL),
+    "audit_label_join": (jobs.audit_label_join_job, reference_sql.AUDIT_LABEL_JOIN_SQL),
+    "order_history": (jobs.order_history_job, reference_sql.ORDER_HISTORY_SQL),
+    "days_since_last": (jobs.days_since_last_job, reference_sql.DAYS_SINCE_LAST_SQL),
+    "value_zscore": (jobs.value_zscore_job, reference_sql.VALUE_ZSCORE_SQL),
+    "category_change_count": (jobs.category_change_count_job, reference_sql.CATEGORY_CHANGE_COUNT_SQL),
+    "behavioral_features": (jobs.behavioral_features_job, reference_sql.BEHAVIORAL_FEATURES_SQL),
+    "cyclical_time": (jobs.cyclical_time_job, reference_sql.CYCLICAL_TIME_SQL),
+    "standardize": (jobs.standardize_job, reference_sql.STANDARDIZE_SQL),
+    "summary_statistics": (jobs.summary_statistics_job, reference_sql.SUMMARY_STATISTICS_SQL),
+    "missing_values": (jobs.missing_values_job, reference_sql.MISSING_VALUES_SQL),
+    "category_counts": (jobs.category_counts_job, reference_sql.CATEGORY_COUNTS_SQL),
+    "histogram": (jobs.histogram_job, reference_sql.HISTOGRAM_SQL),
+    "density_curve": (jobs.density_curve_job, reference_sql.DENSITY_CURVE_SQL),
+    "correlation_matrix": (jobs.correlation_matrix_job, reference_sql.CORRELATION_MATRIX_SQL),
+    "box_statistics": (jobs.box_statistics_job, reference_sql.BOX_STATISTICS_SQL),
+    "dataset_overview": (jobs.dataset_overview_job, reference_sql.DATASET_OVERVIEW_SQL),
+    "hourly_volume": (jobs.hourly_volume_job, reference_sql.HOURLY_VOLUME_SQL),
+    "customer_summary": (jobs.customer_summary_job, reference_sql.CUSTOMER_SUMMARY_SQL),
+    "rfm_summary_statistics": (jobs.rfm_summary_statistics_job, reference_sql.RFM_SUMMARY_STATISTICS_SQL),
+    "rfm_histograms": (jobs.rfm_histograms_job, reference_sql.RFM_HISTOGRAMS_SQL),
+    "cluster_scatter": (jobs.cluster_scatter_job, reference_sql.CLUSTER_SCATTER_SQL),
+    "feature_correlation": (jobs.feature_correlation_job, reference_sql.FEATURE_CORRELATION_SQL),
+    "classification_metrics": (jobs.classification_metrics_job, reference_sql.CLASSIFICATION_METRICS_SQL),
+    "roc_auc": (jobs.roc_auc_job, reference_sql.ROC_AUC_SQL),
+    "roc_curve": (jobs.roc_curve_job, reference_sql.ROC_CURVE_SQL),
+    "confusion_matrix": (jobs.confusion_matrix_job, reference_sql.CONFUSION_MATRIX_SQL),
+    "model_leaderboard": (jobs.model_leaderboard_job, reference_sql.MODEL_LEADERBOARD_SQL),
+}
+
+FOLDERS = [f for f in os.environ.get("CUSTRISK_TEST_FOLDERS", "sf0.001,odd").split(",") if f]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    job, sql = CASES[name]
+    data_dir = f"{data_root}/{folder}"
+    got = job(spark, data_dir).collect()
+    _, want = duckdb_rows(data_dir, sql)
+    # Sums of many doubles differ in the last bits between engines.
+    assert_same_rows(got, want, rel=1e-6, abs_tol=1e-9)
