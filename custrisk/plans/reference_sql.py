@@ -136,16 +136,18 @@ _NUMERIC = ["Amount", "Value", "CountryCode", "PricingStrategy", "FraudResult"]
 
 
 def _summary(source: str, cols, name: str) -> str:
+    q = '"' + name + '"'
     parts = []
     for i, c in enumerate(cols):
-        parts.append(f"SELECT '{c}' AS "{name}", {i} AS pos, CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS v FROM {source}")
+        x = f"CAST({c} AS DOUBLE)"
+        parts.append(f"SELECT '{c}' AS {q}, {i} AS pos, CASE WHEN isnan({x}) THEN NULL ELSE {x} END AS v FROM {source}")
     long = " UNION ALL ".join(parts)
-    names = " UNION ALL ".join(f"SELECT '{c}' AS "{name}", {i} AS pos" for i, c in enumerate(cols))
+    names = " UNION ALL ".join(f"SELECT '{c}' AS {q}, {i} AS pos" for i, c in enumerate(cols))
     return f"""long AS ({long}), names AS ({names}),
-stats AS (SELECT "{name}", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+stats AS (SELECT {q}, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
   quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
-  FROM long WHERE v IS NOT NULL GROUP BY "{name}")
-SELECT names."{name}", coalesce(count, 0) AS count, mean, std, min, q25, q50, q75, max FROM names LEFT JOIN stats USING ("{name}")"""
+  FROM long WHERE v IS NOT NULL GROUP BY {q})
+SELECT names.{q}, coalesce(count, 0) AS count, mean, std, min, q25, q50, q75, max FROM names LEFT JOIN stats USING ({q})"""
 
 
 SUMMARY_STATISTICS_SQL = "WITH " + _summary("transactions", _NUMERIC, "column")
