@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrisk.operators.encoding import OneHotModel, gather_map, spread_map
+from custrisk.operators.encoding import OneHotModel, gather_map
 from custrisk.operators.history import behavioral_features, cyclical_time
 from custrisk.operators.rfm import rfm_metrics, snapshot_frame
 from custrisk.operators.scaling import Standardizer
 from custrisk.sources.sinks import write_csv
-from custrisk.sources.storage import load_state, save_state
+from custrisk.sources.storage import case_sensitive_names, load_state, save_state
 
 NUMERIC = ("amount", "value", "recency", "frequency", "monetary")
 CATEGORICAL = ("productcategory", "channelid")
@@ -70,9 +70,15 @@ class FeatureModel:
         return names
 
     def spread(self, matrix: DataFrame) -> DataFrame:
-        for c in CATEGORICAL:
-            matrix = spread_map(matrix, f"cat__{c}", self.encoder.keys(c))
-        return matrix
+        """One column per one-hot key, in level order (a single projection)."""
+        cols = []
+        for c in matrix.columns:
+            if c in MAP_COLUMNS:
+                keys = self.encoder.keys(c[len("cat__"):])
+                cols += [F.col(c)[k].alias(k) for k in keys]
+            else:
+                cols.append(F.col(c))
+        return matrix.select(*cols)
 
     def gather(self, wide: DataFrame) -> DataFrame:
         for c in CATEGORICAL:
@@ -120,7 +126,8 @@ def feature_mapping(spark: SparkSession, model: FeatureModel) -> DataFrame:
 def write_feature_matrix(matrix: DataFrame, model: FeatureModel, matrix_path: str, mapping_path: str) -> None:
     """Write the matrix (maps spread into columns, with a header) and its name mapping."""
     spark = matrix.sparkSession
-    write_csv(model.spread(matrix), matrix_path)
+    with case_sensitive_names(spark):
+        write_csv(model.spread(matrix), matrix_path)
     write_csv(feature_mapping(spark, model), mapping_path)
 
 

@@ -37,7 +37,7 @@ from custrisk.plans.features import (
     with_customer_rfm,
     write_feature_matrix,
 )
-from custrisk.sources.storage import save_state
+from custrisk.sources.storage import case_sensitive_names, save_state
 from custrisk.sources.sinks import read_csv, write_csv
 from custrisk.sources.storage import cut_lineage, output_path, table_path
 from custrisk.sources.transactions import (
@@ -436,8 +436,10 @@ def _written_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     fm = FeatureBuilder().fit(tx)
     base = output_path(spark, "features")
     write_feature_matrix(fm.transform(tx), fm, f"{base}/matrix", f"{base}/mapping")
-    wide_schema = fm.spread(fm.transform(tx).limit(0)).schema
-    return fm.gather(read_csv(spark, f"{base}/matrix", wide_schema))
+    with case_sensitive_names(spark):
+        wide_schema = fm.spread(fm.transform(tx).limit(0)).schema
+        # Checkpointed inside the block, so later plans never see the spread names.
+        return cut_lineage(fm.gather(read_csv(spark, f"{base}/matrix", wide_schema)))
 
 
 def resolve_customer_key_job(spark: SparkSession, data_dir: str) -> DataFrame:

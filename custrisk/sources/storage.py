@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,3 +62,18 @@ def save_state(spark: SparkSession, state: dict, path: str) -> None:
 
 def load_state(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path).first()[0])
+
+
+@contextmanager
+def case_sensitive_names(spark: SparkSession):
+    """Resolve column names case-sensitively inside the block, then restore the setting.
+
+    One-hot columns are named after category text, and categories that differ
+    only in case ("Airtime", "AIRTIME") must stay distinct columns.
+    """
+    old = spark.conf.get("spark.sql.caseSensitive", "false")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", old)
