@@ -58,3 +58,36 @@ class Standardizer:
     @classmethod
     def from_state(cls, state: dict) -> "Standardizer":
         return cls(dict(state["means"]), dict(state["stds"]))
+
+
+def weighted_moments(table: DataFrame, weight: str, columns: Sequence[str]) -> tuple[dict, dict]:
+    """Mean and population std of each column as if every row were repeated ``weight`` times.
+
+    Lets per-row moments of a per-customer measure be taken on the small
+    customer table (weight = the customer's row count) instead of on the rows.
+    Two passes, so large magnitudes do not cancel.
+    """
+    w = F.col(weight).cast("double")
+    first = table.agg(
+        *[F.sum(F.when(F.col(c).isNotNull(), w * F.col(c))).alias(f"s_{c}") for c in columns],
+        *[F.sum(F.when(F.col(c).isNotNull(), w)).alias(f"w_{c}") for c in columns],
+    ).first()
+    means = {c: (first[f"s_{c}"] / first[f"w_{c}"]) if first[f"w_{c}"] else None for c in columns}
+    second = table.agg(
+        *[
+            F.sum(F.when(F.col(c).isNotNull(), w * (F.col(c) - F.lit(means[c])) * (F.col(c) - F.lit(means[c])))).alias(
+                f"q_{c}"
+            )
+            for c in columns
+            if means[c] is not None
+        ]
+    ).first() if any(means[c] is not None for c in columns) else None
+    stds = {}
+    for c in columns:
+        if means[c] is None:
+            stds[c] = 1.0
+            continue
+        var = second[f"q_{c}"] / first[f"w_{c}"]
+        s = var ** 0.5 if var and var > 0 else 0.0
+        stds[c] = s if s > 0 else 1.0
+    return means, stds

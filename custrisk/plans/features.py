@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custrisk.operators.encoding import OneHotModel, gather_map
-from custrisk.operators.history import behavioral_features, cyclical_time
-from custrisk.operators.rfm import rfm_metrics, snapshot_frame
-from custrisk.operators.scaling import Standardizer
+from custrisk.functions.expressions import days_between
+from custrisk.operators.history import cyclical_time, history_features
+from custrisk.operators.rfm import rfm_metrics
+from custrisk.operators.scaling import Standardizer, weighted_moments
 from custrisk.sources.sinks import write_csv
 from custrisk.sources.storage import case_sensitive_names, load_state, save_state
 
@@ -49,9 +50,12 @@ class FeatureModel:
         return spark.range(1).select(F.lit(self.snapshot).cast("timestamp_ntz").alias("snapshot"))
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Feature matrix of cleaned transactions, with the fitted state."""
-        rows = with_customer_rfm(df, self.snapshot_frame(df.sparkSession))
-        rows = behavioral_features(rows)
+        """Feature matrix of cleaned transactions, with the fitted state.
+
+        The rows are shuffled once (for the ordered-history window); the
+        customer's RFM measures arrive with the history features.
+        """
+        rows = history_features(df, snapshot=self.snapshot_frame(df.sparkSession), count_ids=True)
         rows = cyclical_time(rows)
         rows = self.encoder.transform(rows)
         return rows.select(
@@ -109,11 +113,38 @@ class FeatureBuilder:
         self.snapshot = snapshot
 
     def fit(self, df: DataFrame) -> FeatureModel:
-        snap = snapshot_frame(df, at=self.snapshot)
+        """One scan for the snapshot and the amount/value moments, one grouped
+        aggregate for the customer table, and one distinct scan per category."""
+        row = df.agg(
+            F.max("transactionstarttime").alias("snapshot"),
+            *[F.avg(c).alias(f"m_{c}") for c in ("amount", "value")],
+            *[F.stddev_pop(c).alias(f"s_{c}") for c in ("amount", "value")],
+        ).first()
+        snap_value = row["snapshot"] if self.snapshot is None else self.snapshot
+        snap = df.sparkSession.range(1).select(F.lit(snap_value).cast("timestamp_ntz").alias("snapshot"))
         snap_value = snap.first()["snapshot"]
         snap_text = None if snap_value is None else snap_value.isoformat(sep=" ")
-        rows = with_customer_rfm(df, snap)
-        scaler = Standardizer.fit(rows, NUMERIC)
+        customers = (
+            df.where(F.col("customerid").isNotNull())
+            .groupBy("customerid")
+            .agg(
+                F.count(F.lit(1)).alias("_rows"),
+                F.max("transactionstarttime").alias("_last"),
+                F.count("transactionid").alias("frequency"),
+                F.avg("value").alias("monetary"),
+            )
+            .crossJoin(F.broadcast(snap))
+            .select("_rows", days_between("_last", "snapshot").alias("recency"), "frequency", "monetary")
+            .persist()
+        )
+        # Each row carries its customer's measures, so row moments weight customers by rows.
+        means, stds = weighted_moments(customers, "_rows", ("recency", "frequency", "monetary"))
+        customers.unpersist()
+        for c in ("amount", "value"):
+            means[c] = row[f"m_{c}"]
+            s = row[f"s_{c}"]
+            stds[c] = 1.0 if not s else float(s)
+        scaler = Standardizer({c: means[c] for c in NUMERIC}, {c: stds[c] for c in NUMERIC})
         encoder = OneHotModel.fit(df, CATEGORICAL)
         return FeatureModel(snap_text, scaler, encoder)
 

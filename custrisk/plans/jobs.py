@@ -22,7 +22,13 @@ from custrisk.operators.clustering import (
     renumber_by_risk,
     reproducible_centres,
 )
-from custrisk.operators.history import behavioral_features, cyclical_time, ordered_history, value_zscores
+from custrisk.operators.history import (
+    behavioral_features,
+    cyclical_time,
+    history_features,
+    ordered_history,
+    value_zscores,
+)
 from custrisk.operators.rfm import RFM_COLUMNS, complete_rfm, rfm_metrics, snapshot_frame
 from custrisk.plans import labels
 from custrisk.operators import evaluation
@@ -338,7 +344,7 @@ def rfm_box_by_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = _transactions(spark, data_dir)
-    rows = behavioral_features(with_customer_rfm(tx, snapshot_frame(tx), count_ids=True))
+    rows = history_features(tx, snapshot=snapshot_frame(tx), count_ids=True)
     cols = ["recency", "frequency", "monetary", "days_since_last", "value_zscore"]
     return profiling.correlation_pairs(rows, cols)
 

@@ -85,7 +85,7 @@ def test_segmented_history_equals_plain_history(spark, data_root):
     from custrisk.sources.transactions import read_transactions
 
     tx = read_transactions(spark, f"{data_root}/odd/transactions.parquet")
-    cols = ["transactionid", "customerid", "transactionstarttime", "value", "position", "_prev_ts", "category_change_count"]
+    cols = ["transactionid", "customerid", "transactionstarttime", "value", "position", "days_since_last", "category_change_count"]
     plain = ordered_history(tx).select(*cols)
     split = ordered_history(tx, hot_rows=20, segment_seconds=6 * 3600).select(*cols)
     assert plain.count() == tx.count()
