@@ -77,6 +77,9 @@ def make_estimator(family: str, params: dict, weight_col: str | None = None, n_r
             minInstancesPerNode=max(1, int(params.get("min_samples_split", 2)) // 2),
             featureSubsetStrategy="sqrt",
             seed=42,
+            # Deep trees: cache node ids and let each pass grow more nodes.
+            cacheNodeIds=True,
+            maxMemoryInMB=1024,
         )
     elif family == "Gradient Boosting":
         est = GBTClassifier(
@@ -87,6 +90,8 @@ def make_estimator(family: str, params: dict, weight_col: str | None = None, n_r
             maxDepth=int(params.get("max_depth", 3)),
             lossType="logistic",
             seed=42,
+            cacheNodeIds=True,
+            maxMemoryInMB=1024,
         )
     elif family == "Logistic Regression":
         c = float(params.get("C", 1.0))

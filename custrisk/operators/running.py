@@ -38,8 +38,10 @@ def add_range_bucket(
     """Tag rows with an ordered bucket number by approximate quantiles of ``key``.
 
     Bucket numbers rise with the key within each group, so ordering by
-    (bucket, key) equals ordering by key.
+    (bucket, key) equals ordering by key. A quantile sketch is only built when
+    the table needs more than one bucket.
     """
+    groups = list(groups)
     n = df.count()
     b = _bucket_count(n, rows_per_bucket)
     if b == 1:
@@ -48,8 +50,8 @@ def add_range_bucket(
     accuracy = max(10_000, 20 * b)
     agg = F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("_bounds")
     bounds = df.groupBy(*groups).agg(agg) if groups else df.agg(agg)
-    # One row of at most MAX_BUCKETS doubles per group; groups are few by contract.
-    joined = df.join(F.broadcast(bounds), list(groups), "left") if groups else df.crossJoin(F.broadcast(bounds))
+    # One row of at most MAX_BUCKETS doubles per group; groups are few.
+    joined = df.join(F.broadcast(bounds), groups, "left") if groups else df.crossJoin(F.broadcast(bounds))
     bucket = F.size(F.filter(F.col("_bounds"), lambda x: x < F.col(key).cast("double")))
     return joined.withColumn(bucket_col, bucket).drop("_bounds")
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,7 +135,12 @@ def search(
     folds = splits.stratified_folds(parts, models.LABEL, k)
     data = splits.with_balanced_weights(folds, models.LABEL) if balanced else folds
     data = cut_lineage(_features(td, data).select("features", models.LABEL, "fold", *(["weight"] if balanced else [])))
-    means, best = models.cross_validate(data, family, cands, "fold", "weight" if balanced else None, parallelism, k)
+    # Every fold of every candidate reads this; keep it close (spilling to disk if needed).
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        means, best = models.cross_validate(data, family, cands, "fold", "weight" if balanced else None, parallelism, k)
+    finally:
+        data.unpersist()
     pipeline = models.scoring_pipeline(FEATURE_COLUMNS, td.map_keys, best)
     return means, pipeline, parts
 
