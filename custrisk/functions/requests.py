@@ -9,10 +9,10 @@ failure names the reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custrisk.functions.expressions import col_of, finite
+from custrisk.functions.expressions import finite
 
 FIELDS = ("recency", "frequency", "monetary")
 PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -21,31 +21,34 @@ _FIELD_SCHEMA = ", ".join(f"{f} string" for f in FIELDS)
 _STRICT_JSON = {"allowNonNumericNumbers": "false", "allowUnquotedControlChars": "false", "mode": "PERMISSIVE"}
 
 
-def parsed_request(body: str | Column) -> Column:
-    """Struct of ``reason``, ``valid`` and the three parsed values (NULL unless valid)."""
-    b = col_of(body)
-    fields = F.from_json(b, _FIELD_SCHEMA, _STRICT_JSON)
-    keys = F.json_object_keys(b)
-    is_json = F.try_parse_json(b).isNotNull() | keys.isNotNull() | (F.trim(b) == F.lit("null"))
-    present = [F.array_contains(keys, f) for f in FIELDS]
-    raw = [fields.getField(f) for f in FIELDS]
-    nums = [r.try_cast("double") for r in raw]
-    numeric = [r.rlike(PLAIN_NUMBER) & finite(n) for r, n in zip(raw, nums)]
-    all_present = present[0] & present[1] & present[2]
-    any_null = raw[0].isNull() | raw[1].isNull() | raw[2].isNull()
-    all_numeric = numeric[0] & numeric[1] & numeric[2]
+def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``reason``, ``valid`` and the three parsed values (NULL unless valid).
+
+    Built in stages so each JSON function runs once per row: the fields and
+    keys first, then the reason from them, then the values from the reason.
+    """
+    b = F.col(body)
+    staged = df.withColumns(
+        {
+            "_fields": F.from_json(b, _FIELD_SCHEMA, _STRICT_JSON),
+            "_keys": F.json_object_keys(b),
+            "_parses": F.try_parse_json(b).isNotNull() | (F.trim(b) == F.lit("null")),
+        }
+    )
+    raw = [F.col("_fields").getField(f) for f in FIELDS]
+    staged = staged.withColumns({f"_raw_{f}": r for f, r in zip(FIELDS, raw)})
+    staged = staged.withColumns({f"_num_{f}": F.col(f"_raw_{f}").try_cast("double") for f in FIELDS})
+    present = [F.array_contains(F.col("_keys"), f) for f in FIELDS]
+    numeric = [F.col(f"_raw_{f}").rlike(PLAIN_NUMBER) & finite(F.col(f"_num_{f}")) for f in FIELDS]
     reason = (
         F.when(b.isNull(), "null_body")
-        .when(~is_json, "not_json")
-        .when(keys.isNull(), "not_object")
-        .when(~all_present, "missing_field")
-        .when(any_null, "null_field")
-        .when(~all_numeric, "not_number")
+        .when(~(F.col("_parses") | F.col("_keys").isNotNull()), "not_json")
+        .when(F.col("_keys").isNull(), "not_object")
+        .when(~(present[0] & present[1] & present[2]), "missing_field")
+        .when(F.col("_raw_recency").isNull() | F.col("_raw_frequency").isNull() | F.col("_raw_monetary").isNull(), "null_field")
+        .when(~(numeric[0] & numeric[1] & numeric[2]), "not_number")
         .otherwise("ok")
     )
-    ok = reason == "ok"
-    return F.struct(
-        reason.alias("reason"),
-        ok.alias("valid"),
-        *[F.when(ok, n).alias(f) for f, n in zip(FIELDS, nums)],
-    )
+    staged = staged.withColumn("reason", reason).withColumn("valid", F.col("reason") == "ok")
+    out = staged.withColumns({f: F.when(F.col("valid"), F.col(f"_num_{f}")) for f in FIELDS})
+    return out.drop("_fields", "_keys", "_parses", *[f"_raw_{f}" for f in FIELDS], *[f"_num_{f}" for f in FIELDS])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custrisk.functions.expressions import days_between, nan_to_null
-from custrisk.functions.requests import parsed_request
+from custrisk.functions.requests import parse_bodies
 from custrisk.operators.models import class1_probability, load_model
 from custrisk.operators.rfm import RFM_COLUMNS
 from custrisk.sources.storage import output_path
@@ -125,14 +125,8 @@ def first_attempts(requests: DataFrame) -> DataFrame:
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    firsts = first_attempts(requests)
-    p = parsed_request("body")
-    return firsts.select(
-        "request_id",
-        "received_at",
-        F.col("attempts").cast("bigint").alias("attempts"),
-        p.alias("_p"),
-    ).select("request_id", "received_at", "attempts", "_p.valid", "_p.reason", *[f"_p.{c}" for c in RFM_COLUMNS])
+    firsts = first_attempts(requests).withColumn("attempts", F.col("attempts").cast("bigint"))
+    return parse_bodies(firsts).select("request_id", "received_at", "attempts", "valid", "reason", *RFM_COLUMNS)
 
 
 def score_valid(model_path: str, validated: DataFrame) -> DataFrame:
@@ -195,7 +189,9 @@ def validate_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Batch validation; writes valid requests and a quarantine table with reasons."""
     requests = spark.read.schema(REQUEST_SCHEMA).parquet(f"{data_dir.rstrip('/')}/score_requests.parquet")
     validated = validate_requests(requests)
-    base = output_path(spark, "requests")
-    validated.where("valid").write.mode("overwrite").parquet(f"{base}/valid")
-    validated.where(~F.col("valid")).write.mode("overwrite").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/valid").unionByName(spark.read.parquet(f"{base}/quarantine"))
+    base = output_path(spark, "requests", "validated")
+    # One pass: valid requests land in valid=true (ready for scoring), the
+    # quarantine with its reasons in valid=false.
+    validated.write.mode("overwrite").partitionBy("valid").parquet(base)
+    back = spark.read.parquet(base)
+    return back.select("request_id", "received_at", "attempts", "valid", "reason", *RFM_COLUMNS)

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from custrisk.functions.requests import parsed_request
+from custrisk.functions.requests import parse_bodies
 from custrisk.operators.splits import balanced_weights, stratified_folds, stratified_split, quota_per_class
 from custrisk.sources.sinks import read_csv, write_csv
 from custrisk.sources.storage import cut_lineage, scratch_path
@@ -65,10 +65,9 @@ BODIES = [
 
 
 def test_request_validation(spark):
-    df = spark.createDataFrame([(b,) for b, _, _ in BODIES], "body string")
-    got = df.select("body", parsed_request("body").alias("p")).collect()
-    for (body, reason, values), row in zip(BODIES, got):
-        p = row["p"]
+    df = spark.createDataFrame([(i, b) for i, (b, _, _) in enumerate(BODIES)], "i int, body string")
+    got = parse_bodies(df).orderBy("i").collect()
+    for (body, reason, values), p in zip(BODIES, got):
         assert p["reason"] == reason, body
         assert p["valid"] == (reason == "ok")
         if values:
