@@ -322,3 +322,106 @@ SELECT transactionid, customerid,
   (recency - mr) / CASE WHEN coalesce(sr, 0) = 0 THEN 1 ELSE sr END AS num__recency,
   (frequency - mf) / CASE WHEN coalesce(sf, 0) = 0 THEN 1 ELSE sf END AS num__frequency,
   (monetary - mm) / CASE WHEN coalesce(sm, 0) = 0 THEN 1 ELSE sm END AS num__monetary FROM r, m"""
+
+
+def _dist(c: str) -> str:
+    return f"(zr - {c}.r) * (zr - {c}.r) + (zf - {c}.f) * (zf - {c}.f) + (zm - {c}.m) * (zm - {c}.m)"
+
+
+def _reproducible(rounds: int = 8) -> str:
+    """Farthest-first start, then ``rounds`` assign-and-average rounds, unrolled."""
+    parts = [
+        f"""{TX}, {RFM},
+ok AS (SELECT * FROM rfm WHERE recency IS NOT NULL AND monetary IS NOT NULL),
+mo AS (SELECT avg(recency) mr, stddev_pop(recency) sr, avg(frequency) mf, stddev_pop(frequency) sf,
+              avg(monetary) mm, stddev_pop(monetary) sm FROM ok),
+z AS (SELECT customerid, recency, frequency, monetary,
+  (recency - mr) / CASE WHEN coalesce(sr, 0) = 0 THEN 1 ELSE sr END AS zr,
+  (frequency - mf) / CASE WHEN coalesce(sf, 0) = 0 THEN 1 ELSE sf END AS zf,
+  (monetary - mm) / CASE WHEN coalesce(sm, 0) = 0 THEN 1 ELSE sm END AS zm FROM ok, mo),
+c1 AS (SELECT zr AS r, zf AS f, zm AS m FROM z ORDER BY zr DESC, customerid LIMIT 1),
+c2 AS (SELECT zr AS r, zf AS f, zm AS m FROM z, c1 ORDER BY {_dist('c1')} DESC, customerid LIMIT 1),
+c3 AS (SELECT zr AS r, zf AS f, zm AS m FROM z, c1, c2 ORDER BY least({_dist('c1')}, {_dist('c2')}) DESC, customerid LIMIT 1),
+k0 AS (SELECT c1.r r0, c1.f f0, c1.m m0, c2.r r1, c2.f f1, c2.m m1, c3.r r2, c3.f f2, c3.m m2 FROM c1, c2, c3)"""
+    ]
+
+    def assign(k: str) -> str:
+        d = [
+            f"(zr - {k}.r{j}) * (zr - {k}.r{j}) + (zf - {k}.f{j}) * (zf - {k}.f{j}) + (zm - {k}.m{j}) * (zm - {k}.m{j})"
+            for j in range(3)
+        ]
+        return f"CASE WHEN {d[0]} <= {d[1]} AND {d[0]} <= {d[2]} THEN 0 WHEN {d[1]} <= {d[2]} THEN 1 ELSE 2 END"
+
+    for i in range(1, rounds + 1):
+        prev = f"k{i - 1}"
+        parts.append(
+            f"""a{i} AS (SELECT zr, zf, zm, {assign(prev)} AS a FROM z, {prev}),
+g{i} AS (SELECT a, round(avg(zr), 9) r, round(avg(zf), 9) f, round(avg(zm), 9) m FROM a{i} GROUP BY a),
+k{i} AS (SELECT
+  coalesce((SELECT r FROM g{i} WHERE a = 0), {prev}.r0) r0, coalesce((SELECT f FROM g{i} WHERE a = 0), {prev}.f0) f0,
+  coalesce((SELECT m FROM g{i} WHERE a = 0), {prev}.m0) m0,
+  coalesce((SELECT r FROM g{i} WHERE a = 1), {prev}.r1) r1, coalesce((SELECT f FROM g{i} WHERE a = 1), {prev}.f1) f1,
+  coalesce((SELECT m FROM g{i} WHERE a = 1), {prev}.m1) m1,
+  coalesce((SELECT r FROM g{i} WHERE a = 2), {prev}.r2) r2, coalesce((SELECT f FROM g{i} WHERE a = 2), {prev}.f2) f2,
+  coalesce((SELECT m FROM g{i} WHERE a = 2), {prev}.m2) m2 FROM {prev})"""
+        )
+    parts.append(
+        f"""fin AS (SELECT customerid, recency, frequency, monetary, {assign(f'k{rounds}')} AS old FROM z, k{rounds}),
+prof AS (SELECT old, avg(recency) ar, avg(frequency) af, avg(monetary) am FROM fin GROUP BY old),
+num AS (SELECT old, CAST(row_number() OVER (ORDER BY ar DESC NULLS LAST, af ASC NULLS LAST, am ASC NULLS LAST, old) - 1 AS INTEGER) AS cluster FROM prof),
+labels AS (SELECT customerid, cluster, CAST(cluster = 0 AS INTEGER) AS is_high_risk FROM fin JOIN num USING (old))"""
+    )
+    return "WITH " + ",\n".join(parts)
+
+
+CLUSTER_CUSTOMERS_REPRODUCIBLE_SQL = _reproducible() + "\nSELECT customerid, cluster, is_high_risk FROM labels"
+
+RFM_BOX_BY_LABEL_SQL = (
+    _reproducible()
+    + f""",
+{RFM_IDS.replace('snap AS', 'snap3 AS').replace('(SELECT snapshot FROM snap)', '(SELECT snapshot FROM snap3)').replace('rfm AS', 'rfmi AS')},
+rows AS (SELECT rfmi.recency, rfmi.frequency, rfmi.monetary, labels.is_high_risk
+         FROM tx JOIN rfmi ON tx.customerid = rfmi.customerid JOIN labels ON tx.customerid = labels.customerid),
+lf AS (SELECT 'recency' AS measure, is_high_risk, CAST(recency AS DOUBLE) AS x FROM rows UNION ALL
+       SELECT 'frequency', is_high_risk, CAST(frequency AS DOUBLE) FROM rows UNION ALL
+       SELECT 'monetary', is_high_risk, monetary FROM rows),
+lg AS (SELECT measure || '|' || is_high_risk AS grp, x FROM lf),
+"""
+    + _box("lg", "x", "grp")
+)
+RFM_BOX_BY_LABEL_SQL = (
+    "SELECT split_part(grp, '|', 1) AS measure, CAST(split_part(grp, '|', 2) AS INTEGER) AS is_high_risk, "
+    "n, q1, median, q3, iqr, whisker_low, whisker_high, outliers FROM (" + RFM_BOX_BY_LABEL_SQL + ")"
+)
+
+# First attempt per request id, its body checked in order: NULL, JSON, object,
+# fields present, fields non-null, fields numeric (JSON numbers, or strings
+# holding a plain decimal number).
+_NUM = r"'^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$'"
+
+
+def _field_ok(f: str) -> str:
+    t = f"json_type(body, '$.{f}')"
+    v = f"json_extract_string(body, '$.{f}')"
+    return (
+        f"(({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') AND NOT isinf(TRY_CAST({v} AS DOUBLE))) OR "
+        f"({t} = 'VARCHAR' AND regexp_matches({v}, {_NUM}) AND NOT isinf(TRY_CAST(trim({v}) AS DOUBLE))))"
+    )
+
+
+VALIDATE_SCORE_REQUESTS_SQL = f"""WITH f AS (
+  SELECT request_id, min(received_at) AS received_at, count(*) AS attempts, arg_min_null(body, received_at) AS body
+  FROM score_requests WHERE request_id IS NOT NULL GROUP BY request_id),
+r AS (SELECT *, CASE
+    WHEN body IS NULL THEN 'null_body'
+    WHEN NOT coalesce(json_valid(body), false) THEN 'not_json'
+    WHEN json_type(body) <> 'OBJECT' THEN 'not_object'
+    WHEN NOT (json_exists(body, '$.recency') AND json_exists(body, '$.frequency') AND json_exists(body, '$.monetary')) THEN 'missing_field'
+    WHEN json_type(body, '$.recency') = 'NULL' OR json_type(body, '$.frequency') = 'NULL' OR json_type(body, '$.monetary') = 'NULL' THEN 'null_field'
+    WHEN NOT ({_field_ok('recency')} AND {_field_ok('frequency')} AND {_field_ok('monetary')}) THEN 'not_number'
+    ELSE 'ok' END AS reason FROM f)
+SELECT request_id, received_at, attempts, reason = 'ok' AS valid, reason,
+  CASE WHEN reason = 'ok' THEN CAST(trim(json_extract_string(body, '$.recency')) AS DOUBLE) END AS recency,
+  CASE WHEN reason = 'ok' THEN CAST(trim(json_extract_string(body, '$.frequency')) AS DOUBLE) END AS frequency,
+  CASE WHEN reason = 'ok' THEN CAST(trim(json_extract_string(body, '$.monetary')) AS DOUBLE) END AS monetary
+FROM r"""

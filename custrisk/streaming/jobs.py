@@ -194,4 +194,6 @@ def validate_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame
     # quarantine with its reasons in valid=false.
     validated.write.mode("overwrite").partitionBy("valid").parquet(base)
     back = spark.read.parquet(base)
-    return back.select("request_id", "received_at", "attempts", "valid", "reason", *RFM_COLUMNS)
+    # Partition values are read back as text.
+    valid = (F.col("valid").cast("string") == "true").alias("valid")
+    return back.select("request_id", "received_at", "attempts", valid, "reason", *RFM_COLUMNS)

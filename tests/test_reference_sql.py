@@ -51,6 +51,12 @@ CASES = {
     "roc_curve": (jobs.roc_curve_job, reference_sql.ROC_CURVE_SQL),
     "confusion_matrix": (jobs.confusion_matrix_job, reference_sql.CONFUSION_MATRIX_SQL),
     "model_leaderboard": (jobs.model_leaderboard_job, reference_sql.MODEL_LEADERBOARD_SQL),
+    "cluster_customers_reproducible": (
+        jobs.cluster_customers_reproducible_job,
+        reference_sql.CLUSTER_CUSTOMERS_REPRODUCIBLE_SQL,
+    ),
+    "rfm_box_by_label": (jobs.rfm_box_by_label_job, reference_sql.RFM_BOX_BY_LABEL_SQL),
+    "validate_score_requests": (streaming.validate_score_requests_job, reference_sql.VALIDATE_SCORE_REQUESTS_SQL),
 }
 
 FOLDERS = [f for f in os.environ.get("CUSTRISK_TEST_FOLDERS", "sf0.001,odd").split(",") if f]
