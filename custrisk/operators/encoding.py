@@ -51,6 +51,14 @@ class OneHotModel:
     def keys(self, column: str) -> list[str]:
         return [level_key(column, lv) for lv in self.levels[column]]
 
+    def pairs(self, column: str) -> list[tuple[str, str | None]]:
+        """(key, level) per indicator, in level order; level None is the missing level."""
+        return [(level_key(column, lv), lv) for lv in self.levels[column]]
+
+    def indicator(self, column: str, level: str | None, source: str | None = None) -> Column:
+        x = F.col(source or column).cast("string")
+        return (x.isNull() if level is None else F.coalesce(x == F.lit(level), F.lit(False))).cast("double")
+
     def map_column(self, column: str) -> Column:
         x = F.col(column).cast("string")
         keys = [F.lit(k) for k in self.keys(column)]

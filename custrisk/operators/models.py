@@ -38,28 +38,47 @@ def _sql_text(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def feature_inputs(columns: Sequence[str], map_keys: dict[str, Sequence[str]]) -> list[tuple[str, str]]:
-    """(name, SQL expression) for each model input, maps spread by key, in column order."""
+def feature_inputs(
+    columns: Sequence[str],
+    map_keys: dict[str, Sequence[str]] | None = None,
+    categories: dict[str, Sequence[tuple[str, str | None]]] | None = None,
+) -> list[tuple[str, str]]:
+    """(name, SQL expression) for each model input, in column order.
+
+    A column in ``map_keys`` is a one-hot map, spread by key; a column in
+    ``categories`` is raw category text, turned into one 0/1 input per
+    (key, level), with level None meaning "missing". Other columns are cast to double.
+    """
+    map_keys, categories = map_keys or {}, categories or {}
     out = []
     for c in columns:
         if c in map_keys:
             out += [(k, f"`{c}`[{_sql_text(k)}]") for k in map_keys[c]]
+        elif c in categories:
+            for k, lv in categories[c]:
+                test = f"`{c}` IS NULL" if lv is None else f"coalesce(CAST(`{c}` AS STRING) = {_sql_text(lv)}, false)"
+                out.append((k, f"CAST({test} AS DOUBLE)"))
         else:
             out.append((c, f"CAST(`{c}` AS DOUBLE)"))
     return out
 
 
-def feature_stages(columns: Sequence[str], map_keys: dict[str, Sequence[str]], out: str = "features"):
+def feature_stages(
+    columns: Sequence[str],
+    map_keys: dict[str, Sequence[str]] | None = None,
+    out: str = "features",
+    categories: dict[str, Sequence[tuple[str, str | None]]] | None = None,
+):
     """Transformers that turn the frame's columns into one feature vector."""
-    inputs = feature_inputs(columns, map_keys)
+    inputs = feature_inputs(columns, map_keys, categories)
     select = ", ".join(f"{expr} AS `_f{i}`" for i, (_, expr) in enumerate(inputs))
     prep = SQLTransformer(statement=f"SELECT *, {select} FROM __THIS__")
     assembler = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(inputs))], outputCol=out, handleInvalid="error")
     return [prep, assembler], [name for name, _ in inputs]
 
 
-def with_features(df: DataFrame, columns: Sequence[str], map_keys: dict[str, Sequence[str]]) -> tuple[DataFrame, list[str]]:
-    stages, names = feature_stages(columns, map_keys)
+def with_features(df: DataFrame, columns: Sequence[str], map_keys=None, categories=None) -> tuple[DataFrame, list[str]]:
+    stages, names = feature_stages(columns, map_keys, categories=categories)
     out = PipelineModel(stages=stages).transform(df)
     return out.drop(*[c for c in out.columns if c.startswith("_f")]), names
 
@@ -174,13 +193,13 @@ def cross_validate(
     return model.avgMetrics, model.bestModel
 
 
-def scoring_pipeline(columns: Sequence[str], map_keys: dict[str, Sequence[str]], classifier_model) -> PipelineModel:
-    stages, _ = feature_stages(columns, map_keys)
+def scoring_pipeline(columns: Sequence[str], map_keys, classifier_model, categories=None) -> PipelineModel:
+    stages, _ = feature_stages(columns, map_keys, categories=categories)
     return PipelineModel(stages=[*stages, classifier_model])
 
 
-def fit_pipeline(df: DataFrame, columns: Sequence[str], map_keys: dict[str, Sequence[str]], estimator) -> PipelineModel:
-    stages, _ = feature_stages(columns, map_keys)
+def fit_pipeline(df: DataFrame, columns: Sequence[str], map_keys, estimator, categories=None) -> PipelineModel:
+    stages, _ = feature_stages(columns, map_keys, categories=categories)
     return Pipeline(stages=[*stages, estimator]).fit(df)
 
 

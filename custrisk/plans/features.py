@@ -20,7 +20,7 @@ from custrisk.operators.history import cyclical_time, history_features
 from custrisk.operators.rfm import rfm_metrics
 from custrisk.operators.scaling import Standardizer, weighted_moments
 from custrisk.sources.sinks import write_csv
-from custrisk.sources.storage import case_sensitive_names, load_state, save_state
+from custrisk.sources.storage import case_sensitive_names, cut_lineage, load_state, save_state
 
 NUMERIC = ("amount", "value", "recency", "frequency", "monetary")
 CATEGORICAL = ("productcategory", "channelid")
@@ -49,22 +49,34 @@ class FeatureModel:
     def snapshot_frame(self, spark: SparkSession) -> DataFrame:
         return spark.range(1).select(F.lit(self.snapshot).cast("timestamp_ntz").alias("snapshot"))
 
-    def transform(self, df: DataFrame) -> DataFrame:
+    def transform(self, df: DataFrame, maps: bool = True) -> DataFrame:
         """Feature matrix of cleaned transactions, with the fitted state.
 
         The rows are shuffled once (for the ordered-history window); the
-        customer's RFM measures arrive with the history features.
+        customer's RFM measures arrive with the history features. With
+        ``maps=False`` the matrix is compact: it keeps the raw ``productcategory``
+        and ``channelid`` text in place of the one-hot maps, whose keys would
+        otherwise be stored again on every row (see :meth:`with_maps`).
         """
         rows = history_features(df, snapshot=self.snapshot_frame(df.sparkSession), count_ids=True)
         rows = cyclical_time(rows)
-        rows = self.encoder.transform(rows)
-        return rows.select(
+        compact = rows.select(
             *[self.scaler.column(c).alias(f"num__{c}") for c in NUMERIC],
-            *[F.col(m) for m in MAP_COLUMNS],
+            *[F.col(c) for c in CATEGORICAL],
             *[F.col(c).cast("double").alias(f"time__{c}") for c in TIME],
             *[F.col(c).cast("double").alias(f"behavioral__{c}") for c in BEHAVIORAL],
             F.col("customerid").alias("id__customerid"),
         )
+        return self.with_maps(compact) if maps else compact
+
+    def with_maps(self, compact: DataFrame) -> DataFrame:
+        """Replace raw category columns by their one-hot maps, in place."""
+        cols = [self.encoder.map_column(c).alias(f"cat__{c}") if c in CATEGORICAL else F.col(c) for c in compact.columns]
+        return compact.select(*cols)
+
+    @property
+    def categories(self) -> dict[str, list[tuple[str, str | None]]]:
+        return {c: self.encoder.pairs(c) for c in CATEGORICAL}
 
     def feature_names(self) -> list[str]:
         names = [f"num__{c}" for c in NUMERIC]
@@ -74,12 +86,17 @@ class FeatureModel:
         return names
 
     def spread(self, matrix: DataFrame) -> DataFrame:
-        """One column per one-hot key, in level order (a single projection)."""
+        """One column per one-hot key, in level order (a single projection).
+
+        Works on a matrix with maps or on a compact one with raw categories.
+        """
         cols = []
         for c in matrix.columns:
             if c in MAP_COLUMNS:
                 keys = self.encoder.keys(c[len("cat__"):])
                 cols += [F.col(c)[k].alias(k) for k in keys]
+            elif c in CATEGORICAL:
+                cols += [self.encoder.indicator(c, lv).alias(k) for k, lv in self.encoder.pairs(c)]
             else:
                 cols.append(F.col(c))
         return matrix.select(*cols)
@@ -169,11 +186,13 @@ def training_frame(labelled: DataFrame, label: str = "is_high_risk", report: dic
     z-score 0; rows with a NULL in any other feature are dropped. When
     ``report`` is given, the number of dropped rows is stored in it.
     """
+    # One-hot maps, or in a compact matrix the raw categories behind them, pass through.
+    cats = [c for c in (*MAP_COLUMNS, *CATEGORICAL) if c in labelled.columns]
     filled = labelled.select(
         F.col("customerid"),
         F.col(label).cast("int").alias(label),
         *[F.col(c).cast("double").alias(c) for c in DOUBLE_FEATURES if c.startswith("num__")],
-        *[F.col(m) for m in MAP_COLUMNS],
+        *[F.col(m) for m in cats],
         *[F.col(c).cast("double").alias(c) for c in DOUBLE_FEATURES if c.startswith("time__")],
         F.coalesce(F.col("behavioral__days_since_last"), F.lit(-1.0)).alias("behavioral__days_since_last"),
         F.coalesce(F.col("behavioral__value_zscore"), F.lit(0.0)).alias("behavioral__value_zscore"),
@@ -184,6 +203,7 @@ def training_frame(labelled: DataFrame, label: str = "is_high_risk", report: dic
         ok = ok & F.col(c).isNotNull() & ~F.isnan(c)
     out = filled.where(ok)
     if report is not None:
-        total, kept = labelled.count(), out.count()
-        report["dropped_rows"] = total - kept
+        # Written once to the shared folder, then counted from there.
+        out = cut_lineage(out)
+        report["dropped_rows"] = labelled.count() - out.count()
     return out

@@ -424,11 +424,12 @@ def build_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature matrix; writes it (maps spread, with a header), its mapping and the fitted state."""
     tx = _transactions(spark, data_dir)
     fm = FeatureBuilder().fit(tx)
-    matrix = fm.transform(tx)
+    # Computed once into the shared folder in compact form; written and returned from there.
+    compact = cut_lineage(fm.transform(tx, maps=False))
     base = output_path(spark, "features")
     fm.save(spark, f"{base}/state")
-    write_feature_matrix(matrix, fm, f"{base}/matrix", f"{base}/mapping")
-    return matrix
+    write_feature_matrix(compact, fm, f"{base}/matrix", f"{base}/mapping")
+    return fm.with_maps(compact)
 
 
 def feature_mapping_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,9 +442,10 @@ def _written_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = _transactions(spark, data_dir)
     fm = FeatureBuilder().fit(tx)
     base = output_path(spark, "features")
-    write_feature_matrix(fm.transform(tx), fm, f"{base}/matrix", f"{base}/mapping")
+    compact = fm.transform(tx, maps=False)
+    write_feature_matrix(compact, fm, f"{base}/matrix", f"{base}/mapping")
     with case_sensitive_names(spark):
-        wide_schema = fm.spread(fm.transform(tx).limit(0)).schema
+        wide_schema = fm.spread(compact.limit(0)).schema
         # Checkpointed inside the block, so later plans never see the spread names.
         return cut_lineage(fm.gather(read_csv(spark, f"{base}/matrix", wide_schema)))
 
@@ -460,7 +462,7 @@ def rfm_from_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = _transactions(spark, data_dir)
-    return FeatureBuilder().fit(tx).transform(tx)
+    return FeatureBuilder().fit(tx).transform(tx, maps=False)
 
 
 def proxy_target_from_features_job(spark: SparkSession, data_dir: str) -> DataFrame:

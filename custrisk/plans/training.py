@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from custrisk.operators import evaluation, models, splits
 from custrisk.operators.rfm import RFM_COLUMNS, complete_rfm, resolve_customer_key
 from custrisk.plans import labels
-from custrisk.plans.features import MAP_COLUMNS, FeatureBuilder, FeatureModel, training_frame
+from custrisk.plans.features import FeatureBuilder, FeatureModel, training_frame
 from custrisk.sources.storage import cut_lineage, output_path, table_path
 from custrisk.sources.transactions import read_transactions
 
@@ -31,8 +31,8 @@ FEATURE_COLUMNS = (
     "num__recency",
     "num__frequency",
     "num__monetary",
-    "cat__productcategory",
-    "cat__channelid",
+    "productcategory",
+    "channelid",
     "time__hour_sin",
     "time__hour_cos",
     "time__weekday_sin",
@@ -49,8 +49,8 @@ class TrainingData:
     dropped_rows: int
 
     @property
-    def map_keys(self) -> dict[str, list[str]]:
-        return {f"cat__{c}": self.features.encoder.keys(c) for c in self.features.encoder.levels}
+    def categories(self) -> dict[str, list[tuple[str, str | None]]]:
+        return self.features.categories
 
 
 _TRAINING: dict[tuple[int, str], TrainingData] = {}
@@ -60,7 +60,7 @@ _SPLITS: dict[tuple[int, str, float], DataFrame] = {}
 def feature_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureModel]:
     tx = read_transactions(spark, table_path(data_dir, "transactions"))
     fm = FeatureBuilder().fit(tx)
-    return fm.transform(tx), fm
+    return fm.transform(tx, maps=False), fm
 
 
 def training_data(spark: SparkSession, data_dir: str) -> TrainingData:
@@ -71,7 +71,7 @@ def training_data(spark: SparkSession, data_dir: str) -> TrainingData:
         matrix = cut_lineage(matrix)
         _, labelled, _ = labels.label_from_features(resolve_customer_key(matrix))
         report: dict = {}
-        frame = cut_lineage(training_frame(labelled, report=report))
+        frame = training_frame(labelled, report=report)
         _TRAINING[key] = TrainingData(frame, fm, report["dropped_rows"])
     return _TRAINING[key]
 
@@ -85,19 +85,19 @@ def split_frame(spark: SparkSession, data_dir: str, test_share: float, seed: int
 
 
 def _features(td: TrainingData, df: DataFrame) -> DataFrame:
-    out, _ = models.with_features(df, FEATURE_COLUMNS, td.map_keys)
+    out, _ = models.with_features(df, FEATURE_COLUMNS, categories=td.categories)
     return out
 
 
 def feature_names(td: TrainingData) -> list[str]:
-    return [name for name, _ in models.feature_inputs(FEATURE_COLUMNS, td.map_keys)]
+    return [name for name, _ in models.feature_inputs(FEATURE_COLUMNS, categories=td.categories)]
 
 
 def fit_family(td: TrainingData, train: DataFrame, family: str, params: dict, balanced: bool):
     """Fit one candidate on ``train`` and return the saved-able scoring pipeline."""
     data = splits.with_balanced_weights(train, models.LABEL) if balanced else train
     est = models.make_estimator(family, params, "weight" if balanced else None, data.count())
-    return models.fit_pipeline(data, FEATURE_COLUMNS, td.map_keys, est)
+    return models.fit_pipeline(data, FEATURE_COLUMNS, None, est, categories=td.categories)
 
 
 def holdout_metrics(scored: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def search(
         means, best = models.cross_validate(data, family, cands, "fold", "weight" if balanced else None, parallelism, k)
     finally:
         data.unpersist()
-    pipeline = models.scoring_pipeline(FEATURE_COLUMNS, td.map_keys, best)
+    pipeline = models.scoring_pipeline(FEATURE_COLUMNS, None, best, categories=td.categories)
     return means, pipeline, parts
 
 
@@ -349,7 +349,9 @@ def customer_risk_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_frame_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_data(spark, data_dir).frame
+    """The training frame with its one-hot maps (models read the compact form)."""
+    td = training_data(spark, data_dir)
+    return td.features.with_maps(td.frame)
 
 
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,3 +102,16 @@ def test_positions_have_no_gaps(spark, data_root):
         F.count_distinct("position").alias("d"),
     ).where("lo != 1 OR hi != n OR d != n")
     assert bad.count() == 0
+
+
+def test_many_hot_customers_are_joined_not_listed(spark, data_root, monkeypatch):
+    """Beyond the listed limit the hot customers are joined; results stay the same."""
+    from custrisk.operators import history
+    from custrisk.sources.transactions import read_transactions
+
+    tx = read_transactions(spark, f"{data_root}/sf0.001/transactions.parquet")
+    cols = ["transactionid", "customerid", "value", "position", "days_since_last", "value_zscore", "category_change_count"]
+    plain = history.history_features(tx).select(*cols)
+    monkeypatch.setattr(history, "MAX_LISTED_HOT", 2)
+    joined = history.history_features(tx, hot_rows=5, segment_seconds=86_400).select(*cols)
+    assert plain.exceptAll(joined).count() == 0 and joined.exceptAll(plain).count() == 0
