@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+# Characters trimmed from both ends of start-time text.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 # Accepted start-time text: a date, an optional time of day with optional
 # seconds and up to six fraction digits, and an optional zone that is dropped.
@@ -19,6 +21,17 @@ START_TIME_PATTERN = (
 )
 
 
+def _start_time_shapes() -> list[str]:
+    """All texts START_TIME_PATTERN accepts, with each digit written as 9."""
+    date = "9999-99-99"
+    clocks = ["99:99", "99:99:99"] + ["99:99:99." + "9" * k for k in range(1, 7)]
+    zones = ["", "Z", "+99:99", "-99:99"]
+    return [date] + [date + sep + c + z for sep in ("T", " ") for c in clocks for z in zones]
+
+
+START_TIME_SHAPES = _start_time_shapes()
+
+
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -28,18 +41,19 @@ def parse_start_time(text: str | Column) -> Column:
 
     Text that does not have the accepted shape, or names a date or time that
     does not exist, gives NULL. The zone suffix is dropped and the written
-    wall clock kept.
+    wall clock kept. One regular expression checks the shape; the cast checks
+    the calendar and drops the zone.
     """
-    t = F.regexp_replace(col_of(text), r"^\s+|\s+$", "")
-    ok = t.rlike(START_TIME_PATTERN)
-    date = F.regexp_extract(t, START_TIME_PATTERN, 1)
-    hm = F.regexp_extract(t, START_TIME_PATTERN, 2)
-    sec = F.regexp_extract(t, START_TIME_PATTERN, 3)
-    clock = F.when(hm == "", F.lit("00:00:00")).otherwise(
-        F.concat(hm, F.when(sec == "", F.lit(":00")).otherwise(sec))
-    )
-    canonical = F.concat(date, F.lit(" "), clock)
-    return F.when(ok, canonical.try_cast("timestamp_ntz"))
+    t = F.trim(col_of(text), F.lit(WHITE_SPACE))
+    # Every digit becomes "9"; the text has an accepted shape iff the result is one
+    # of START_TIME_SHAPES (the same test as START_TIME_PATTERN, as a hash lookup).
+    ok = F.translate(t, "0123456789", "9999999999").isin(START_TIME_SHAPES)
+    # The cast needs seconds: "...THH:MM" (then end, Z or an offset) gets ":00".
+    no_seconds = (F.length(t) > 10) & (F.substring(t, 17, 1) != F.lit(":"))
+    text_with_seconds = F.when(
+        no_seconds, F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substring(t, 17, 1_000))
+    ).otherwise(t)
+    return F.when(ok, text_with_seconds.try_cast("timestamp_ntz"))
 
 
 def strict_start_time(text: str | Column) -> Column:
