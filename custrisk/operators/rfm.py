@@ -43,25 +43,28 @@ def rfm_metrics(
 ) -> DataFrame:
     """Per non-NULL customer: whole days since the last transaction, a count, and the mean value.
 
-    ``count_ids`` counts non-NULL transaction ids instead of rows. The snapshot
-    is a one-row frame (see :func:`snapshot_frame`), joined as a broadcast scalar.
+    ``count_ids`` counts non-NULL transaction ids instead of rows. A given
+    snapshot is a one-row frame (see :func:`snapshot_frame`). Without one, the
+    snapshot is the latest time over all rows (NULL-customer rows included),
+    taken from the per-customer maxima; Spark reads the two columns it needs
+    for that in a second, narrow pass.
     """
-    snap = snapshot if snapshot is not None else snapshot_frame(df, ts=ts)
     freq = F.count(txid) if count_ids else F.count(F.lit(1))
-    per_customer = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.max(ts).alias("_last"),
-            freq.alias("frequency"),
-            F.avg(nan_to_null(F.col(value))).alias("monetary"),
-        )
+    per_key = df.groupBy(key).agg(
+        F.max(ts).alias("_last"),
+        freq.alias("frequency"),
+        F.avg(nan_to_null(F.col(value))).alias("monetary"),
     )
-    return per_customer.crossJoin(F.broadcast(snap)).select(
-        key,
-        days_between("_last", "snapshot").alias("recency"),
-        F.col("frequency").cast("bigint").alias("frequency"),
-        F.col("monetary"),
+    snap = snapshot if snapshot is not None else per_key.agg(F.max("_last").alias("snapshot"))
+    return (
+        per_key.where(F.col(key).isNotNull())
+        .crossJoin(F.broadcast(snap))
+        .select(
+            key,
+            days_between("_last", "snapshot").alias("recency"),
+            F.col("frequency").cast("bigint").alias("frequency"),
+            F.col("monetary"),
+        )
     )
 
 

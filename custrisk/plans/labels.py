@@ -86,8 +86,9 @@ class ProxyTarget:
 
 def proxy_target(transactions: DataFrame, k: int = 3, seed: int = 42, snapshot: str | None = None) -> ProxyTarget:
     """Label customers by k-means on standardised RFM (rows counted) and label every row."""
-    snap = snapshot_frame(transactions, at=snapshot)
-    rfm = rfm_metrics(transactions, snap)
+    snap = snapshot_frame(transactions, at=snapshot) if snapshot is not None else None
+    # The customer table is small and read by every step below: compute it once.
+    rfm = cut_lineage(rfm_metrics(transactions, snap))
     clustered, model = cluster_customers(rfm, k, seed, scaled=True)
     flagged = flag_high_risk(clustered, model.high_risk_cluster)
     customers = rfm.join(flagged.select("customerid", "cluster", "is_high_risk"), "customerid", "left")
@@ -102,8 +103,10 @@ def attach_labels(transactions: DataFrame, customers: DataFrame, cols=("cluster"
 
 def rfm_features(transactions: DataFrame, k: int = 3, seed: int = 42, snapshot: str | None = None) -> tuple[DataFrame, ClusterModel, DataFrame]:
     """Every row plus its customer's RFM (ids counted), unscaled cluster and flag."""
-    snap = snapshot_frame(transactions, at=snapshot)
-    rfm = rfm_metrics(transactions, snap, count_ids=True)
+    # The snapshot is fixed once as a value, so later tables are measured from the same instant.
+    value = snapshot_frame(transactions, at=snapshot).first()["snapshot"]
+    snap = transactions.sparkSession.range(1).select(F.lit(value).cast("timestamp_ntz").alias("snapshot"))
+    rfm = cut_lineage(rfm_metrics(transactions, snap, count_ids=True))
     clustered, model = cluster_customers(rfm, k, seed, scaled=False)
     rows = apply_rfm_model(transactions, model, snap)
     return rows, model, snap
