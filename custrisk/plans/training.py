@@ -127,9 +127,15 @@ def search(
     test_share: float,
     k: int,
     balanced: bool,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ):
-    """Cross-validated mean AUC per candidate on the train part, and the refit best pipeline."""
+    """Cross-validated mean AUC per candidate on the train part, and the refit best pipeline.
+
+    Candidates are fitted concurrently: by default as many as the cluster's
+    default parallelism allows, at most 16 and at most one per candidate.
+    """
+    if parallelism is None:
+        parallelism = max(1, min(16, len(cands), spark.sparkContext.defaultParallelism))
     td = training_data(spark, data_dir)
     parts = split_frame(spark, data_dir, test_share)
     folds = splits.stratified_folds(parts, models.LABEL, k)
