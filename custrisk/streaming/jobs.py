@@ -1,8 +1,8 @@
 """Structured Streaming jobs: live customer RFM and request scoring.
 
 Both read their table as a file stream with a declared schema and keep their
-progress in a checkpoint under the shared folder, so a stopped query resumes
-where it left off. Sinks are written per micro-batch into a folder named by the
+progress and state in a checkpoint under the shared folder, so a stopped query
+resumes where it left off. Sinks are written per micro-batch into a folder named by the
 batch id and replaced if that batch is replayed, which makes the writes
 idempotent: a batch that is re-run after a failure overwrites its own output
 instead of adding to it.
@@ -45,13 +45,6 @@ def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.Stru
     return reader.parquet(folder)
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 # --- live RFM -------------------------------------------------------------------------
 
 
@@ -141,6 +134,10 @@ def score_valid(model_path: str, validated: DataFrame) -> DataFrame:
     return scored.unionByName(invalid)
 
 
+_FIRST_SCHEMA = "request_id long, received_at timestamp_ntz, body string"
+_SEEN_SCHEMA = "seen boolean"
+
+
 def start_request_stream(
     spark: SparkSession,
     folder: str,
@@ -150,21 +147,43 @@ def start_request_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
-    """Start the scoring query; each request id is written once, from its first arrival."""
+    """Start the scoring query; each request id is written once, from its first arrival.
+
+    Retries are dropped by Structured Streaming state keyed by request id (kept
+    in the checkpoint), so no batch has to look at earlier output.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    # Defined here so it is shipped to the Python workers by value.
+    def first_arrival(key, batches, state):
+        """Per request id: emit the earliest row once; later retries only meet the state."""
+        import pandas as pd
+
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        first = rows if len(rows) == 1 else rows.loc[[rows["received_at"].idxmin()]]
+        state.update((True,))
+        yield first[["request_id", "received_at", "body"]]
+
     stream = file_stream(spark, folder, file_glob, REQUEST_SCHEMA, files_per_batch)
+    firsts = (
+        stream.where(F.col("request_id").isNotNull())
+        .select("request_id", "received_at", "body")
+        .groupBy("request_id")
+        .applyInPandasWithState(first_arrival, _FIRST_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    )
     sink = f"{base}/table"
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        validated = validate_requests(batch)
-        seen = _existing(spark, sink)
-        if seen is not None:
-            # Ids already written by earlier batches are retries; a replayed batch ignores its own output.
-            earlier = seen.where(F.col("batch_id") < batch_id).select("request_id")
-            validated = validated.join(earlier, "request_id", "left_anti")
-        scored = score_valid(model_path, validated)
-        scored.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
-    writer = stream.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(score_batch)
+        validated = parse_bodies(batch).select("request_id", "received_at", "valid", *RFM_COLUMNS)
+        # Replaying a batch replaces its own folder, so each batch is written exactly once.
+        score_valid(model_path, validated).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    writer = firsts.writeStream.outputMode("append").option("checkpointLocation", f"{base}/checkpoint").foreachBatch(score_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

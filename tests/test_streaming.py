@@ -17,10 +17,11 @@ from custrisk.streaming.jobs import (
 )
 
 
-def _copy_in_parts(spark, src, dest, parts, schema=None):
+def _copy_in_parts(spark, src, dest, parts, schema=None, order=None):
     df = spark.read.parquet(src) if schema is None else spark.read.schema(schema).parquet(src)
     staged = scratch_path(spark, "stage")
-    df.repartition(parts).write.parquet(staged)
+    # With an order, the parts follow it (as the stored table does); otherwise rows are spread at random.
+    (df.repartitionByRange(parts, order) if order else df.repartition(parts)).write.parquet(staged)
     files = sorted(p for p in spark.sparkContext._jvm.java.io.File(staged.replace("file:", "")).list() if p.endswith(".parquet"))
     return staged, files
 
@@ -68,7 +69,7 @@ def test_request_stream_scores_each_id_once(spark, data_root):
     save_model(model, model_path)
 
     src = f"{data_root}/sf0.001/score_requests.parquet"
-    staged, files = _copy_in_parts(spark, src, None, 3, REQUEST_SCHEMA)
+    staged, files = _copy_in_parts(spark, src, None, 3, REQUEST_SCHEMA, order="received_at")
     folder = scratch_path(spark, "req-in")
     base = scratch_path(spark, "req-stream")
     _move(staged, files[:1], folder)
@@ -79,6 +80,8 @@ def test_request_stream_scores_each_id_once(spark, data_root):
     raw = spark.read.schema(REQUEST_SCHEMA).parquet(src)
     assert got.count() == raw.select("request_id").distinct().count()
     assert got.groupBy("request_id").count().where("count > 1").count() == 0
-    valid = validate_requests(raw).where("valid").count()
-    assert got.where("valid").count() == valid
+    cols = ["request_id", "received_at", "valid", "recency", "frequency", "monetary"]
+    want = validate_requests(raw).select(*cols)
+    assert got.select(*cols).exceptAll(want).count() == 0 and want.exceptAll(got.select(*cols)).count() == 0
     assert got.where("valid AND (risk_probability < 0 OR risk_probability > 1)").count() == 0
+    assert got.where("NOT valid AND risk_probability IS NOT NULL").count() == 0
