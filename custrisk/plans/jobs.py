@@ -128,7 +128,9 @@ def attach_customer_columns_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def standardize_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    z, _ = labels.standardize_customers(_rfm(spark, data_dir))
+    z, scaler = labels.standardize_customers(_rfm(spark, data_dir))
+    # Kept so later customers can be placed in the same space.
+    save_state(spark, scaler.to_state(), output_path(spark, "customer_moments"))
     return z.select("customerid", "z_recency", "z_frequency", "z_monetary")
 
 
