@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result is fully determined.
+"""Expected results, as SQL (DuckDB dialect), of the jobs whose result is fully determined.
 
 Each constant states, over the raw tables ``transactions``, ``score_requests``
 and ``scoring_inputs`` registered as views, what the job of the same name in
