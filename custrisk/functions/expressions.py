@@ -103,3 +103,14 @@ def ratio_or_zero(num: Column, den: Column) -> Column:
 
 def ratio_or_null(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def attach_row(df, one_row, columns=None):
+    """Add the columns of a one-row frame to every row of ``df`` as values.
+
+    The row is a single scalar subquery (computed once, then used as a
+    constant), not a join: nothing is paired or shuffled.
+    """
+    cols = list(columns or one_row.columns)
+    value = one_row.select(F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_row")).scalar()
+    return df.withColumns({c: value.getField(c) for c in cols})

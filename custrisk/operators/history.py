@@ -32,7 +32,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custrisk.functions.expressions import days_between, nan_to_null
+from custrisk.functions.expressions import attach_row, days_between, nan_to_null
 
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_SEGMENT_SECONDS = 60
@@ -119,7 +119,7 @@ def history_features(
     stats = keyed.groupBy(key).agg(*stat_aggs)
     extra: list[str] = []
     if snapshot is not None:
-        stats = stats.crossJoin(F.broadcast(snapshot)).select(
+        stats = attach_row(stats, snapshot).select(
             key,
             "_zmean",
             "_zstd",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custrisk.functions.expressions import nan_to_null
+from custrisk.functions.expressions import attach_row, nan_to_null
 from custrisk.operators.running import DEFAULT_ROWS_PER_BUCKET, exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -125,7 +125,7 @@ def histogram(df: DataFrame, value: str, bins: int, groups: Sequence[str] = (),
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
     # One range row per group; groups are few.
-    tagged = vals.join(F.broadcast(rng), groups, "inner") if groups else vals.crossJoin(F.broadcast(rng))
+    tagged = vals.join(F.broadcast(rng), groups, "inner") if groups else attach_row(vals, rng)
     b = F.least(F.greatest(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")) + 1, F.lit(1)), F.lit(bins))
     counts = tagged.groupBy(*groups, b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("_n"))
     grid = rng.select(*groups, "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
@@ -246,7 +246,7 @@ def box_statistics(
     qs = qs.select(*groups, F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3"))
     qs = qs.withColumn("iqr", F.col("q3") - F.col("q1"))
     # One quartile row per group; groups are few.
-    joined = vals.join(F.broadcast(qs), groups, "inner") if groups else vals.crossJoin(F.broadcast(qs))
+    joined = vals.join(F.broadcast(qs), groups, "inner") if groups else attach_row(vals, qs)
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     stats = (joined.groupBy(*groups) if groups else joined).agg(
@@ -258,16 +258,15 @@ def box_statistics(
         F.min(F.when(F.col("_v") >= lo_fence, F.col("_v"))).alias("whisker_low"),
         F.max(F.when(F.col("_v") <= hi_fence, F.col("_v"))).alias("whisker_high"),
     )
-    outliers = joined.join(F.broadcast(stats.select(*groups, "whisker_low", "whisker_high")), groups, "inner") if groups else joined.crossJoin(
-        F.broadcast(stats.select("whisker_low", "whisker_high"))
-    )
+    fences = stats.select(*groups, "whisker_low", "whisker_high")
+    outliers = joined.join(F.broadcast(fences), groups, "inner") if groups else attach_row(joined, fences)
     out_counts = (outliers.groupBy(*groups) if groups else outliers).agg(
         F.count_if((F.col("_v") < F.col("whisker_low")) | (F.col("_v") > F.col("whisker_high"))).alias("outliers")
     )
     if groups:
         res = stats.join(out_counts, groups, "left")
     else:
-        res = stats.crossJoin(out_counts)
+        res = attach_row(stats, out_counts)
     cols = ["q1", "median", "q3", "iqr", "whisker_low", "whisker_high"]
     # A global aggregate over no values still yields one row: n = 0, figures NULL.
     return res.select(
@@ -329,8 +328,8 @@ def cluster_grid(customers: DataFrame, cluster: str = "cluster", bins: int = 20,
     for c in measures:
         aggs += [F.min(F.col(c).cast("double")).alias(f"_lo_{c}"), F.max(F.col(c).cast("double")).alias(f"_hi_{c}")]
     rng = customers.agg(*aggs)
-    # One row of six numbers, joined as a broadcast scalar.
-    tagged = customers.crossJoin(F.broadcast(rng))
+    # One row of six numbers, attached to every customer as values.
+    tagged = attach_row(customers, rng)
     binned = {}
     for c in measures:
         lo0, hi0 = F.col(f"_lo_{c}"), F.col(f"_hi_{c}")

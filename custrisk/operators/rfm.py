@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custrisk.functions.expressions import days_between, nan_to_null
+from custrisk.functions.expressions import attach_row, days_between, nan_to_null
 
 RFM_COLUMNS = ("recency", "frequency", "monetary")
 MATRIX_RFM_COLUMNS = ("num__recency", "num__frequency", "num__monetary")
@@ -57,8 +57,7 @@ def rfm_metrics(
     )
     snap = snapshot if snapshot is not None else per_key.agg(F.max("_last").alias("snapshot"))
     return (
-        per_key.where(F.col(key).isNotNull())
-        .crossJoin(F.broadcast(snap))
+        attach_row(per_key.where(F.col(key).isNotNull()), snap)
         .select(
             key,
             days_between("_last", "snapshot").alias("recency"),

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from custrisk.functions.expressions import attach_row
+
 MAX_BUCKETS = 4096
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
@@ -51,7 +53,7 @@ def add_range_bucket(
     agg = F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("_bounds")
     bounds = df.groupBy(*groups).agg(agg) if groups else df.agg(agg)
     # One row of at most MAX_BUCKETS doubles per group; groups are few.
-    joined = df.join(F.broadcast(bounds), groups, "left") if groups else df.crossJoin(F.broadcast(bounds))
+    joined = df.join(F.broadcast(bounds), groups, "left") if groups else attach_row(df, bounds)
     bucket = F.size(F.filter(F.col("_bounds"), lambda x: x < F.col(key).cast("double")))
     return joined.withColumn(bucket_col, bucket).drop("_bounds")
 

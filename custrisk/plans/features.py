@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custrisk.operators.encoding import OneHotModel, gather_map
-from custrisk.functions.expressions import days_between
+from custrisk.functions.expressions import attach_row, days_between
 from custrisk.operators.history import cyclical_time, history_features
 from custrisk.operators.rfm import rfm_metrics
 from custrisk.operators.scaling import Standardizer, weighted_moments
@@ -150,7 +150,7 @@ class FeatureBuilder:
                 F.count("transactionid").alias("frequency"),
                 F.avg("value").alias("monetary"),
             )
-            .crossJoin(F.broadcast(snap))
+            .transform(lambda t: attach_row(t, snap))
             .select("_rows", days_between("_last", "snapshot").alias("recency"), "frequency", "monetary")
             .persist()
         )

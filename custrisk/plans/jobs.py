@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrisk.functions.expressions import finite
+from custrisk.functions.expressions import attach_row, finite
 from custrisk.operators import profiling
 from custrisk.operators.clustering import (
     ClusterModel,
@@ -173,8 +173,8 @@ def high_risk_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_high_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = _standin_clusters(spark, data_dir)
     risk = high_risk_cluster(cluster_profile(customers))
-    # The high-risk cluster is a one-row frame, joined as a broadcast scalar.
-    flagged = customers.crossJoin(F.broadcast(risk.withColumnRenamed("cluster", "_risk")))
+    # The high-risk cluster is a one-row frame, attached to every customer as a value.
+    flagged = attach_row(customers, risk.withColumnRenamed("cluster", "_risk"))
     return flagged.select(
         "customerid", "cluster", F.coalesce((F.col("cluster") == F.col("_risk")), F.lit(False)).cast("int").alias("is_high_risk")
     )
@@ -205,7 +205,7 @@ def audit_label_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     after = result.labelled.agg(
         F.count(F.lit(1)).alias("rows_after"), F.count_if(F.col("is_high_risk").isNull()).alias("missing_labels")
     )
-    return before.crossJoin(after)
+    return attach_row(before, after)
 
 
 def label_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:

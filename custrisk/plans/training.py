@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custrisk.functions.expressions import attach_row
 from custrisk.operators import evaluation, models, splits
 from custrisk.operators.rfm import RFM_COLUMNS, complete_rfm, resolve_customer_key
 from custrisk.plans import labels
@@ -105,7 +106,7 @@ def holdout_metrics(scored: DataFrame) -> DataFrame:
     s = scored.select(F.col(models.LABEL).alias("label"), F.col("probability").alias("score"))
     m = evaluation.classification_metrics(s, threshold=0.5, strict=True)
     auc = evaluation.roc_auc(s).select(F.col("auc").alias("roc_auc"))
-    return m.crossJoin(auc)
+    return attach_row(m, auc)
 
 
 def single_model(spark: SparkSession, data_dir: str, family: str, params: dict, balanced: bool, name: str) -> DataFrame:
@@ -269,7 +270,7 @@ def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     params = models.params_text(cands[best_idx])
     bp = F.create_map(*[x for k, v in params.items() for x in (F.lit(k), F.lit(v))])
-    out = counts.crossJoin(metrics).select(
+    out = attach_row(counts, metrics).select(
         "train_rows", "test_rows", "accuracy", "precision", "recall", "f1", "roc_auc", bp.alias("best_params")
     )
     out.write.mode("overwrite").parquet(output_path(spark, "runs", "train_model"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custrisk.functions.expressions import days_between, nan_to_null
+from custrisk.functions.expressions import attach_row, days_between, nan_to_null
 from custrisk.functions.requests import parse_bodies
 from custrisk.operators.models import class1_probability, load_model
 from custrisk.operators.rfm import RFM_COLUMNS
@@ -87,8 +87,7 @@ def read_rfm_table(spark: SparkSession, base: str) -> DataFrame:
     latest = log.groupBy("customerid").agg(F.max_by(F.struct("last_time", "rows", "value_sum", "value_count"), "batch_id").alias("s"))
     snap = latest.agg(F.max("s.last_time").alias("snapshot"))
     return (
-        latest.where(F.col("customerid").isNotNull())
-        .crossJoin(F.broadcast(snap))
+        attach_row(latest.where(F.col("customerid").isNotNull()), snap)
         .select(
             "customerid",
             days_between("s.last_time", "snapshot").alias("recency"),
