@@ -18,7 +18,6 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,31 +165,36 @@ def cross_validate(
 ):
     """Mean held-out ROC AUC per candidate over the fold column; refits the best on all of ``train``.
 
-    ``train`` must already carry the ``features`` vector. The first candidate
-    with the highest mean wins ties.
+    ``train`` must already carry the ``features`` vector. Every (candidate,
+    fold) fit is an independent Spark job, so they run concurrently, up to
+    ``parallelism`` at a time (Spark ML's CrossValidator only overlaps the
+    candidates of one fold). The first candidate with the highest mean wins ties.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import inheritable_thread_target
+
     n_rows = train.count()
-    ests = [make_estimator(family, p, weight_col, n_rows) for p in cands]
-    # Candidates differ in estimator parameters; CrossValidator tunes one estimator,
-    # so each candidate's full parameter set is given as its param map.
-    base = ests[0]
-    grid = []
-    for est in ests:
-        grid.append({base.getParam(p.name): est.getOrDefault(p) for p in est.params if est.isDefined(p)})
     evaluator = BinaryClassificationEvaluator(
         labelCol=LABEL, rawPredictionCol="probability", metricName="areaUnderROC", numBins=0
     )
-    cv = CrossValidator(
-        estimator=base,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        foldCol=fold_col,
-        numFolds=num_folds,
-        parallelism=parallelism,
-        seed=42,
-    )
-    model = cv.fit(train)
-    return model.avgMetrics, model.bestModel
+
+    @inheritable_thread_target
+    def score(job):
+        i, f = job
+        est = make_estimator(family, cands[i], weight_col, n_rows)
+        model = est.fit(train.where(F.col(fold_col) != f))
+        return i, evaluator.evaluate(model.transform(train.where(F.col(fold_col) == f)))
+
+    jobs = [(i, f) for i in range(len(cands)) for f in range(num_folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(score, jobs))
+    means = []
+    for i in range(len(cands)):
+        vals = [auc for j, auc in results if j == i]
+        means.append(sum(vals) / len(vals))
+    best = max(range(len(cands)), key=lambda i: (means[i], -i))
+    return means, make_estimator(family, cands[best], weight_col, n_rows).fit(train)
 
 
 def scoring_pipeline(columns: Sequence[str], map_keys, classifier_model, categories=None) -> PipelineModel:

@@ -132,11 +132,12 @@ def search(
 ):
     """Cross-validated mean AUC per candidate on the train part, and the refit best pipeline.
 
-    Candidates are fitted concurrently: by default as many as the cluster's
-    default parallelism allows, at most 16 and at most one per candidate.
+    (Candidate, fold) fits run concurrently: by default up to twice the cluster's
+    default parallelism (small fits spend most of their time waiting on job
+    scheduling), at most 16 and at most one per fit.
     """
     if parallelism is None:
-        parallelism = max(1, min(16, len(cands), spark.sparkContext.defaultParallelism))
+        parallelism = max(1, min(16, len(cands) * k, 2 * spark.sparkContext.defaultParallelism))
     td = training_data(spark, data_dir)
     parts = split_frame(spark, data_dir, test_share)
     folds = splits.stratified_folds(parts, models.LABEL, k)
