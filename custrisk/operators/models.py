@@ -179,7 +179,7 @@ def cross_validate(
         labelCol=LABEL, rawPredictionCol="probability", metricName="areaUnderROC", numBins=0
     )
 
-    @inheritable_thread_target
+    @inheritable_thread_target(train.sparkSession)
     def score(job):
         i, f = job
         est = make_estimator(family, cands[i], weight_col, n_rows)

@@ -84,3 +84,22 @@ def test_sampled_candidates_are_distinct_and_in_space():
         assert len({tuple(sorted(c.items(), key=str)) for c in cands}) == len(cands) == min(5, len(models.candidates(space)))
         assert all(all(v in space[k] for k, v in c.items()) for c in cands)
         assert cands == models.sample_candidates(space, 5, seed=42)
+
+
+def test_cross_validate_means_match_separate_fits(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    df = _frame(spark, n=300, seed=5).withColumn("fold", (F.abs(F.hash("x1")) % 3).cast("int"))
+    data, _ = models.with_features(df, ["x1", "x2"])
+    cands = [{"C": 0.001}, {"C": 1.0}]
+    means, best = models.cross_validate(data, "Logistic Regression", cands, "fold", None, parallelism=4, num_folds=3)
+    ev = BinaryClassificationEvaluator(labelCol="is_high_risk", rawPredictionCol="probability", numBins=0)
+    n = data.count()
+    for i, c in enumerate(cands):
+        aucs = []
+        for f in range(3):
+            m = models.make_estimator("Logistic Regression", c, None, n).fit(data.where(F.col("fold") != f))
+            aucs.append(ev.evaluate(m.transform(data.where(F.col("fold") == f))))
+        assert means[i] == pytest.approx(sum(aucs) / 3, abs=1e-12)
+    first_best = max(range(2), key=lambda i: (means[i], -i))
+    assert best.getRegParam() == pytest.approx(1.0 / (cands[first_best]["C"] * n))
