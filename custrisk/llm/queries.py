@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrisk.llm import sharding, warc
+from custrisk.llm import bpe, order_minhash, packing, quality, sharding, tokens, warc
 from custrisk.sources import storage
 
 
@@ -13,6 +15,38 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(storage.table_path(data_dir, table))
 
 
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents, as byte-level BPE ids, into sequences of at most 2048 tokens."""
+    pieces = tokens.token_pieces(_read(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"), 2048)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(digests, 2048)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited version of it, and compare them with each other and the next document."""
+    return order_minhash.fingerprints(_read(spark, data_dir, "documents")).select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        order_minhash.as_text(F.col("signature")).alias("fingerprint"), order_minhash.as_text(F.col("edited_signature")).alias("edited_fingerprint"),
+        "near_edited", "near_next",
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document and keep those that the weighed votes of the quality rules call good."""
+    return quality.judge(_read(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
+    )
+
+
+def document_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the word-level BPE vocabulary, decode it again, and return digests of both."""
+    return bpe.round_trip(_read(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the documents into 40 contiguous shards of nearly equal bytes."""
     return sharding.balanced_shards(_read(spark, data_dir, "documents"), 40).select(
