@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custrisk.sources import storage
+
 #: Java's pattern for what separates words: the space and U+0009 to U+000D.
 SPACE = " \\x09-\\x0D"
 SYMBOLS = "#*$%&|<>"
@@ -129,7 +131,8 @@ def judge(documents: DataFrame) -> DataFrame:
     an empty result. Texts of under 50 words, or with more than half of their words
     in repeated windows, fail outright (``base_failed``) and don't take part in the fit.
     """
-    voted = votes(measure(documents)).withColumn(
+    measured = storage.cut_lineage(measure(documents))  # read twice; also keeps filters from being pushed into the array expressions
+    voted = votes(measured).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     )
     names = [f"vote_{k}" for k in RULES]
