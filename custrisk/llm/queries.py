@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrisk.llm import bpe, order_minhash, packing, quality, sharding, tokens, warc
+from custrisk.llm import bpe, jaccard_join, order_minhash, packing, quality, repeats, sharding, tokens, warc
 from custrisk.sources import storage
 
 
@@ -19,6 +19,18 @@ def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the passages of 13 words or more that an earlier one has."""
+    return repeats.remove_repeats(_read(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose sets of word 5-grams have a Jaccard index of 0.8 or more."""
+    return jaccard_join.near_duplicates(_read(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents, as byte-level BPE ids, into sequences of at most 2048 tokens."""
     pieces = tokens.token_pieces(_read(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"), 2048)
