@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrisk.llm import bpe, jaccard_join, order_minhash, packing, quality, repeats, sharding, tokens, warc
+from custrisk.llm import bpe, jaccard_join, language_model, order_minhash, packing, quality, repeats, sharding, tokens, warc
 from custrisk.sources import storage
 
 
@@ -47,6 +47,16 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model learnt from four fifths of them; ``held_out`` marks the others."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    documents = _read(spark, data_dir, "documents")
+    model = language_model.learn(documents.where(~held_out))
+    return language_model.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and keep those that the weighed votes of the quality rules call good."""
     return quality.judge(_read(spark, data_dir, "documents")).select(
