@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrisk.llm import bpe, jaccard_join, language_model, order_minhash, packing, quality, repeats, sharding, tokens, warc
+from custrisk.llm import bpe, jaccard_join, language_model, order_minhash, packing, quality, repeats, sharding, suffixes, tokens, warc
 from custrisk.sources import storage
 
 
@@ -69,6 +69,13 @@ def document_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.round_trip(_read(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the strings of 100 bytes or more that already occur earlier."""
+    return suffixes.remove_repeated_bytes(_read(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the documents into 40 contiguous shards of nearly equal bytes."""
     return sharding.balanced_shards(_read(spark, data_dir, "documents"), 40).select(

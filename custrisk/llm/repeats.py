@@ -13,11 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custrisk.llm import words
-from custrisk.sources import storage
 
 WINDOW = 13
 SEED = 5
@@ -77,7 +77,7 @@ def _seeds(buckets: int):
             # a run that a smaller document of this block has in full is settled here, so common passages leave a block once
             known = _later(words.mix(anchor + np.add.reduceat(words.mix(every + (_expand(count)[1].astype(np.uint64) << np.uint64(32))), np.cumsum(count) - count)), doc)
             run, place = _expand(count)
-            yield _row(-1, anchor[:0], doc[run][known[run]], (start[run] + place)[known[run]], count[:0], every[:0])
+            settled = _row(int(anchor[0] % np.uint64(buckets)), anchor[:0], doc[run][known[run]], (start[run] + place)[known[run]], count[:0], every[:0])
             keep, every = ~known, every[~known[run]]
             anchor, doc, start, count = anchor[keep], doc[keep], start[keep], count[keep]
             bucket = (anchor >> np.uint64(16)) % np.uint64(buckets)  # anchors are minima, so their top bits are uneven
@@ -90,8 +90,7 @@ def _seeds(buckets: int):
                 _row(int(bucket[order[a]]), anchor[order[a:b]], doc[order[a:b]], start[order[a:b]], count[order[a:b]], every[ends[a - 1] if a else 0 : ends[b - 1]])
                 for a, b in zip(edges, edges[1:]) if b > a
             ]
-            if rows:
-                yield from pa.Table.from_batches(rows).combine_chunks().to_batches()
+            yield from pa.Table.from_batches([settled, *rows]).combine_chunks().to_batches()
 
     return find
 
@@ -101,20 +100,18 @@ def _row(bucket: int, anchor, doc, start, count, every) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), *(pa.array([x], pa.binary()) for x in packed)], ["bucket", "anchor", "doc", "start", "windows", "hashes"])
 
 
-def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield _spans(words.unpack(batch.column("doc"), "<i8"), words.unpack(batch.column("start"), "<u4"))
-
-
 def _extend(table: pa.Table) -> pa.Table:
-    """The repeated windows among a bucket's anchors."""
+    """The repeated windows among a bucket's anchors, with those that were settled before."""
+    is_settled = pa.compute.equal(pa.compute.binary_length(table.column("anchor")), 0)
+    settled, table = table.filter(is_settled), table.filter(pa.compute.invert(is_settled))
+    old = [words.unpack(settled.column(c), k) for c, k in (("doc", "<i8"), ("start", "<u4"))]
     anchor, doc, start, count, every = (words.unpack(table.column(c), k) for c, k in (("anchor", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("windows", "<u4"), ("hashes", "<u4")))
     _, same, times = np.unique(anchor, return_inverse=True, return_counts=True)
     run, place = _expand(count)
     shared = (times[same] > 1)[run]
     run, place, every = run[shared], place[shared], every[shared]
     again = _later(words.mix(anchor[run] ^ words.mix(every.astype(np.uint64) + np.uint64(1))), doc[run]) if len(run) else shared[:0]
-    return pa.Table.from_batches([_spans(doc[run][again], (start[run] + place)[again])])
+    return pa.Table.from_batches([_spans(np.append(doc[run][again], old[0]), np.append((start[run] + place)[again], old[1]))])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,8 +150,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     known = texts.where("doc_id is not null and text is not null")
-    seeds = storage.cut_lineage(known.mapInArrow(_seeds(size // BUCKET_BYTES + 1), ANCHORS))
-    found = seeds.where("bucket >= 0").groupBy("bucket").applyInArrow(_extend, FOUND).union(seeds.where("bucket < 0").mapInArrow(_settled, FOUND))
+    found = known.mapInArrow(_seeds(size // BUCKET_BYTES + 1), ANCHORS).groupBy("bucket").applyInArrow(_extend, FOUND)
     spans = found.groupBy("doc_id").agg(F.collect_list("starts").alias("found"))  # within one document
     return texts.join(spans, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")
 
