@@ -41,7 +41,8 @@ def _sets(part: pa.RecordBatch) -> Iterator[np.ndarray]:
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in words.blocks(batch):
-            element, count = np.unique(np.concatenate(list(_sets(part))), return_counts=True)
+            hashes, first, _, _ = words.word_hashes(part.column("text"), lower=True)
+            element, count = np.unique(words.run_hashes(hashes, SHINGLE)[words.whole_runs(first, SHINGLE)] >> np.uint64(25), return_counts=True)
             often = count >= max(2, FREQUENT / 2 * part.num_rows)
             squares = np.append(element[often].astype(np.int64), [-1, -2])  # and what the mean list length needs
             yield pa.RecordBatch.from_arrays([pa.array(squares), pa.array(np.append(count[often], [int((count**2).sum()), count.sum()]))], ["element", "n"])
@@ -106,6 +107,13 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").mapInArrow(_test, "a long, b long")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Rows written to the shared folder and read again; compressed, unlike a checkpoint."""
+    path = storage.scratch_path(rows.sparkSession, "near-duplicates")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id reachable over links of Jaccard 0.8 or more.
 
@@ -124,21 +132,24 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     # p + 1 elements make (p + 1) * p / 2 pairs, and p lists hold p * mean_list documents
     boundary = 5 * max(0.0, 2 * mean_list - 2)
-    copies = sets.where("n > 0 and doc_id is not null").groupBy("n", "same").agg(F.min("doc_id").alias("first"))
-    known = storage.cut_lineage(sets.where("n > 0 and doc_id is not null").select("doc_id", "n", "same").join(copies, ["n", "same"]).select("doc_id", "first"))
-    one_each = sets.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    lists = one_each.select("doc_id", "n", "elements").mapInArrow(_keys(boundary), "key long, doc_id long, n long")
+    used = sets.where("n > 0 and doc_id is not null")
+    copies = used.groupBy("n", "same").agg(F.min("doc_id").alias("first"))
+    known = storage.cut_lineage(used.select("doc_id", "n", "same").join(copies, ["n", "same"]).select("doc_id", "first"))
+    lists = used.select("doc_id", "n", "elements").mapInArrow(_keys(boundary), "key long, doc_id long, n long")
     shared = lists.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("times")).where("times > 1").drop("times")
-    lists = storage.cut_lineage(lists.join(shared, "key"))
+    # equal sets are in the same lists, so the first of them stands for all
+    lists = lists.join(shared, "key").join(known, "doc_id").select("key", F.col("first").alias("doc_id"), "n", "b").distinct()
+    lists = _stored(lists)
+    tested = _stored(used.select("doc_id", "elements").join(lists.select("doc_id").distinct(), "doc_id", "left_semi"))
 
-    links = storage.cut_lineage(_links(lists.where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct(), sets.dropDuplicates(["doc_id"])))
+    links = storage.cut_lineage(_links(lists.where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct(), tested))
     groups = components(links)
     grouped = lists.select("key", "doc_id", "n").join(groups, F.col("doc_id") == F.col("id"), "left").select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("g"))
     mixed = grouped.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("key")
-    open_lists = storage.cut_lineage(grouped.join(mixed, "key"))
+    open_lists = _stored(grouped.join(mixed, "key"))
     x, y = (open_lists.toDF("key", k, f"n_{k}", f"g_{k}") for k in "ab")
     rest = x.join(y, "key").where("a > b and g_a != g_b and 5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a").select("a", "b").distinct()
-    more = _links(rest, sets.dropDuplicates(["doc_id"]))
+    more = _links(rest, tested)
     repeats = known.where("doc_id > first").toDF("a", "b")
     final = components(links.union(more).union(repeats))
     return sets.join(final, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
