@@ -136,13 +136,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     copies = used.groupBy("n", "same").agg(F.min("doc_id").alias("first"))
     known = storage.cut_lineage(used.select("doc_id", "n", "same").join(copies, ["n", "same"]).select("doc_id", "first"))
     lists = used.select("doc_id", "n", "elements").mapInArrow(_keys(boundary), "key long, doc_id long, n long")
-    shared = lists.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("times")).where("times > 1").drop("times")
+    least = F.min(F.struct("doc_id", "n"))
+    shared = lists.groupBy("key").agg(least.alias("least"), F.count("*").alias("times")).where("times > 1")
+    shared = shared.select("key", F.col("least.doc_id").alias("b"), F.col("least.n").alias("n_b"))
     # equal sets are in the same lists, so the first of them stands for all
-    lists = lists.join(shared, "key").join(known, "doc_id").select("key", F.col("first").alias("doc_id"), "n", "b").distinct()
+    lists = lists.join(shared, "key").join(known, "doc_id").select("key", F.col("first").alias("doc_id"), "n", "b", "n_b").distinct()
     lists = _stored(lists)
     tested = _stored(used.select("doc_id", "elements").join(lists.select("doc_id").distinct(), "doc_id", "left_semi"))
 
-    links = storage.cut_lineage(_links(lists.where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct(), tested))
+    links = storage.cut_lineage(_links(lists.where("doc_id > b and 5 * n >= 4 * n_b and 5 * n_b >= 4 * n").select(F.col("doc_id").alias("a"), "b").distinct(), tested))
     groups = components(links)
     grouped = lists.select("key", "doc_id", "n").join(groups, F.col("doc_id") == F.col("id"), "left").select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("g"))
     mixed = grouped.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("key")
