@@ -8,7 +8,9 @@ elements. The boundary is the size up to which pairs cost less than reading list
 Frequent 5-grams come last in the order, so common passages form no long lists.
 
 Within a list only links that can still join two groups are tested: first each
-document with the list's smallest, then documents of different groups.
+document with the list's smallest, then documents of different groups. A test first
+compares small profiles, which bound how much two sets can share; whole sets are
+fetched only for the few pairs that the bound leaves open.
 """
 
 from __future__ import annotations
@@ -48,6 +50,19 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(squares), pa.array(np.append(count[often], [int((count**2).sum()), count.sum()]))], ["element", "n"])
 
 
+def _profile(x: np.ndarray) -> bytes:
+    """How many elements fall into each of a power of two of bins, about eight to a bin."""
+    bins = 1 << (len(x) // 8).bit_length()
+    return np.bincount((x & np.uint64(bins - 1)).astype(np.int64), minlength=bins).astype("<u4").tobytes()
+
+
+def _most_shared(x: bytes, y: bytes) -> tuple[int, int]:
+    """(the most elements that sets of these profiles can share, the sizes of both sets together)."""
+    a, b = sorted((np.frombuffer(p, "<u4") for p in (x, y)), key=len)
+    b = b.reshape(-1, len(a)).sum(0)
+    return int(np.minimum(a, b).sum()), int(a.sum() + b.sum())
+
+
 def _ordered(frequent):
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = frequent.value
@@ -58,8 +73,10 @@ def _ordered(frequent):
                     if len(late) and len(x):
                         is_late = late[np.minimum(np.searchsorted(late, x), len(late) - 1)] == x
                         x = np.concatenate([x[~is_late], x[is_late]])
-                    rows.append((len(x), int(np.bitwise_xor.reduce(words.mix(x)).astype(np.int64)) if len(x) else 0, x.astype("<u8").view("u1").reshape(-1, 8)[:, :WIDTH].tobytes()))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary())))], ["doc_id", "n", "same", "elements"])
+                    same = int(np.bitwise_xor.reduce(words.mix(x)).astype(np.int64)) if len(x) else 0
+                    rows.append((len(x), same, _profile(x), x.astype("<u8").view("u1").reshape(-1, 8)[:, :WIDTH].tobytes()))
+                columns = (pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary())))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n", "same", "profile", "elements"])
 
     return order
 
@@ -98,13 +115,7 @@ def _test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x, y = _elements(x.as_py()), _elements(y.as_py())
             both = len(np.intersect1d(x, y, assume_unique=True))
             alike.append(100 * both >= 80 * (len(x) + len(y) - both))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(alike))
-
-
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs (a > b) whose sets are alike."""
-    x, y = (sets.select(F.col("doc_id").alias(k), F.col("elements").alias(v)) for k, v in (("a", "x"), ("b", "y")))
-    return pairs.join(x, "a").join(y, "b").mapInArrow(_test, "a long, b long")
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -114,6 +125,26 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bounds = [_most_shared(x.as_py(), y.as_py()) for x, y in zip(batch.column("x"), batch.column("y"))]
+        open_pairs = pa.array([100 * most >= 80 * (sizes - most) for most, sizes in bounds], pa.bool_())
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(open_pairs)
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    x, y = (sets.select(F.col("doc_id").alias(k), F.col(column).alias(v)) for k, v in (("a", "x"), ("b", "y")))
+    return pairs.join(x, "a").join(y, "b")
+
+
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those pairs (a > b) whose sets are alike."""
+    likely = _stored(_with_both(pairs, sets, "profile").mapInArrow(_screen, "a long, b long"))
+    named = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = _stored(sets.select("doc_id", "elements").join(named, "doc_id", "left_semi"))
+    return _with_both(likely, wanted, "elements").mapInArrow(_test, "a long, b long")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id reachable over links of Jaccard 0.8 or more.
 
@@ -128,7 +159,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     found = {r[0]: r[1] for r in often}
     mean_list = found.pop(-1, 1) / max(1, found.pop(-2, 1))
     frequent = documents.sparkSession.sparkContext.broadcast(np.array(sorted(found), dtype=np.uint64))
-    sets = storage.cut_lineage(texts.mapInArrow(_ordered(frequent), "doc_id long, n long, same long, elements binary"))
+    sets = _stored(texts.mapInArrow(_ordered(frequent), "doc_id long, n long, same long, profile binary, elements binary"))
 
     # p + 1 elements make (p + 1) * p / 2 pairs, and p lists hold p * mean_list documents
     boundary = 5 * max(0.0, 2 * mean_list - 2)
@@ -142,16 +173,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # equal sets are in the same lists, so the first of them stands for all
     lists = lists.join(shared, "key").join(known, "doc_id").select("key", F.col("first").alias("doc_id"), "n", "b", "n_b").distinct()
     lists = _stored(lists)
-    tested = _stored(used.select("doc_id", "elements").join(lists.select("doc_id").distinct(), "doc_id", "left_semi"))
 
-    links = storage.cut_lineage(_links(lists.where("doc_id > b and 5 * n >= 4 * n_b and 5 * n_b >= 4 * n").select(F.col("doc_id").alias("a"), "b").distinct(), tested))
+    links = storage.cut_lineage(_links(lists.where("doc_id > b and 5 * n >= 4 * n_b and 5 * n_b >= 4 * n").select(F.col("doc_id").alias("a"), "b").distinct(), used))
     groups = components(links)
     grouped = lists.select("key", "doc_id", "n").join(groups, F.col("doc_id") == F.col("id"), "left").select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("g"))
     mixed = grouped.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("key")
     open_lists = _stored(grouped.join(mixed, "key"))
     x, y = (open_lists.toDF("key", k, f"n_{k}", f"g_{k}") for k in "ab")
     rest = x.join(y, "key").where("a > b and g_a != g_b and 5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a").select("a", "b").distinct()
-    more = _links(rest, tested)
+    more = _links(rest, used)
     repeats = known.where("doc_id > first").toDF("a", "b")
     final = components(links.union(more).union(repeats))
     return sets.join(final, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
