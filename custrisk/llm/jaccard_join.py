@@ -9,7 +9,7 @@ Frequent 5-grams come last in the order, so common passages form no long lists.
 
 Within a list only links that can still join two groups are tested: first each
 document with the list's smallest, then documents of different groups. A test first
-compares small profiles, which bound how much two sets can share; whole sets are
+compares small outlines and profiles, which bound how much two sets can share; whole sets are
 fetched only for the few pairs that the bound leaves open.
 """
 
@@ -30,6 +30,7 @@ SHINGLE = 5
 #: A 5-gram is frequent if it is in this share of the documents; so at most 5-grams per document / share are.
 FREQUENT = 0.002
 WIDTH = 5  # bytes kept of each element's hash
+BINS = 64  # of the outline that every set has
 
 
 def _sets(part: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -56,6 +57,11 @@ def _profile(x: np.ndarray) -> bytes:
     return np.bincount((x & np.uint64(bins - 1)).astype(np.int64), minlength=bins).astype("<u4").tobytes()
 
 
+def _outline(x: np.ndarray) -> bytes:
+    """The elements in each of ``BINS`` bins, or 255 if there are more."""
+    return np.minimum(np.bincount((x & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS), 255).astype("u1").tobytes()
+
+
 def _most_shared(x: bytes, y: bytes) -> tuple[int, int]:
     """(the most elements that sets of these profiles can share, the sizes of both sets together)."""
     a, b = sorted((np.frombuffer(p, "<u4") for p in (x, y)), key=len)
@@ -74,9 +80,9 @@ def _ordered(frequent):
                         is_late = late[np.minimum(np.searchsorted(late, x), len(late) - 1)] == x
                         x = np.concatenate([x[~is_late], x[is_late]])
                     same = int(np.bitwise_xor.reduce(words.mix(x)).astype(np.int64)) if len(x) else 0
-                    rows.append((len(x), same, _profile(x), x.astype("<u8").view("u1").reshape(-1, 8)[:, :WIDTH].tobytes()))
-                columns = (pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary())))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n", "same", "profile", "elements"])
+                    rows.append((len(x), same, _outline(x), _profile(x), x.astype("<u8").view("u1").reshape(-1, 8)[:, :WIDTH].tobytes()))
+                columns = (pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n", "same", "outline", "profile", "elements"])
 
     return order
 
@@ -125,6 +131,15 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _screen_outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop pairs whose outlines leave too little to share; what an outline cuts off counts as shared."""
+    for batch in batches:
+        x, y = (words.text_bytes(batch.column(c))[0].reshape(-1, BINS) for c in ("outline_a", "outline_b"))
+        n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
+        most = np.minimum(x, y).sum(1, dtype=np.int64) + n_a - x.sum(1, dtype=np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(100 * most >= 80 * (n_a + n_b - most)))
+
+
 def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bounds = [_most_shared(x.as_py(), y.as_py()) for x, y in zip(batch.column("x"), batch.column("y"))]
@@ -159,7 +174,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     found = {r[0]: r[1] for r in often}
     mean_list = found.pop(-1, 1) / max(1, found.pop(-2, 1))
     frequent = documents.sparkSession.sparkContext.broadcast(np.array(sorted(found), dtype=np.uint64))
-    sets = _stored(texts.mapInArrow(_ordered(frequent), "doc_id long, n long, same long, profile binary, elements binary"))
+    sets = _stored(texts.mapInArrow(_ordered(frequent), "doc_id long, n long, same long, outline binary, profile binary, elements binary"))
 
     # p + 1 elements make (p + 1) * p / 2 pairs, and p lists hold p * mean_list documents
     boundary = 5 * max(0.0, 2 * mean_list - 2)
@@ -178,9 +193,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = components(links)
     grouped = lists.select("key", "doc_id", "n").join(groups, F.col("doc_id") == F.col("id"), "left").select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("g"))
     mixed = grouped.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("key")
-    open_lists = _stored(grouped.join(mixed, "key"))
-    x, y = (open_lists.toDF("key", k, f"n_{k}", f"g_{k}") for k in "ab")
-    rest = x.join(y, "key").where("a > b and g_a != g_b and 5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a").select("a", "b").distinct()
+    open_lists = _stored(grouped.join(mixed, "key").join(used.select("doc_id", "outline"), "doc_id").select("key", "doc_id", "n", "g", "outline"))
+    x, y = (open_lists.toDF("key", k, f"n_{k}", f"g_{k}", f"outline_{k}") for k in "ab")
+    rest = x.join(y, "key").where("a > b and g_a != g_b and 5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a")
+    rest = rest.select("a", "b", "n_a", "n_b", "outline_a", "outline_b").mapInArrow(_screen_outlines, "a long, b long").distinct()
     more = _links(rest, used)
     repeats = known.where("doc_id > first").toDF("a", "b")
     final = components(links.union(more).union(repeats))
