@@ -9,7 +9,7 @@ failure names the reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custrisk.functions.expressions import finite
@@ -18,7 +18,23 @@ FIELDS = ("recency", "frequency", "monetary")
 PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # Non-string JSON tokens come back from ``from_json`` as their raw text.
 _FIELD_SCHEMA = ", ".join(f"{f} string" for f in FIELDS)
-_STRICT_JSON = {"allowNonNumericNumbers": "false", "allowUnquotedControlChars": "false", "mode": "PERMISSIVE"}
+_STRICT_JSON = {
+    "allowNonNumericNumbers": "false",
+    "allowUnquotedControlChars": "false",
+    "allowSingleQuotes": "false",
+    "mode": "PERMISSIVE",
+}
+
+
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value; repeated fields are allowed.
+
+    Spark's parser stops after the first value. Inside an array and inside an object the
+    value must be followed by a different bracket, so text after it breaks one of the two.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT_JSON)
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", _STRICT_JSON)
+    return F.coalesce((F.size(listed) == 1) & (F.size(held) == 1), F.lit(False))
 
 
 def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
@@ -32,7 +48,7 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
         {
             "_fields": F.from_json(b, _FIELD_SCHEMA, _STRICT_JSON),
             "_keys": F.json_object_keys(b),
-            "_parses": F.try_parse_json(b).isNotNull() | (F.trim(b) == F.lit("null")),
+            "_parses": is_json(b),
         }
     )
     raw = [F.col("_fields").getField(f) for f in FIELDS]
@@ -42,7 +58,7 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     numeric = [F.col(f"_raw_{f}").rlike(PLAIN_NUMBER) & finite(F.col(f"_num_{f}")) for f in FIELDS]
     reason = (
         F.when(b.isNull(), "null_body")
-        .when(~(F.col("_parses") | F.col("_keys").isNotNull()), "not_json")
+        .when(~F.col("_parses"), "not_json")
         .when(F.col("_keys").isNull(), "not_object")
         .when(~(present[0] & present[1] & present[2]), "missing_field")
         .when(F.col("_raw_recency").isNull() | F.col("_raw_frequency").isNull() | F.col("_raw_monetary").isNull(), "null_field")

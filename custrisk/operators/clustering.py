@@ -91,7 +91,6 @@ def lloyd_refine(
     points: DataFrame,
     features: Sequence[str],
     centres: list[list[float]],
-    max_rounds: int = 300,
 ) -> list[list[float]]:
     """Lloyd rounds until no point changes cluster; returns the final means.
 
@@ -100,8 +99,10 @@ def lloyd_refine(
     """
     k = len(centres)
     current = [list(c) for c in centres]
-    previous = None
-    for _ in range(max_rounds):
+    previous, seen = None, set()
+    # Rounding could at worst make equally good centres alternate, so known centres end the rounds too.
+    while (state := str(current)) not in seen:
+        seen.add(state)
         assign = nearest_centre(features, current)
         prev_assign = nearest_centre(features, previous) if previous is not None else None
         rows, changed = _centre_sums(points, features, assign, prev_assign)

@@ -1,4 +1,4 @@
-"""One-hot encoding into map columns, and helpers to spread and gather them.
+"""One-hot encoding into map columns.
 
 Levels are fitted once (a distinct scan; only the level list reaches the
 driver) and kept, so later tables are encoded the same way: an unseen value
@@ -15,25 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 10_000
 MISSING_LEVEL = "nan"
 
 
-def fit_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Distinct non-NULL values sorted by code point, then ``nan`` if any NULL occurs."""
-    rows = (
-        df.select(F.col(column).cast("string").alias("v"))
-        .distinct()
-        .limit(max_levels + 2)
-        .collect()
-    )
-    values = [r["v"] for r in rows]
-    present = sorted(v for v in values if v is not None)
-    if len(present) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels; one-hot encoding would not fit")
-    if any(v is None for v in values):
-        present.append(None)
-    return present
+def fit_levels(df: DataFrame, column: str) -> list[str | None]:
+    """Distinct non-NULL values sorted by code point, then ``None`` if any NULL occurs.
+
+    Every encoded row holds one entry per level, so a list that fits a row fits the driver.
+    """
+    values = [r["v"] for r in df.select(F.col(column).cast("string").alias("v")).distinct().collect()]
+    return sorted(v for v in values if v is not None) + [None] * (None in values)
 
 
 def level_key(column: str, level: str | None) -> str:
@@ -45,8 +36,8 @@ class OneHotModel:
     levels: dict[str, list[str | None]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> "OneHotModel":
-        return cls({c: fit_levels(df, c, max_levels) for c in columns})
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "OneHotModel":
+        return cls({c: fit_levels(df, c) for c in columns})
 
     def keys(self, column: str) -> list[str]:
         return [level_key(column, lv) for lv in self.levels[column]]
@@ -79,27 +70,11 @@ class OneHotModel:
         return cls({k: list(v) for k, v in s["levels"].items()})
 
 
-def spread_map(df: DataFrame, map_col: str, keys: Sequence[str]) -> DataFrame:
-    """Replace a map column with one column per key, in the given order."""
-    cols = []
-    for c in df.columns:
-        if c == map_col:
-            cols += [F.col(map_col)[k].alias(k) for k in keys]
-        else:
-            cols.append(F.col(c))
-    return df.select(*cols)
-
-
 def gather_map(df: DataFrame, map_col: str, keys: Sequence[str]) -> DataFrame:
-    """Inverse of :func:`spread_map`: put the key columns back into one map column."""
+    """Put columns named by map keys back into one map column, at the place of the first."""
     first = next(i for i, c in enumerate(df.columns) if c in set(keys))
     kept = [c for c in df.columns if c not in set(keys)]
     m = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.col(f"`{k}`").cast("double") for k in keys]))
     cols = [F.col(f"`{c}`") for c in kept]
     cols.insert(first, m.alias(map_col))
     return df.select(*cols)
-
-
-def map_values_in_order(map_col: str, keys: Sequence[str]) -> Column:
-    """The map's values as an array in key order (for model input)."""
-    return F.array(*[F.col(map_col)[k] for k in keys])

@@ -28,6 +28,7 @@ Rows with a NULL customer take no part in any of this; their features are NULL.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,10 +72,12 @@ def _with_segments(
     seg_t = F.when(
         flag, F.coalesce(((micros - F.pmod(micros, width)) / width).cast("bigint"), F.lit(_NO_TIME_SEGMENT))
     ).otherwise(F.lit(_PLAIN))
-    # Rows without a time are ordered by id; a fixed-length id prefix keeps that order,
-    # and a missing id ("1") sorts after every present one ("0" + prefix).
+    # Rows without a time are ordered by id, and so are those at the very start of a segment, as all
+    # rows with a bare date are. A fixed-length id prefix keeps that order, a missing id ("1") sorts
+    # after every present one ("0" + prefix), and the later rows of the segment ("2") come last.
     prefix = F.coalesce(F.concat(F.lit("0"), F.substring(F.col(txid), 1, ID_PREFIX_CHARS)), F.lit("1"))
-    seg_i = F.when(flag & F.col(ts).isNull(), prefix).otherwise(F.lit(""))
+    at_start = F.col(ts).isNull() | (F.pmod(micros, width) == 0)
+    seg_i = F.when(flag, F.when(at_start, prefix).otherwise(F.lit("2"))).otherwise(F.lit(""))
     out = df.withColumns({"_seg_t": seg_t.cast("bigint"), "_seg_i": seg_i})
     return (out.drop("_hot") if "_hot" in out.columns else out), any_hot
 
@@ -90,18 +93,20 @@ def history_features(
     count_ids: bool = True,
     hot_rows: int = DEFAULT_HOT_ROWS,
     segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``position``, ``days_since_last``, ``value_zscore`` and (with ``category``)
     ``category_change_count``, plus the customer's ``recency``, ``frequency`` and
     ``monetary`` when a one-row ``snapshot`` frame is given.
 
     ``count_ids`` counts non-NULL transaction ids for frequency instead of rows.
+    ``ties`` are further columns that order rows which are equal otherwise.
     All added columns are NULL for rows with a NULL customer.
     """
     keyed = df.where(F.col(key).isNotNull())
     seg, any_hot = _with_segments(keyed, key, ts, txid, hot_rows, segment_seconds)
-    ties = [c for c in (category, value) if c and c in df.columns]
-    order = [F.col(ts).asc_nulls_last(), F.col(txid).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ties]]
+    further, ties = ties, [c for c in (category, value) if c and c in df.columns]
+    order = [F.col(c).asc_nulls_last() for c in (ts, txid, *ties, *further)]
     w = Window.partitionBy(key, "_seg_t", "_seg_i").orderBy(*order)
     local = seg.withColumns({"_rn": F.row_number().over(w), "_lag_ts": F.lag(ts).over(w)})
     if category:

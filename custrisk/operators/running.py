@@ -17,17 +17,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custrisk.functions.expressions import attach_row
 
-MAX_BUCKETS = 4096
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 
 def _bucket_count(n: int, rows_per_bucket: int) -> int:
-    return max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
+    return max(1, math.ceil(n / max(1, rows_per_bucket)))
 
 
 def add_range_bucket(
@@ -52,7 +51,7 @@ def add_range_bucket(
     accuracy = max(10_000, 20 * b)
     agg = F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("_bounds")
     bounds = df.groupBy(*groups).agg(agg) if groups else df.agg(agg)
-    # One row of at most MAX_BUCKETS doubles per group; groups are few.
+    # One row per group, with a double for each rows_per_bucket rows; groups are few.
     joined = df.join(F.broadcast(bounds), groups, "left") if groups else attach_row(df, bounds)
     bucket = F.size(F.filter(F.col("_bounds"), lambda x: x < F.col(key).cast("double")))
     return joined.withColumn(bucket_col, bucket).drop("_bounds")
@@ -84,7 +83,7 @@ def running_totals(
         "_bucket",
         *[(F.sum(f"_tot_{m}").over(wb) - F.col(f"_tot_{m}")).alias(f"_off_{m}") for m in measures],
     )
-    # The offset table has one row per (group, bucket): bounded by groups x MAX_BUCKETS.
+    # The offset table has one row per (group, bucket): a few million times fewer than the keys.
     with_off = tagged.join(F.broadcast(offsets), [*groups, "_bucket"], "left")
     korder = F.col(key).desc() if descending else F.col(key).asc()
     wr = Window.partitionBy(*groups, "_bucket").orderBy(korder).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -157,7 +156,3 @@ def exact_quantiles(
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q_{i}") for i in range(len(probs))]
     )
     return wide
-
-
-def value_at_quantile_cols(n: int) -> list[Column]:
-    return [F.col(f"q_{i}") for i in range(n)]

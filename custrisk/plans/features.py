@@ -49,7 +49,7 @@ class FeatureModel:
     def snapshot_frame(self, spark: SparkSession) -> DataFrame:
         return spark.range(1).select(F.lit(self.snapshot).cast("timestamp_ntz").alias("snapshot"))
 
-    def transform(self, df: DataFrame, maps: bool = True) -> DataFrame:
+    def transform(self, df: DataFrame, maps: bool = True, position: bool = False) -> DataFrame:
         """Feature matrix of cleaned transactions, with the fitted state.
 
         The rows are shuffled once (for the ordered-history window); the
@@ -57,8 +57,9 @@ class FeatureModel:
         ``maps=False`` the matrix is compact: it keeps the raw ``productcategory``
         and ``channelid`` text in place of the one-hot maps, whose keys would
         otherwise be stored again on every row (see :meth:`with_maps`).
+        ``position`` keeps the row's place in the customer's history, which identifies it.
         """
-        rows = history_features(df, snapshot=self.snapshot_frame(df.sparkSession), count_ids=True)
+        rows = history_features(df, snapshot=self.snapshot_frame(df.sparkSession), count_ids=True, ties=("amount", "channelid"))
         rows = cyclical_time(rows)
         compact = rows.select(
             *[self.scaler.column(c).alias(f"num__{c}") for c in NUMERIC],
@@ -66,6 +67,7 @@ class FeatureModel:
             *[F.col(c).cast("double").alias(f"time__{c}") for c in TIME],
             *[F.col(c).cast("double").alias(f"behavioral__{c}") for c in BEHAVIORAL],
             F.col("customerid").alias("id__customerid"),
+            *([F.col("position")] if position else []),
         )
         return self.with_maps(compact) if maps else compact
 
@@ -197,6 +199,7 @@ def training_frame(labelled: DataFrame, label: str = "is_high_risk", report: dic
         F.coalesce(F.col("behavioral__days_since_last"), F.lit(-1.0)).alias("behavioral__days_since_last"),
         F.coalesce(F.col("behavioral__value_zscore"), F.lit(0.0)).alias("behavioral__value_zscore"),
         F.col("behavioral__category_change_count").cast("double").alias("behavioral__category_change_count"),
+        *[F.col(c) for c in labelled.columns if c == "position"],
     )
     ok = F.col(label).isNotNull()
     for c in DOUBLE_FEATURES:

@@ -9,10 +9,12 @@ checkpoint folder (see :mod:`custrisk.sources.storage`).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrisk.functions.expressions import attach_row, finite
+from custrisk.functions.expressions import attach_row
 from custrisk.operators import profiling
 from custrisk.operators.clustering import (
     ClusterModel,
@@ -96,7 +98,7 @@ def parse_timestamps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rfm = _rfm(spark, data_dir)
-    path = output_path(spark, "customer_rfm_csv")
+    path = output_path(spark, data_dir, "customer_rfm_csv")
     write_csv(rfm, path)
     return read_csv(spark, path, rfm.schema)
 
@@ -130,13 +132,13 @@ def attach_customer_columns_job(spark: SparkSession, data_dir: str) -> DataFrame
 def standardize_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     z, scaler = labels.standardize_customers(_rfm(spark, data_dir))
     # Kept so later customers can be placed in the same space.
-    save_state(spark, scaler.to_state(), output_path(spark, "customer_moments"))
+    save_state(spark, scaler.to_state(), output_path(spark, data_dir, "customer_moments"))
     return z.select("customerid", "z_recency", "z_frequency", "z_monetary")
 
 
 def cluster_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     clustered, model = labels.cluster_customers(_rfm(spark, data_dir))
-    save_state(spark, model.to_state(), output_path(spark, "cluster_model"))
+    save_state(spark, model.to_state(), output_path(spark, data_dir, "cluster_model"))
     return clustered.select("customerid", "cluster")
 
 
@@ -189,7 +191,7 @@ def proxy_target_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer table of the proxy label; writes it and the labelled transactions."""
     result = labels.proxy_target(_transactions(spark, data_dir))
     customers = result.customers.select("customerid", "recency", "frequency", "monetary", "cluster", "is_high_risk")
-    base = output_path(spark, "proxy_target")
+    base = output_path(spark, data_dir, "proxy_target")
     customers.write.mode("overwrite").parquet(f"{base}/customers")
     result.labelled.write.mode("overwrite").parquet(f"{base}/labelled_transactions")
     labels.label_distribution(spark.read.parquet(f"{base}/labelled_transactions")).write.mode("overwrite").parquet(
@@ -216,7 +218,7 @@ def rfm_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, model, snap = labels.rfm_features(_transactions(spark, data_dir))
     state = model.to_state()
     state["snapshot"] = str(snap.first()["snapshot"])
-    save_state(spark, state, output_path(spark, "rfm_features_model"))
+    save_state(spark, state, output_path(spark, data_dir, "rfm_features_model"))
     return rows.select(
         "transactionid", "customerid", "transactionstarttime", "recency", "frequency", "monetary", "rfm_cluster", "is_high_risk"
     )
@@ -312,7 +314,7 @@ def hourly_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = profiling.customer_summary(_transactions(spark, data_dir))
-    path = output_path(spark, "customer_summary_csv")
+    path = output_path(spark, data_dir, "customer_summary_csv")
     write_csv(summary, path)
     return read_csv(spark, path, summary.schema)
 
@@ -351,13 +353,6 @@ def feature_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.correlation_pairs(rows, cols)
 
 
-def valid_measures(df: DataFrame) -> DataFrame:
-    ok = F.lit(True)
-    for c in RFM_COLUMNS:
-        ok = ok & finite(F.col(c).cast("double"))
-    return df.withColumn("valid", ok)
-
-
 # --- evaluation on stand-in scores -----------------------------------------------------
 
 
@@ -411,14 +406,14 @@ def standardize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = _transactions(spark, data_dir)
     rows = with_customer_rfm(tx, snapshot_frame(tx), count_ids=True)
     scaler = Standardizer.fit(rows, NUMERIC)
-    save_state(spark, scaler.to_state(), output_path(spark, "standardize_moments"))
+    save_state(spark, scaler.to_state(), output_path(spark, data_dir, "standardize_moments"))
     return rows.select("transactionid", "customerid", *[scaler.column(c).alias(f"num__{c}") for c in NUMERIC])
 
 
 def one_hot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = _transactions(spark, data_dir)
     enc = OneHotModel.fit(tx, CATEGORICAL)
-    save_state(spark, enc.to_state(), output_path(spark, "one_hot_levels"))
+    save_state(spark, enc.to_state(), output_path(spark, data_dir, "one_hot_levels"))
     return enc.transform(tx).select("transactionid", "cat__productcategory", "cat__channelid")
 
 
@@ -428,7 +423,7 @@ def build_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     fm = FeatureBuilder().fit(tx)
     # Computed once into the shared folder in compact form; written and returned from there.
     compact = cut_lineage(fm.transform(tx, maps=False))
-    base = output_path(spark, "features")
+    base = output_path(spark, data_dir, "features")
     fm.save(spark, f"{base}/state")
     write_feature_matrix(compact, fm, f"{base}/matrix", f"{base}/mapping")
     return fm.with_maps(compact)
@@ -443,7 +438,7 @@ def _written_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written feature matrix read back, its one-hot columns gathered into maps."""
     tx = _transactions(spark, data_dir)
     fm = FeatureBuilder().fit(tx)
-    base = output_path(spark, "features")
+    base = output_path(spark, data_dir, "features")
     compact = fm.transform(tx, maps=False)
     write_feature_matrix(compact, fm, f"{base}/matrix", f"{base}/mapping")
     with case_sensitive_names(spark):
@@ -470,26 +465,33 @@ def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def proxy_target_from_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix = cut_lineage(resolve_customer_key(_matrix(spark, data_dir)))
     customers, labelled, _ = labels.label_from_features(matrix)
-    base = output_path(spark, "labelled_matrix")
+    base = output_path(spark, data_dir, "labelled_matrix")
     labelled.write.mode("overwrite").parquet(f"{base}/rows")
     labels.label_distribution(spark.read.parquet(f"{base}/rows")).write.mode("overwrite").parquet(f"{base}/label_distribution")
     return customers.select("customerid", "recency", "frequency", "monetary", "is_high_risk")
 
 
 def eda_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All exploratory profiles of the raw export, written as tables; returns an index of them."""
+    """All exploratory profiles of the raw export in long form: profile, item, figure and value.
+
+    ``item`` names what a row of a profile is about (a column, a level, a bin); each profile is also
+    written as a table of its own.
+    """
     raw = _raw(spark, data_dir)
     parts = {
-        "summary_statistics": profiling.summary_statistics(raw, NUMERIC_RAW_COLUMNS),
-        "missing_values": profiling.missing_values(raw),
-        "category_counts": profiling.category_counts(raw, CATEGORICAL_RAW_COLUMNS),
-        "correlation_matrix": profiling.correlation_pairs(raw, NUMERIC_RAW_COLUMNS),
-        "amount_histogram": profiling.histogram(raw, "Amount", 50),
-        "amount_box_statistics": profiling.box_statistics(raw, "Amount"),
+        "summary_statistics": (profiling.summary_statistics(raw, NUMERIC_RAW_COLUMNS), 1),
+        "missing_values": (profiling.missing_values(raw), 1),
+        "category_counts": (profiling.category_counts(raw, CATEGORICAL_RAW_COLUMNS), 2),
+        "correlation_matrix": (profiling.correlation_pairs(raw, NUMERIC_RAW_COLUMNS), 2),
+        "amount_histogram": (profiling.histogram(raw, "Amount", 50), 1),
+        "amount_box_statistics": (profiling.box_statistics(raw, "Amount"), 0),
     }
-    base = output_path(spark, "eda_profile")
-    rows = []
-    for name, df in parts.items():
+    base = output_path(spark, data_dir, "eda_profile")
+    long = []
+    for name, (df, keys) in parts.items():
         df.write.mode("overwrite").parquet(f"{base}/{name}")
-        rows.append((name, f"{base}/{name}", spark.read.parquet(f"{base}/{name}").count()))
-    return spark.createDataFrame(rows, "profile string, path string, rows bigint")
+        table = spark.read.parquet(f"{base}/{name}")
+        item = F.concat_ws(" / ", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in table.columns[:keys]])
+        figures = [F.struct(F.lit(c).alias("figure"), F.col(c).cast("string").alias("value")) for c in table.columns[keys:]]
+        long.append(table.select(F.lit(name).alias("profile"), item.alias("item"), F.inline(F.array(*figures))))
+    return reduce(DataFrame.unionByName, long)

@@ -12,9 +12,10 @@ predictive skill for unseen customers.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from custrisk.operators import evaluation, models, splits
 from custrisk.operators.rfm import RFM_COLUMNS, complete_rfm, resolve_customer_key
 from custrisk.plans import labels
 from custrisk.plans.features import FeatureBuilder, FeatureModel, training_frame
-from custrisk.sources.storage import cut_lineage, output_path, table_path
+from custrisk.sources.storage import cut_lineage, exists, output_path, table_path, table_version
 from custrisk.sources.transactions import read_transactions
 
 FEATURE_COLUMNS = (
@@ -54,34 +55,47 @@ class TrainingData:
         return self.features.categories
 
 
-_TRAINING: dict[tuple[int, str], TrainingData] = {}
-_SPLITS: dict[tuple[int, str, float], DataFrame] = {}
+#: What tells the rows of the frame apart, however the table is stored.
+IDENTITY = ("customerid", "position")
+#: Searches fit their candidates on at most about this many labelled rows; the best one is fitted on all.
+MAX_SEARCH_ROWS = 200_000
+ROWS_PER_PARTITION = 50_000
+
+_TRAINING: dict[tuple, TrainingData] = {}
+_SPLITS: dict[tuple, DataFrame] = {}
+
+
+def _input_key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Names the session and the transactions as they are now, so a changed table is never served from memory."""
+    return spark.sparkContext.applicationId, table_version(spark, table_path(data_dir, "transactions"))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureModel]:
     tx = read_transactions(spark, table_path(data_dir, "transactions"))
     fm = FeatureBuilder().fit(tx)
-    return fm.transform(tx, maps=False), fm
+    return fm.transform(tx, maps=False, position=True), fm
 
 
 def training_data(spark: SparkSession, data_dir: str) -> TrainingData:
     """Labelled matrix (label from the matrix's own RFM) prepared for training."""
-    key = (id(spark.sparkContext), data_dir)
+    key = _input_key(spark, data_dir)
     if key not in _TRAINING:
         matrix, fm = feature_matrix(spark, data_dir)
         matrix = cut_lineage(matrix)
         _, labelled, _ = labels.label_from_features(resolve_customer_key(matrix))
         report: dict = {}
         frame = training_frame(labelled, report=report)
+        report_path = output_path(spark, data_dir, "runs", "training_frame")
+        spark.createDataFrame([(report["dropped_rows"],)], "dropped_rows long").write.mode("overwrite").parquet(report_path)
         _TRAINING[key] = TrainingData(frame, fm, report["dropped_rows"])
     return _TRAINING[key]
 
 
 def split_frame(spark: SparkSession, data_dir: str, test_share: float, seed: int = 42) -> DataFrame:
-    key = (id(spark.sparkContext), data_dir, test_share)
+    key = (*_input_key(spark, data_dir), test_share, seed)
     if key not in _SPLITS:
         td = training_data(spark, data_dir)
-        _SPLITS[key] = cut_lineage(splits.stratified_split(td.frame, models.LABEL, test_share, seed))
+        _SPLITS[key] = cut_lineage(splits.stratified_split(td.frame, models.LABEL, test_share, seed, identity=IDENTITY))
     return _SPLITS[key]
 
 
@@ -115,7 +129,7 @@ def single_model(spark: SparkSession, data_dir: str, family: str, params: dict,
     train = parts.where(F.col("split") == "train").drop("split", "class_rank")
     test = parts.where(F.col("split") == "test").drop("split", "class_rank")
     model = fit_family(td, train, family, params, balanced)
-    path = output_path(spark, "models", name)
+    path = output_path(spark, data_dir, "models", name)
     models.save_model(model, path)
     return models.score_frame(models.load_model(path), test)
 
@@ -132,6 +146,8 @@ def search(
 ):
     """Cross-validated mean AUC per candidate on the train part, and the refit best pipeline.
 
+    Candidates are compared on at most about ``MAX_SEARCH_ROWS`` labelled rows.
+
     (Candidate, fold) fits run concurrently: by default up to twice the cluster's
     default parallelism (small fits spend most of their time waiting on job
     scheduling), at most 16 and at most one per fit.
@@ -143,10 +159,14 @@ def search(
     folds = splits.stratified_folds(parts, models.LABEL, k)
     data = splits.with_balanced_weights(folds, models.LABEL) if balanced else folds
     data = cut_lineage(_features(td, data).select("features", models.LABEL, "fold", *(["weight"] if balanced else [])))
-    # Every fold of every candidate reads this; keep it close (spilling to disk if needed).
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every fold of every candidate reads this; keep it close (spilling to disk if needed), in few
+    # partitions, as a fit of many short jobs mostly waits for its tasks to be scheduled.
+    rows = data.count()
+    data = data.repartition(max(1, rows // ROWS_PER_PARTITION)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        means, best = models.cross_validate(data, family, cands, "fold", "weight" if balanced else None, parallelism, k)
+        means, best = models.cross_validate(
+            data, family, cands, "fold", "weight" if balanced else None, parallelism, k, min(1.0, MAX_SEARCH_ROWS / max(1, rows))
+        )
     finally:
         data.unpersist()
     pipeline = models.scoring_pipeline(FEATURE_COLUMNS, None, best, categories=td.categories)
@@ -155,7 +175,7 @@ def search(
 
 def grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cands, means, pipeline, _ = grid_search_results(spark, data_dir)
-    models.save_model(pipeline, output_path(spark, "models", "grid_search_best"))
+    models.save_model(pipeline, output_path(spark, data_dir, "models", "grid_search_best"))
     rows = [
         (p["n_estimators"], p["max_depth"], p["min_samples_split"], float(m)) for p, m in zip(cands, means)
     ]
@@ -178,21 +198,23 @@ def random_search_results(spark: SparkSession, data_dir: str, test_share: float
 
     Computed once per session and data folder; later calls reuse the result.
     """
-    key = (id(spark.sparkContext), data_dir, test_share, k)
+    key = (*_input_key(spark, data_dir), test_share, k)
     if key not in _SEARCHES:
-        out = {}
-        for family in models.FAMILIES:
+        split_frame(spark, data_dir, test_share)  # made once, before the families share it
+
+        @inheritable_thread_target(spark)
+        def tune(family: str):
             cands = models.sample_candidates(models.SPACES[family], 5, seed=42)
-            balanced = family != "Gradient Boosting"
-            means, pipeline, parts = search(spark, data_dir, family, cands, test_share, k, balanced)
-            out[family] = (cands, means, pipeline, parts)
-        _SEARCHES[key] = out
+            return family, (cands, *search(spark, data_dir, family, cands, test_share, k, family != "Gradient Boosting"))
+
+        with ThreadPoolExecutor(len(models.FAMILIES)) as pool:
+            _SEARCHES[key] = dict(pool.map(tune, models.FAMILIES))
     return _SEARCHES[key]
 
 
 def grid_search_results(spark: SparkSession, data_dir: str):
     """The forest grid (8 candidates, 3 folds, test share 0.2), once per session and data folder."""
-    key = (id(spark.sparkContext), data_dir, "grid")
+    key = (*_input_key(spark, data_dir), "grid")
     if key not in _SEARCHES:
         cands = models.candidates(models.GRID_FOREST_SPACE)
         means, pipeline, parts = search(spark, data_dir, "Random Forest", cands, 0.2, 3, balanced=False)
@@ -215,7 +237,7 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     results = []
     best_auc, best_family = None, None
     for pos, (family, (cands, means, pipeline, parts)) in enumerate(res.items()):
-        path = output_path(spark, "models", "compare", family.replace(" ", "_").lower())
+        path = output_path(spark, data_dir, "models", "compare", family.replace(" ", "_").lower())
         models.save_model(pipeline, path)
         test = parts.where(F.col("split") == "test").drop("split", "class_rank")
         metrics = holdout_metrics(models.score_frame(pipeline, test)).first()
@@ -225,9 +247,9 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
             best_auc, best_family = metrics["roc_auc"], family
     if best_family is not None:
         models.save_model(
-            res[best_family][2], output_path(spark, "models", "compare", "best")
+            res[best_family][2], output_path(spark, data_dir, "models", "compare", "best")
         )
-        _BEST_FAMILY[(id(spark.sparkContext), data_dir)] = best_family
+        _BEST_FAMILY[_input_key(spark, data_dir)] = best_family
     rows = [
         (f, p, m["accuracy"], m["precision"], m["recall"], m["f1"], m["roc_auc"], pos) for f, p, m, pos in results
     ]
@@ -239,14 +261,16 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import Window
 
     w = Window.partitionBy().orderBy(F.col("roc_auc").desc_nulls_last(), F.col("_pos"))  # three rows
-    return df.withColumn("rank", F.row_number().over(w).cast("int")).drop("_pos")
+    record = output_path(spark, data_dir, "runs", "compare_models")
+    df.withColumn("rank", F.row_number().over(w).cast("int")).drop("_pos").write.mode("overwrite").parquet(record)
+    return spark.read.parquet(record)
 
 
 _BEST_FAMILY: dict = {}
 
 
 def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    key = (id(spark.sparkContext), data_dir)
+    key = _input_key(spark, data_dir)
     if key not in _BEST_FAMILY:
         compare_models_job(spark, data_dir)
     td = training_data(spark, data_dir)
@@ -254,14 +278,14 @@ def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     family = _BEST_FAMILY.get(key)
     if family not in ("Random Forest", "Gradient Boosting"):
         return spark.createDataFrame([], schema)
-    best = models.load_model(output_path(spark, "models", "compare", "best"))
+    best = models.load_model(output_path(spark, data_dir, "models", "compare", "best"))
     rows = models.top_importances(best.stages[-1], feature_names(td), 15)
     return spark.createDataFrame(rows, schema)
 
 
 def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cands, means, pipeline, parts = grid_search_results(spark, data_dir)
-    path = output_path(spark, "models", "train_model_best")
+    path = output_path(spark, data_dir, "models", "train_model_best")
     models.save_model(pipeline, path)
     best_idx = max(range(len(means)), key=lambda i: (means[i], -i))
     test = parts.where(F.col("split") == "test").drop("split", "class_rank")
@@ -274,18 +298,15 @@ def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = attach_row(counts, metrics).select(
         "train_rows", "test_rows", "accuracy", "precision", "recall", "f1", "roc_auc", bp.alias("best_params")
     )
-    out.write.mode("overwrite").parquet(output_path(spark, "runs", "train_model"))
-    return spark.read.parquet(output_path(spark, "runs", "train_model"))
+    out.write.mode("overwrite").parquet(output_path(spark, data_dir, "runs", "train_model"))
+    return spark.read.parquet(output_path(spark, data_dir, "runs", "train_model"))
 
 
 def predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = output_path(spark, "models", "train_model_best")
-    try:
-        model = models.load_model(path)
-    except Exception:
+    path = output_path(spark, data_dir, "models", "train_model_best")
+    if not exists(spark, f"{path}/metadata"):
         train_model_job(spark, data_dir)
-        model = models.load_model(path)
-    return models.score_frame(model, training_data(spark, data_dir).frame)
+    return models.score_frame(models.load_model(path), training_data(spark, data_dir).frame)
 
 
 # --- scoring on recency, frequency and monetary ----------------------------------------
@@ -293,8 +314,8 @@ def predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
 _RISK_MODEL: dict = {}
 
 
-def risk_model_path(spark: SparkSession) -> str:
-    return output_path(spark, "models", "risk_rfm")
+def risk_model_path(spark: SparkSession, data_dir: str) -> str:
+    return output_path(spark, data_dir, "models", "risk_rfm")
 
 
 def train_risk_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
@@ -302,7 +323,7 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame
 
     Returns the saved path and the proxy customer table.
     """
-    key = (id(spark.sparkContext), data_dir)
+    key = _input_key(spark, data_dir)
     if key not in _RISK_MODEL:
         tx = read_transactions(spark, table_path(data_dir, "transactions"))
         proxy = labels.proxy_target(tx)
@@ -313,7 +334,7 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame
         from pyspark.ml import Pipeline
 
         model = Pipeline(stages=[*stages, est]).fit(train)
-        path = risk_model_path(spark)
+        path = risk_model_path(spark, data_dir)
         models.save_model(model, path)
         _RISK_MODEL[key] = (path, customers)
     return _RISK_MODEL[key]
@@ -348,7 +369,7 @@ def customer_risk_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path, customers = train_risk_model(spark, data_dir)
     scored = score_records(path, customers.select("customerid", *RFM_COLUMNS), ["customerid"])
     out = customers.select("customerid", *RFM_COLUMNS).join(scored, "customerid", "left")
-    dest = output_path(spark, "customer_risk_scores")
+    dest = output_path(spark, data_dir, "customer_risk_scores")
     out.write.mode("overwrite").parquet(dest)
     return spark.read.parquet(dest)
 
@@ -359,7 +380,7 @@ def customer_risk_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_frame_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training frame with its one-hot maps (models read the compact form)."""
     td = training_data(spark, data_dir)
-    return td.features.with_maps(td.frame)
+    return td.features.with_maps(td.frame.drop("position"))
 
 
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,15 @@ without that setting gets a fresh private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import tempfile
 import uuid
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_BASES: dict[int, str] = {}
 
@@ -37,9 +40,29 @@ def shared_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    """A stable folder for a named output, replaced by each run that writes it."""
-    return "/".join([shared_root(spark), "custrisk", *parts])
+def table_version(spark: SparkSession, path: str) -> str:
+    """A short name for the table at ``path`` as it is now; it changes with any of its files.
+
+    Reads names, sizes and times of the files only, not their content.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    seen = files.agg(F.count("*"), F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{path} {seen[0]} {seen[1]}".encode()).hexdigest()[:16]
+
+
+def output_path(spark: SparkSession, data_dir: str, *parts: str, table: str = "transactions") -> str:
+    """The folder of a named output made from ``table``; other or changed input has a folder of its own."""
+    return "/".join([shared_root(spark), "custrisk", table_version(spark, table_path(data_dir, table)), *parts])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -44,11 +44,22 @@ CATEGORICAL_RAW_COLUMNS = (
 
 
 def read_raw_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan the export as stored, with the declared schema."""
-    reader = spark.read.schema(RAW_SCHEMA)
-    if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.format(fmt).load(path)
+    """Scan the export with the declared columns and types; fail if a required column is not stored.
+
+    Columns are found by name, those of a CSV by its header, so order and further
+    columns do not matter. A declared column that is not required may be absent: it is NULL.
+    """
+    if fmt != "csv":
+        require_columns(normalize_columns(spark.read.format(fmt).load(path)))
+        return spark.read.schema(RAW_SCHEMA).format(fmt).load(path)
+    text = normalize_columns(spark.read.options(header=True, escape='"', multiLine=True).csv(path))
+    require_columns(text)
+    return text.select(
+        *[
+            (F.col(n).try_cast(f.dataType) if (n := normalized_name(f.name)) in text.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in RAW_SCHEMA
+        ]
+    )
 
 
 def normalized_name(name: str) -> str:

@@ -2,16 +2,13 @@
 
 Both read their table as a file stream with a declared schema and keep their
 progress and state in a checkpoint under the shared folder, so a stopped query
-resumes where it left off. Sinks are written per micro-batch into a folder named by the
-batch id and replaced if that batch is replayed, which makes the writes
-idempotent: a batch that is re-run after a failure overwrites its own output
-instead of adding to it.
+resumes where it left off. Each micro-batch merges its changed rows into the result
+table by key (see :func:`upsert`), so the table always holds one row per key, and a
+batch that is run again after a failure gives the same table.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +17,7 @@ from custrisk.functions.expressions import attach_row, days_between, nan_to_null
 from custrisk.functions.requests import parse_bodies
 from custrisk.operators.models import class1_probability, load_model
 from custrisk.operators.rfm import RFM_COLUMNS
-from custrisk.sources.storage import output_path
+from custrisk.sources.storage import load_state, output_path, save_state, table_path
 from custrisk.sources.transactions import RAW_SCHEMA, clean_transactions
 
 REQUEST_SCHEMA = T.StructType(
@@ -33,9 +30,30 @@ REQUEST_SCHEMA = T.StructType(
 )
 
 
-def _stream_dir(spark: SparkSession, name: str, source: str) -> str:
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return output_path(spark, "streams", name, tag)
+def _table_files(data_dir: str, name: str) -> str:
+    """A pattern for the stored table, which a stream can read whether it is one file or a folder of files."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def upsert(batch: DataFrame, key: str, base: str, batch_id: int) -> None:
+    """Replace or add the batch's rows in the table under ``base``, by ``key``.
+
+    Two copies of the table alternate: a batch writes the one that the batch before did
+    not, so a replay starts from the same rows again, and readers keep a whole table.
+    """
+    spark = batch.sparkSession
+    rows = batch
+    if batch_id > 0:
+        old = spark.read.schema(batch.schema).parquet(f"{base}/table/{(batch_id - 1) % 2}")
+        changed = batch.select(F.col(key).alias("_changed"))
+        rows = old.join(changed, F.col(key).eqNullSafe(F.col("_changed")), "left_anti").unionByName(batch)
+    rows.write.mode("overwrite").parquet(f"{base}/table/{batch_id % 2}")
+    save_state(spark, {"copy": batch_id % 2}, f"{base}/current")
+
+
+def read_upserted(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.parquet(f"{base}/table/{load_state(spark, f'{base}/current')['copy']}")
 
 
 def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -67,39 +85,38 @@ def start_rfm_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
-    """Start the live-RFM query; customer rows are upserted into ``base/table`` per batch."""
+    """Start the live-RFM query; customer rows are upserted into the table under ``base`` per batch."""
     raw = file_stream(spark, folder, file_glob, RAW_SCHEMA, files_per_batch)
     updates = rfm_state_updates(clean_transactions(raw))
-    table = f"{base}/table"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The folder name carries the batch id as a partition column of the log.
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read twice below
+        upsert(batch, "customerid", base, batch_id)
+        batch.unpersist()
 
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint").foreachBatch(upsert)
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint").foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_rfm_table(spark: SparkSession, base: str) -> DataFrame:
     """Latest state per customer, with recency from the latest time seen in any row."""
-    log = spark.read.parquet(f"{base}/table")
-    latest = log.groupBy("customerid").agg(F.max_by(F.struct("last_time", "rows", "value_sum", "value_count"), "batch_id").alias("s"))
-    snap = latest.agg(F.max("s.last_time").alias("snapshot"))
+    latest = read_upserted(spark, base)
+    snap = latest.agg(F.max("last_time").alias("snapshot"))
     return (
         attach_row(latest.where(F.col("customerid").isNotNull()), snap)
         .select(
             "customerid",
-            days_between("s.last_time", "snapshot").alias("recency"),
-            F.col("s.rows").cast("bigint").alias("frequency"),
-            F.try_divide(F.col("s.value_sum"), F.col("s.value_count").cast("double")).alias("monetary"),
+            days_between("last_time", "snapshot").alias("recency"),
+            F.col("rows").cast("bigint").alias("frequency"),
+            F.try_divide(F.col("value_sum"), F.col("value_count").cast("double")).alias("monetary"),
         )
     )
 
 
 def stream_rfm_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = _stream_dir(spark, "rfm", data_dir)
-    q = start_rfm_stream(spark, data_dir, "transactions.parquet", base)
+    base = output_path(spark, data_dir, "streams", "rfm")
+    q = start_rfm_stream(spark, _table_files(data_dir, "transactions"), "*.parquet", base)
     q.awaitTermination()
     return read_rfm_table(spark, base)
 
@@ -133,10 +150,6 @@ def score_valid(model_path: str, validated: DataFrame) -> DataFrame:
     return scored.unionByName(invalid)
 
 
-_FIRST_SCHEMA = "request_id long, received_at timestamp_ntz, body string"
-_SEEN_SCHEMA = "seen boolean"
-
-
 def start_request_stream(
     spark: SparkSession,
     folder: str,
@@ -146,49 +159,27 @@ def start_request_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
-    """Start the scoring query; each request id is written once, from its first arrival.
+    """Start the scoring query; the table under ``base`` holds one row per request id, from its earliest arrival.
 
-    Retries are dropped by Structured Streaming state keyed by request id (kept
-    in the checkpoint), so no batch has to look at earlier output.
+    The earliest row per id is a streaming aggregate, so a retry that comes before its
+    original is scored first and replaced when the original arrives.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # Defined here so it is shipped to the Python workers by value.
-    def first_arrival(key, batches, state):
-        """Per request id: emit the earliest row once; later retries only meet the state."""
-        import pandas as pd
-
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        first = rows if len(rows) == 1 else rows.loc[[rows["received_at"].idxmin()]]
-        state.update((True,))
-        yield first[["request_id", "received_at", "body"]]
-
     stream = file_stream(spark, folder, file_glob, REQUEST_SCHEMA, files_per_batch)
-    firsts = (
-        stream.where(F.col("request_id").isNotNull())
-        .select("request_id", "received_at", "body")
-        .groupBy("request_id")
-        .applyInPandasWithState(first_arrival, _FIRST_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
-    sink = f"{base}/table"
+    earliest = F.min(F.struct("received_at", "body")).alias("first")
+    firsts = stream.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(earliest).select("request_id", "first.*")
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        validated = parse_bodies(batch).select("request_id", "received_at", "valid", *RFM_COLUMNS)
-        # Replaying a batch replaces its own folder, so each batch is written exactly once.
-        score_valid(model_path, validated).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        validated = parse_bodies(batch).select("request_id", "received_at", "valid", *RFM_COLUMNS).persist()
+        upsert(score_valid(model_path, validated), "request_id", base, batch_id)
+        validated.unpersist()
 
-    writer = firsts.writeStream.outputMode("append").option("checkpointLocation", f"{base}/checkpoint").foreachBatch(score_batch)
+    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint").foreachBatch(score_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_scored_requests(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.parquet(f"{base}/table").select(
+    return read_upserted(spark, base).select(
         "request_id", "received_at", "valid", *RFM_COLUMNS, "risk_probability", "risk_class"
     )
 
@@ -197,8 +188,9 @@ def stream_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from custrisk.plans.training import train_risk_model
 
     model_path, _ = train_risk_model(spark, data_dir)
-    base = _stream_dir(spark, "requests", data_dir)
-    q = start_request_stream(spark, data_dir, "score_requests.parquet", base, model_path)
+    # Scores depend on the requests and on the transactions that the model was trained on.
+    base = output_path(spark, data_dir, "streams", model_path.split("/")[-3], table="score_requests")
+    q = start_request_stream(spark, _table_files(data_dir, "score_requests"), "*.parquet", base, model_path)
     q.awaitTermination()
     return read_scored_requests(spark, base)
 
@@ -207,7 +199,7 @@ def validate_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Batch validation; writes valid requests and a quarantine table with reasons."""
     requests = spark.read.schema(REQUEST_SCHEMA).parquet(f"{data_dir.rstrip('/')}/score_requests.parquet")
     validated = validate_requests(requests)
-    base = output_path(spark, "requests", "validated")
+    base = output_path(spark, data_dir, "validated", table="score_requests")
     # One pass: valid requests land in valid=true (ready for scoring), the
     # quarantine with its reasons in valid=false.
     validated.write.mode("overwrite").partitionBy("valid").parquet(base)

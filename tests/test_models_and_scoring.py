@@ -98,7 +98,8 @@ def test_cross_validate_means_match_separate_fits(spark):
     for i, c in enumerate(cands):
         aucs = []
         for f in range(3):
-            m = models.make_estimator("Logistic Regression", c, None, n).fit(data.where(F.col("fold") != f))
+            rest = data.where(F.col("fold") != f)
+            m = models.make_estimator("Logistic Regression", c, None, rest.count()).fit(rest)
             aucs.append(ev.evaluate(m.transform(data.where(F.col("fold") == f))))
         assert means[i] == pytest.approx(sum(aucs) / 3, abs=1e-12)
     first_best = max(range(2), key=lambda i: (means[i], -i))

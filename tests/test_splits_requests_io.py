@@ -53,6 +53,13 @@ BODIES = [
     ('{"recency": 1, "frequency": 2, "monetary": 3, "note": "x"}', "ok", (1.0, 2.0, 3.0)),
     (None, "null_body", None),
     ("", "not_json", None),
+    ('{"recency": 1, "frequency": 2, "monetary": 3}xyz', "not_json", None),
+    ('{"recency": 1, "frequency": 2, "monetary": 3}}', "not_json", None),
+    ('{"recency": 1, "frequency": 2, "monetary": 3}]', "not_json", None),
+    ('{"recency": 1, "frequency": 2, "monetary": 3} {"a": 1}', "not_json", None),
+    ('{"recency": 1, "frequency": 2, "monetary": 3}, 4', "not_json", None),
+    ("{'recency': 1, 'frequency': 2, 'monetary': 3}", "not_json", None),
+    ("null", "not_object", None),
     ('{"recency": 1, "frequency": 2, "mon', "not_json", None),
     ("[1, 2, 3]", "not_object", None),
     ('{"recency": 1, "frequency": 2}', "missing_field", None),
