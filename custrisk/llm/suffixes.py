@@ -1,7 +1,7 @@
 """Removal of byte strings that already occur earlier, by interval expansion on a Burrows-Wheeler transform.
 
 A hash filter first finds where a repeated string of 100 bytes can be at all: every
-100-byte window is anchored at its smallest 20-byte hash, and stretches with one
+100-byte window is anchored at its smallest 50-byte hash, and stretches with one
 anchor meet by that hash. Stretches equal to an earlier one are settled there. Those
 that share an anchor but differ go into one text per bucket. On its transform,
 backward extension, breadth first, finds the borders between sorted suffixes in the
@@ -22,8 +22,10 @@ from custrisk.llm import words
 from custrisk.sources import storage
 
 LENGTH = 100
-SEED = 20
+SEED = 50  # short ones are shared by chance, long ones make more stretches
 BUCKET_BYTES = 4 << 20
+SCAN_BYTES = 1 << 18  # of text hashed at once, so that the arrays stay in the processor's cache
+TRANSFORMS = 16  # texts to transform for each bucket of anchors; small ones sort faster
 RUNS = "bucket int, anchor binary, doc binary, start binary, count binary, content binary"
 STRETCH = "doc_id long, settled boolean, anchor binary, start binary, count binary"
 PIECE = "bucket int, doc_id long, start long, piece binary"
@@ -67,10 +69,13 @@ def _stretches(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
 def _find(buckets: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in words.blocks(b)):
-            anchor, text, start, count, content = _stretches(*words.text_bytes(part.column("text")))
+            found = []
+            for few in words.blocks(part, size=SCAN_BYTES):
+                anchor, text, start, count, content = _stretches(*words.text_bytes(few.column("text")))
+                found.append((anchor, few.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[text], start, count, content))
+            anchor, doc, start, count, content = map(np.concatenate, zip(*found))
             if not len(anchor):
                 continue
-            doc = part.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[text]
             new = _first(content, doc, start)  # what repeats within the block needs no other block
             bucket = np.where(new, (anchor >> np.uint64(16)) % np.uint64(buckets), part.num_rows % buckets).astype(np.int64)
             order = np.lexsort((new, bucket))
@@ -131,7 +136,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     span = 1
     while True:
         key = rank.astype(np.int64) * (len(text) + 1) + np.append(rank[span:] + 1, np.zeros(min(span, len(text)), np.int64))[: len(text)]
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.empty(len(text), np.int64)
         rank[order] = np.cumsum(np.append(0, np.diff(key[order]) != 0))
         if rank[order[-1]] == len(text) - 1:
@@ -153,11 +158,12 @@ def common_prefix_groups(text: np.ndarray, length: int) -> tuple[np.ndarray, np.
     border = np.zeros(len(text) + 1, bool)
     border[[0, -1]] = True
     low, high = np.array([0]), np.array([len(text)])
+    bits = len(text).bit_length()
     for _ in range(length):
         size = high - low
         which = np.repeat(np.arange(len(low)), size)
-        place = np.sort(back[np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(low, size)] + which * (len(text) + 1))
-        which, place = np.divmod(place, len(text) + 1)
+        place = np.sort(back[np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(low, size)] + (which << bits))
+        which, place = place >> bits, place & ((1 << bits) - 1)
         symbol = text[order[place]]
         new = np.flatnonzero(np.append(True, (np.diff(which) != 0) | (np.diff(symbol) != 0)))
         begin, end = place[new], place[np.append(new[1:], len(place)) - 1] + 1
@@ -224,7 +230,7 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     path = storage.scratch_path(documents.sparkSession, "stretches")
     met.write.parquet(path)
     met = documents.sparkSession.read.schema(STRETCH).parquet(path)
-    unsure = known.join(met.where("not settled").drop("settled"), "doc_id").mapInArrow(_pieces(buckets), PIECE)
+    unsure = known.join(met.where("not settled").drop("settled"), "doc_id").mapInArrow(_pieces(TRANSFORMS * buckets), PIECE)
     found = met.where("settled").unionByName(unsure.groupBy("bucket").applyInArrow(_repeats, STRETCH))
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("found"))  # within one document
     return texts.join(spans, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -24,10 +24,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def blocks(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about ``BLOCK_BYTES`` of text each; a longer text stands alone."""
-    size = np.frombuffer(pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).cast(pa.int64()).buffers()[1], dtype=np.int64)[: batch.num_rows]
-    block = np.cumsum(size) // BLOCK_BYTES
+def blocks(batch: pa.RecordBatch, text: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``size`` bytes of text each; a longer text stands alone."""
+    sizes = np.frombuffer(pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).cast(pa.int64()).buffers()[1], dtype=np.int64)[: batch.num_rows]
+    block = np.cumsum(sizes) // size
     edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
     for a, b in zip(edges, edges[1:]):
         if b > a:
