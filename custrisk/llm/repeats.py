@@ -3,7 +3,7 @@
 Every window of 13 words is anchored at the smallest hash among its nine runs of
 five words (winnowing), so equal windows have equal anchors and an anchor serves
 about five windows. Anchor occurrences of all documents meet by hash, each with
-short hashes of the windows around it; anchors that only one document has are
+the hashes of the windows around it; anchors that only one document has are
 dropped at once, and for the others the windows tell how far each match extends.
 """
 
@@ -27,10 +27,10 @@ FOUND = "doc_id long, starts binary"
 
 
 def anchor_runs(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(anchor hash, text, first window's word, number of windows, 32-bit hash of every window), over consecutive windows with one anchor."""
+    """(anchor hash, text, first window's word, number of windows, hash of every window), over consecutive windows with one anchor."""
     at = words.whole_runs(first, WINDOW)
     if not len(at):
-        return (np.zeros(0, np.uint64), at, at, at, np.zeros(0, np.uint32))
+        return (np.zeros(0, np.uint64), at, at, at, np.zeros(0, np.uint64))
     seeds, every = words.run_hashes(hashes, SEED), words.run_hashes(hashes, WINDOW)
     least = seeds[: len(every)].copy()
     for i in range(1, WINDOW - SEED + 1):
@@ -38,7 +38,7 @@ def anchor_runs(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]
     least, text = least[at], np.searchsorted(first, at, "right") - 1
     new = np.append(True, (least[1:] != least[:-1]) | (text[1:] != text[:-1]))
     begin = np.flatnonzero(new)
-    return least[begin], text[begin], at[begin] - first[text[begin]], np.diff(np.append(begin, len(at))), every[at].astype(np.uint32)
+    return least[begin], text[begin], at[begin] - first[text[begin]], np.diff(np.append(begin, len(at))), every[at]
 
 
 def _spans(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
@@ -75,7 +75,7 @@ def _seeds(buckets: int):
                 continue
             doc = batch.column("doc_id").to_numpy(zero_copy_only=False)[text].astype(np.int64)
             # a run that a smaller document of this block has in full is settled here, so common passages leave a block once
-            known = _later(words.mix(anchor + np.add.reduceat(words.mix(every + (_expand(count)[1].astype(np.uint64) << np.uint64(32))), np.cumsum(count) - count)), doc)
+            known = _later(words.mix(anchor + np.add.reduceat(words.mix(every + words.mix(_expand(count)[1].astype(np.uint64))), np.cumsum(count) - count)), doc)
             run, place = _expand(count)
             settled = _row(int(anchor[0] % np.uint64(buckets)), anchor[:0], doc[run][known[run]], (start[run] + place)[known[run]], count[:0], every[:0])
             keep, every = ~known, every[~known[run]]
@@ -96,7 +96,7 @@ def _seeds(buckets: int):
 
 
 def _row(bucket: int, anchor, doc, start, count, every) -> pa.RecordBatch:
-    packed = (words.pack(anchor, "<u8"), words.pack(doc, "<i8"), words.pack(start, "<u4"), words.pack(count, "<u4"), words.pack(every, "<u4"))
+    packed = (words.pack(anchor, "<u8"), words.pack(doc, "<i8"), words.pack(start, "<u4"), words.pack(count, "<u4"), words.pack(every, "<u8"))
     return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), *(pa.array([x], pa.binary()) for x in packed)], ["bucket", "anchor", "doc", "start", "windows", "hashes"])
 
 
@@ -105,12 +105,12 @@ def _extend(table: pa.Table) -> pa.Table:
     is_settled = pa.compute.equal(pa.compute.binary_length(table.column("anchor")), 0)
     settled, table = table.filter(is_settled), table.filter(pa.compute.invert(is_settled))
     old = [words.unpack(settled.column(c), k) for c, k in (("doc", "<i8"), ("start", "<u4"))]
-    anchor, doc, start, count, every = (words.unpack(table.column(c), k) for c, k in (("anchor", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("windows", "<u4"), ("hashes", "<u4")))
+    anchor, doc, start, count, every = (words.unpack(table.column(c), k) for c, k in (("anchor", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("windows", "<u4"), ("hashes", "<u8")))
     _, same, times = np.unique(anchor, return_inverse=True, return_counts=True)
     run, place = _expand(count)
     shared = (times[same] > 1)[run]
     run, place, every = run[shared], place[shared], every[shared]
-    again = _later(words.mix(anchor[run] ^ words.mix(every.astype(np.uint64) + np.uint64(1))), doc[run]) if len(run) else shared[:0]
+    again = _later(words.mix(anchor[run] ^ words.mix(every + np.uint64(1))), doc[run]) if len(run) else shared[:0]
     return pa.Table.from_batches([_spans(np.append(doc[run][again], old[0]), np.append((start[run] + place)[again], old[1]))])
 
 

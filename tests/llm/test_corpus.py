@@ -60,6 +60,13 @@ def test_repeated_passages(documents, empty, texts):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_different_windows_with_one_anchor_stay(spark):
+    # two windows that start with the same five words and whose hashes agree in 32 bits
+    rows = spark.createDataFrame([(i, f"a42502 run of five words n{n} b c d e f g h") for i, n in enumerate((228672, 185113))], "doc_id long, text string")
+    for together in (rows.repartition(2, "doc_id"), rows.coalesce(1)):
+        assert [r["n_removed"] for r in repeats.remove_repeats(together).collect()] == [0, 0]
+
+
 def test_repeated_bytes(documents, empty, texts):
     found, seen = by_id(suffixes.remove_repeated_bytes(documents)), set()
     for i, t in texts:
