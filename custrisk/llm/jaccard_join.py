@@ -11,6 +11,9 @@ Within a list only links that can still join two groups are tested: first each
 document with the list's smallest, then documents of different groups. A test first
 compares small outlines and profiles, which bound how much two sets can share; whole sets are
 fetched only for the few pairs that the bound leaves open.
+
+Pairs are found by short hashes, which can only add candidates: elements that share a
+short hash stay apart in the count. Sizes, copies and links are decided by whole hashes.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from custrisk.sources import storage
 SHINGLE = 5
 #: A 5-gram is frequent if it is in this share of the documents; so at most 5-grams per document / share are.
 FREQUENT = 0.002
-WIDTH = 5  # bytes kept of each element's hash
+WIDTH = 5  # bytes of an element's short hash
 BINS = 64  # of the outline that every set has
 
 
@@ -38,7 +41,7 @@ def _sets(part: pa.RecordBatch) -> Iterator[np.ndarray]:
     hashes, first, _, _ = words.word_hashes(part.column("text"), lower=True)
     runs = words.run_hashes(hashes, SHINGLE)
     for a, b in zip(first, first[1:]):
-        yield np.unique(runs[a : b - SHINGLE + 1] if b - a >= SHINGLE else words.run_hashes(hashes[a:b], b - a) if b > a else runs[:0]) >> np.uint64(25)
+        yield np.unique(runs[a : b - SHINGLE + 1] if b - a >= SHINGLE else words.run_hashes(hashes[a:b], b - a) if b > a else runs[:0])
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,11 +78,12 @@ def _ordered(frequent):
         for batch in batches:
             for part in words.blocks(batch):
                 rows = []
-                for x in _sets(part):
+                for whole in _sets(part):
+                    x = whole >> np.uint64(25)
                     if len(late) and len(x):
                         is_late = late[np.minimum(np.searchsorted(late, x), len(late) - 1)] == x
                         x = np.concatenate([x[~is_late], x[is_late]])
-                    same = int(np.bitwise_xor.reduce(words.mix(x)).astype(np.int64)) if len(x) else 0
+                    same = int(np.bitwise_xor.reduce(words.mix(whole)).astype(np.int64)) if len(x) else 0
                     rows.append((len(x), same, _outline(x), _profile(x), x.astype("<u8").view("u1").reshape(-1, 8)[:, :WIDTH].tobytes()))
                 columns = (pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n", "same", "outline", "profile", "elements"])
@@ -114,11 +118,18 @@ def _keys(boundary: float):
     return emit
 
 
+def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in words.blocks(batch):
+            packed = pa.array([words.pack(x, "<u8") if len(x) else None for x in _sets(part)], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), packed], ["doc_id", "elements"]).filter(packed.is_valid())
+
+
 def _test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         alike = []
         for x, y in zip(batch.column("x"), batch.column("y")):
-            x, y = _elements(x.as_py()), _elements(y.as_py())
+            x, y = (np.frombuffer(s.as_py(), "<u8") for s in (x, y))
             both = len(np.intersect1d(x, y, assume_unique=True))
             alike.append(100 * both >= 80 * (len(x) + len(y) - both))
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
@@ -152,11 +163,11 @@ def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     return pairs.join(x, "a").join(y, "b")
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs (a > b) whose sets are alike."""
     likely = _stored(_with_both(pairs, sets, "profile").mapInArrow(_screen, "a long, b long"))
     named = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = _stored(sets.select("doc_id", "elements").join(named, "doc_id", "left_semi"))
+    wanted = _stored(texts.join(named, "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, elements binary"))
     return _with_both(likely, wanted, "elements").mapInArrow(_test, "a long, b long")
 
 
@@ -189,7 +200,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     lists = lists.join(shared, "key").join(known, "doc_id").select("key", F.col("first").alias("doc_id"), "n", "b", "n_b").distinct()
     lists = _stored(lists)
 
-    links = storage.cut_lineage(_links(lists.where("doc_id > b and 5 * n >= 4 * n_b and 5 * n_b >= 4 * n").select(F.col("doc_id").alias("a"), "b").distinct(), used))
+    links = storage.cut_lineage(_links(lists.where("doc_id > b and 5 * n >= 4 * n_b and 5 * n_b >= 4 * n").select(F.col("doc_id").alias("a"), "b").distinct(), used, texts))
     groups = components(links)
     grouped = lists.select("key", "doc_id", "n").join(groups, F.col("doc_id") == F.col("id"), "left").select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("g"))
     mixed = grouped.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("key")
@@ -197,7 +208,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     x, y = (open_lists.toDF("key", k, f"n_{k}", f"g_{k}", f"outline_{k}") for k in "ab")
     rest = x.join(y, "key").where("a > b and g_a != g_b and 5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a")
     rest = rest.select("a", "b", "n_a", "n_b", "outline_a", "outline_b").mapInArrow(_screen_outlines, "a long, b long").distinct()
-    more = _links(rest, used)
+    more = _links(rest, used, texts)
     repeats = known.where("doc_id > first").toDF("a", "b")
     final = components(links.union(more).union(repeats))
     return sets.join(final, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))

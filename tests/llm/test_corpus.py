@@ -97,6 +97,15 @@ def test_near_duplicates(documents, empty, texts):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_texts_with_like_short_hashes_are_not_near(spark):
+    # words whose hashes agree in their upper 39 bits
+    pairs = [("n860500", "n100967"), ("n315391", "n2927094")]
+    apart = [t for pair in pairs for t in pair]
+    both = " ".join(["n860500"] * 5 + ["n100967"] * 5)
+    found = by_id(jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate([*apart, both, both])), "doc_id long, text string")))
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {0: (1, 0), 1: (1, 1), 2: (1, 2), 3: (1, 3), 4: (6, 4), 5: (6, 4)}
+
+
 def test_packing(documents, empty, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
