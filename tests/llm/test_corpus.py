@@ -165,6 +165,35 @@ def test_language_model(spark):
     assert after_a[1]["score"] > after_a[4]["score"] and after_a[4]["n_known"] == 1
 
 
+def test_language_model_of_three_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 100)  # several files
+    learnt = [" ".join(rng.choice(list("abcdefghij"), rng.integers(0, 9), p=np.arange(10, 0, -1) / 55)) for _ in range(150)]
+    grams = [{}, {}, {}]  # counts by context and word, for none, one and two words before
+    for w in (["<", *t.split(), ">"] for t in learnt):
+        for k in range(1, len(w)):
+            for n in (1, 2) if k > 1 else (1,):
+                seen = grams[n].setdefault(tuple(w[k - n : k]), {}).setdefault(w[k], [])
+                seen.append(len(seen) if n == 2 or k == 1 else w[k - 2])
+            grams[0].setdefault((), {}).setdefault(w[k], []).append(w[k - 1])
+    counts = [{c: {w: len(x) if n == 2 or c == ("<",) else len(set(x)) for w, x in f.items()} for c, f in g.items()} for n, g in enumerate(grams)]
+    cuts = [language_model.discounts(*(sum(x == i for f in g.values() for x in f.values()) for i in range(1, 5))) for g in counts]
+
+    def chance(context, word):
+        n = len(context)
+        lower = chance(context[1:], word) if n else 1 / (len(counts[0][()]) + 1)
+        f = counts[n].get(context)
+        if not f:
+            return lower
+        return (max(f.get(word, 0) - cuts[n][min(f.get(word, 0), 3)], 0) + sum(cuts[n][min(x, 3)] for x in f.values()) * lower) / sum(f.values())
+
+    rows = spark.createDataFrame(list(enumerate(learnt)), "doc_id long, text string")
+    judged = [*learnt[:20], "a b z a", "j j j i i", ""]
+    found = by_id(language_model.score(spark.createDataFrame(list(enumerate(judged)), "doc_id long, text string"), language_model.learn(rows)))
+    for i, t in enumerate(judged):
+        w = ["<", *t.split(), ">"]
+        assert found[i]["score"] == pytest.approx(sum(math.log10(chance(tuple(w[max(0, k - 2) : k]), w[k])) for k in range(1, len(w))))
+
+
 def test_shards(documents, empty):
     rows = sharding.balanced_shards(documents, 4).collect()
     for s in {r["shard"] for r in rows}:
