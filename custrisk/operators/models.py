@@ -169,15 +169,16 @@ def cross_validate(
     fold) fit is an independent Spark job, so they run concurrently, up to
     ``parallelism`` at a time (Spark ML's CrossValidator only overlaps the
     candidates of one fold). The first candidate with the highest mean wins ties.
-    With ``share`` below 1 the candidates are compared on a seeded sample of that share.
+    With ``share`` below 1 the candidates are fitted on a seeded sample of that share;
+    their AUC is always that of the whole held-out fold.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     from pyspark import inheritable_thread_target
 
     n_rows = train.count()
-    compared = train.sample(share, 42) if share < 1 else train
-    fold_rows = {r[0]: r[1] for r in compared.groupBy(fold_col).count().collect()}  # one row per fold
+    sample = train.sample(share, 42) if share < 1 else train
+    fold_rows = {r[0]: r[1] for r in sample.groupBy(fold_col).count().collect()}  # one row per fold
     fitted_rows = {f: sum(fold_rows.values()) - fold_rows.get(f, 0) for f in range(num_folds)}
     evaluator = BinaryClassificationEvaluator(
         labelCol=LABEL, rawPredictionCol="probability", metricName="areaUnderROC", numBins=0
@@ -187,8 +188,8 @@ def cross_validate(
     def score(job):
         i, f = job
         est = make_estimator(family, cands[i], weight_col, fitted_rows[f])
-        model = est.fit(compared.where(F.col(fold_col) != f))
-        return i, evaluator.evaluate(model.transform(compared.where(F.col(fold_col) == f)))
+        model = est.fit(sample.where(F.col(fold_col) != f))
+        return i, evaluator.evaluate(model.transform(train.where(F.col(fold_col) == f)))
 
     jobs = [(i, f) for i in range(len(cands)) for f in range(num_folds)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -143,10 +143,12 @@ def search(
     k: int,
     balanced: bool,
     parallelism: int | None = None,
+    max_fit_rows: int = MAX_SEARCH_ROWS,
 ):
     """Cross-validated mean AUC per candidate on the train part, and the refit best pipeline.
 
-    Candidates are compared on at most about ``MAX_SEARCH_ROWS`` labelled rows.
+    Candidates are fitted on a sample if there are more than ``max_fit_rows`` labelled rows. Each is
+    judged on all rows of the held-out fold, and the best is fitted again on all rows.
 
     (Candidate, fold) fits run concurrently: by default up to twice the cluster's
     default parallelism (small fits spend most of their time waiting on job
@@ -165,7 +167,7 @@ def search(
     data = data.repartition(max(1, rows // ROWS_PER_PARTITION)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         means, best = models.cross_validate(
-            data, family, cands, "fold", "weight" if balanced else None, parallelism, k, min(1.0, MAX_SEARCH_ROWS / max(1, rows))
+            data, family, cands, "fold", "weight" if balanced else None, parallelism, k, min(1.0, max_fit_rows / max(1, rows))
         )
     finally:
         data.unpersist()

@@ -104,3 +104,17 @@ def test_cross_validate_means_match_separate_fits(spark):
         assert means[i] == pytest.approx(sum(aucs) / 3, abs=1e-12)
     first_best = max(range(2), key=lambda i: (means[i], -i))
     assert best.getRegParam() == pytest.approx(1.0 / (cands[first_best]["C"] * n))
+
+
+def test_candidates_are_judged_on_whole_folds(spark):
+    rnd = random.Random(5)
+    rows = [(i % 2, i // 2 % 3, rnd.gauss(i % 2, 1.0), rnd.gauss(0.0, 1.0)) for i in range(900)]
+    frame = spark.createDataFrame(rows, "is_high_risk int, fold int, x1 double, x2 double")
+    train = models.with_features(frame, ["x1", "x2"])[0].select("features", "is_high_risk", "fold").cache()
+    means, _ = models.cross_validate(train, "Logistic Regression", [{"C": 1.0}], "fold", share=0.2)
+    sample, aucs = train.sample(0.2, 42), []
+    for f in range(3):
+        fitted = sample.where(F.col("fold") != f)
+        model = models.make_estimator("Logistic Regression", {"C": 1.0}, None, fitted.count()).fit(fitted)
+        aucs.append(_auc(models.class1_probability(model.transform(train.where(F.col("fold") == f)), "probability")))
+    assert means[0] == pytest.approx(sum(aucs) / 3, abs=1e-9)
