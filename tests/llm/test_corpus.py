@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from custrisk.llm import bpe, jaccard_join, language_model, order_minhash, packing, quality, repeats, sharding, suffixes, tokens, warc
 from custrisk.sources import storage
 
@@ -106,6 +107,24 @@ def test_texts_with_like_short_hashes_are_not_near(spark):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {0: (1, 0), 1: (1, 1), 2: (1, 2), 3: (1, 3), 4: (6, 4), 5: (6, 4)}
 
 
+def test_stages_keep_documents_without_an_id_of_their_own(spark):
+    common = "the of and to in that is was with for it on as be at by this have from or".split()
+    told = [" ".join(f"{' '.join(rng.choice(common, 4))} {prose(4)} {' '.join(rng.choice(common, 3))}." for _ in range(12)) for _ in range(5)]
+    ids = [None, None, 7, 7, 3]
+
+    def run(stage, ids, texts):
+        rows = spark.createDataFrame([(i, t, len(t)) for i, t in zip(ids, texts)], "doc_id long, text string, n_chars long")
+        return sorted(((r["doc_id"], r["text"]) for r in stage(spark, rows, "").collect()), key=str)
+
+    every = sorted(zip(ids, told), key=str)
+    assert len(run(corpus_pipeline.keep_good, range(5), told)) == 5
+    assert run(corpus_pipeline.keep_good, ids, told) == every
+    assert run(corpus_pipeline.keep_one_of_each, ids, told) == every
+    assert run(corpus_pipeline.keep_one_of_each, [*ids, None], [*told, told[4]]) == every
+    assert run(corpus_pipeline.cut_repeats, ids, told) == every
+    assert run(corpus_pipeline.cut_repeats, [*ids, None], [*told, f"{told[4]} left"]) == sorted([*every, (None, "left")], key=str)
+
+
 def test_packing(documents, empty, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
