@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrisk.llm import bpe, jaccard_join, language_model, order_minhash, packing, quality, repeats, sharding, suffixes, tokens, warc
+from custrisk.llm import bpe, jaccard_join, language_id, language_model, order_minhash, packing, quality, repeats, sharding, suffixes, tokens, warc
 from custrisk.sources import storage
 
 
@@ -57,6 +57,14 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, learning from four fifths of those with a label; ``held_out`` marks the others."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    documents = _read(spark, data_dir, "documents")
+    classifier = language_id.learn(documents.where(~held_out))
+    return language_id.identify(documents, classifier).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and keep those that the weighed votes of the quality rules call good."""
     return quality.judge(_read(spark, data_dir, "documents")).select(
