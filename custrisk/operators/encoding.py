@@ -2,7 +2,7 @@
 
 Levels are fitted once (a distinct scan; only the level list reaches the
 driver) and kept, so later tables are encoded the same way: an unseen value
-gives all zeros. Each block is one ``map<string,double>`` column keyed
+gives all zeros. NULL and the text ``nan`` are one level. Each block is one ``map<string,double>`` column keyed
 ``cat__<column>_<level>``; written tables spread the map into one column per
 key, in level order.
 """
@@ -19,12 +19,17 @@ MISSING_LEVEL = "nan"
 
 
 def fit_levels(df: DataFrame, column: str) -> list[str | None]:
-    """Distinct non-NULL values sorted by code point, then ``None`` if any NULL occurs.
+    """Distinct values sorted by code point, then ``None`` if any is missing; the text ``nan`` counts as missing.
 
     Every encoded row holds one entry per level, so a list that fits a row fits the driver.
     """
-    values = [r["v"] for r in df.select(F.col(column).cast("string").alias("v")).distinct().collect()]
-    return sorted(v for v in values if v is not None) + [None] * (None in values)
+    values = {r["v"] for r in df.select(level_of(F.col(column)).alias("v")).distinct().collect()}
+    return sorted(values - {None}) + [None] * (None in values)
+
+
+def level_of(value: Column) -> Column:
+    """The level that a value belongs to, NULL for the missing one."""
+    return F.nullif(value.cast("string"), F.lit(MISSING_LEVEL))
 
 
 def level_key(column: str, level: str | None) -> str:
@@ -47,11 +52,11 @@ class OneHotModel:
         return [(level_key(column, lv), lv) for lv in self.levels[column]]
 
     def indicator(self, column: str, level: str | None, source: str | None = None) -> Column:
-        x = F.col(source or column).cast("string")
+        x = level_of(F.col(source or column))
         return (x.isNull() if level is None else F.coalesce(x == F.lit(level), F.lit(False))).cast("double")
 
     def map_column(self, column: str) -> Column:
-        x = F.col(column).cast("string")
+        x = level_of(F.col(column))
         keys = [F.lit(k) for k in self.keys(column)]
         flags = [
             (x.isNull() if lv is None else F.coalesce(x == F.lit(lv), F.lit(False))).cast("double")

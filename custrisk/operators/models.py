@@ -21,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custrisk.operators.encoding import MISSING_LEVEL
+
 LABEL = "is_high_risk"
 UNLIMITED_DEPTH = 30  # Spark's deepest tree; stands for "no depth limit"
 
@@ -55,7 +57,8 @@ def feature_inputs(
             out += [(k, f"`{c}`[{_sql_text(k)}]") for k in map_keys[c]]
         elif c in categories:
             for k, lv in categories[c]:
-                test = f"`{c}` IS NULL" if lv is None else f"coalesce(CAST(`{c}` AS STRING) = {_sql_text(lv)}, false)"
+                level = f"nullif(CAST(`{c}` AS STRING), '{MISSING_LEVEL}')"
+                test = f"{level} IS NULL" if lv is None else f"coalesce({level} = {_sql_text(lv)}, false)"
                 out.append((k, f"CAST({test} AS DOUBLE)"))
         else:
             out.append((c, f"CAST(`{c}` AS DOUBLE)"))

@@ -14,17 +14,19 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custrisk.functions.expressions import attach_row
+from custrisk.functions.expressions import attach_row, finite
 from custrisk.operators import evaluation, models, splits
 from custrisk.operators.rfm import RFM_COLUMNS, complete_rfm, resolve_customer_key
 from custrisk.plans import labels
 from custrisk.plans.features import FeatureBuilder, FeatureModel, training_frame
-from custrisk.sources.storage import cut_lineage, exists, output_path, table_path, table_version
+from custrisk.sources.storage import cut_lineage, is_complete, mark_complete, output_path, table_path, table_version
 from custrisk.sources.transactions import read_transactions
 
 FEATURE_COLUMNS = (
@@ -289,6 +291,7 @@ def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cands, means, pipeline, parts = grid_search_results(spark, data_dir)
     path = output_path(spark, data_dir, "models", "train_model_best")
     models.save_model(pipeline, path)
+    mark_complete(spark, path)
     best_idx = max(range(len(means)), key=lambda i: (means[i], -i))
     test = parts.where(F.col("split") == "test").drop("split", "class_rank")
     metrics = holdout_metrics(models.score_frame(models.load_model(path), test))
@@ -306,7 +309,7 @@ def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, data_dir, "models", "train_model_best")
-    if not exists(spark, f"{path}/metadata"):
+    if not is_complete(spark, path):
         train_model_job(spark, data_dir)
     return models.score_frame(models.load_model(path), training_data(spark, data_dir).frame)
 
@@ -338,14 +341,32 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame
         model = Pipeline(stages=[*stages, est]).fit(train)
         path = risk_model_path(spark, data_dir)
         models.save_model(model, path)
+        mark_complete(spark, path)
         _RISK_MODEL[key] = (path, customers)
     return _RISK_MODEL[key]
 
 
+def saved_risk_model(spark: SparkSession, data_dir: str) -> str:
+    """Where the scoring model of the transactions is, trained first if it isn't saved yet."""
+    path = risk_model_path(spark, data_dir)
+    return path if is_complete(spark, path) else train_risk_model(spark, data_dir)[0]
+
+
+def with_risk(model_path: str, measures: DataFrame) -> DataFrame:
+    """Add risk_probability and risk_class (1 from a probability of 0.5) by the saved model; NULL where a measure is missing.
+
+    One pass: rows lacking a measure are scored like zeros, and the result is dropped.
+    """
+    complete = reduce(and_, [finite(F.col(c).cast("double")) for c in RFM_COLUMNS])
+    kept = F.struct(*measures.columns).alias("_row")
+    filled = measures.select(kept, complete.alias("_complete"), *[F.when(complete, F.col(c).cast("double")).otherwise(0.0).alias(c) for c in RFM_COLUMNS])
+    scored = models.class1_probability(models.load_model(model_path).transform(filled), "_p")
+    chance = F.when(F.col("_complete"), F.col("_p"))
+    return scored.select("_row.*", chance.alias("risk_probability"), (chance >= 0.5).cast("int").alias("risk_class"))
+
+
 def score_records(model_path: str, records: DataFrame, keep: list[str]) -> DataFrame:
     """valid, risk_probability and risk_class (>= 0.5) for each record; invalid rows keep NULL scores."""
-    from custrisk.functions.expressions import finite
-
     ok = F.lit(True)
     for c in RFM_COLUMNS:
         ok = ok & finite(F.col(c).cast("double"))

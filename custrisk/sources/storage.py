@@ -87,6 +87,15 @@ def load_state(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path).first()[0])
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Leave a marker in a saved folder, written last, so that an interrupted save is not taken for a whole one."""
+    save_state(spark, {"complete": True}, f"{path}/complete")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    return exists(spark, f"{path}/complete") and spark.read.text(f"{path}/complete").count() == 1
+
+
 @contextmanager
 def case_sensitive_names(spark: SparkSession):
     """Resolve column names case-sensitively inside the block, then restore the setting.

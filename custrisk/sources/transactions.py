@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custrisk.functions.expressions import nan_to_null, parse_start_time, strict_start_time
+from custrisk.sources.csv_exports import normalized_names, read_csv_exports
 
 # Column names and types of the raw export, as stored.
 RAW_SCHEMA = T.StructType(
@@ -46,35 +47,18 @@ CATEGORICAL_RAW_COLUMNS = (
 def read_raw_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan the export with the declared columns and types; fail if a required column is not stored.
 
-    Columns are found by name, those of a CSV by its header, so order and further
+    Columns are found by name, those of a CSV by each file's own header, so order and further
     columns do not matter. A declared column that is not required may be absent: it is NULL.
     """
-    if fmt != "csv":
-        require_columns(normalize_columns(spark.read.format(fmt).load(path)))
-        return spark.read.schema(RAW_SCHEMA).format(fmt).load(path)
-    text = normalize_columns(spark.read.options(header=True, escape='"', multiLine=True).csv(path))
-    require_columns(text)
-    return text.select(
-        *[
-            (F.col(n).try_cast(f.dataType) if (n := normalized_name(f.name)) in text.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in RAW_SCHEMA
-        ]
-    )
-
-
-def normalized_name(name: str) -> str:
-    return name.strip().lower().replace(" ", "_")
+    if fmt == "csv":
+        return read_csv_exports(spark, path, RAW_SCHEMA, REQUIRED_COLUMNS)
+    require_columns(normalize_columns(spark.read.format(fmt).load(path)))
+    return spark.read.schema(RAW_SCHEMA).format(fmt).load(path)
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Trim, lower-case and underscore column names; fail if two collide."""
-    names = [normalized_name(c) for c in df.columns]
-    seen: dict[str, str] = {}
-    for old, new in zip(df.columns, names):
-        if new in seen:
-            raise ValueError(f"columns {seen[new]!r} and {old!r} both normalise to {new!r}")
-        seen[new] = old
-    return df.toDF(*names)
+    return df.toDF(*normalized_names(df.columns))
 
 
 def parse_timestamps(df: DataFrame, column: str = "transactionstarttime", strict: bool = False) -> DataFrame:
