@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from custrisk.functions.expressions import finite
 
 FIELDS = ("recency", "frequency", "monetary")
-PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+PLAIN_NUMBER = r"^\s*[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\s*$"
 # Non-string JSON tokens come back from ``from_json`` as their raw text.
 _FIELD_SCHEMA = ", ".join(f"{f} string" for f in FIELDS)
 _STRICT_JSON = {

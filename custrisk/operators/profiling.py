@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custrisk.functions.expressions import attach_row, nan_to_null
-from custrisk.operators.running import DEFAULT_ROWS_PER_BUCKET, exact_quantiles
+from custrisk.operators.running import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 # Underflow bound for the Gaussian kernel: exp(-u*u/2) is exactly 0.0 in double
@@ -39,7 +39,7 @@ def summary_statistics(
     columns: Sequence[str],
     exact: bool = True,
     name: str = "column",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per column, over non-NULL, non-NaN values."""
     long = long_form(df, columns, name).where(F.col("v").isNotNull())
@@ -56,7 +56,7 @@ def summary_statistics(
         ),
     )
     if exact:
-        qs = exact_quantiles(long, "v", QUARTILES, [name], rows_per_bucket)
+        qs = exact_quantiles(long, "v", QUARTILES, [name], ranges)
         moments = moments.join(qs, name, "left").withColumnsRenamed({"q_0": "q25", "q_1": "q50", "q_2": "q75"})
     else:
         moments = moments.select(
@@ -231,13 +231,13 @@ def box_statistics(
     value: str,
     groups: Sequence[str] = (),
     exact: bool = True,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Quartiles, whiskers within 1.5 IQR, and outlier count, over non-NULL, non-NaN values."""
     groups = list(groups)
     vals = df.select(*groups, nan_to_null(F.col(value).cast("double")).alias("_v")).where(F.col("_v").isNotNull())
     if exact:
-        qs = exact_quantiles(vals, "_v", QUARTILES, groups, rows_per_bucket)
+        qs = exact_quantiles(vals, "_v", QUARTILES, groups, ranges)
     else:
         g = vals.groupBy(*groups) if groups else vals
         qs = g.agg(F.percentile_approx("_v", list(QUARTILES), 10_000).alias("_aq")).select(

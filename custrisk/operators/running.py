@@ -1,11 +1,11 @@
 """Running totals over a global order, without a single-partition window.
 
-A window ordered over a whole table (or over a few huge groups, such as the
-two classes of a label) runs on one task. These operators instead cut the key
-range into buckets at approximate quantiles, total each bucket, take running
-offsets over that small bucket table, and finish with a window *within* each
-bucket. The number of buckets grows with the data, so no task sees more than
-about ``rows_per_bucket`` rows.
+A window ordered over a whole table (or over a few huge groups, such as the two classes of a
+label) runs on one task. These operators instead let Spark cut the rows into ranges of the
+key, total each range, take running offsets over that small table, and finish with a window
+*within* each range. What a row costs does not depend on how many ranges there are; their
+number is the session's number of shuffle partitions, less those that adaptive execution
+finds too small.
 
 Inputs are expected to hold one row per distinct (group, key): callers
 aggregate repeated keys first, which also removes the skew of a value that
@@ -14,47 +14,12 @@ repeats in a large share of rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custrisk.functions.expressions import attach_row
-
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-
-
-def _bucket_count(n: int, rows_per_bucket: int) -> int:
-    return max(1, math.ceil(n / max(1, rows_per_bucket)))
-
-
-def add_range_bucket(
-    df: DataFrame,
-    key: str,
-    groups: Sequence[str] = (),
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    bucket_col: str = "_bucket",
-) -> DataFrame:
-    """Tag rows with an ordered bucket number by approximate quantiles of ``key``.
-
-    Bucket numbers rise with the key within each group, so ordering by
-    (bucket, key) equals ordering by key. A quantile sketch is only built when
-    the table needs more than one bucket.
-    """
-    groups = list(groups)
-    n = df.count()
-    b = _bucket_count(n, rows_per_bucket)
-    if b == 1:
-        return df.withColumn(bucket_col, F.lit(0))
-    probs = [i / b for i in range(1, b)]
-    accuracy = max(10_000, 20 * b)
-    agg = F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("_bounds")
-    bounds = df.groupBy(*groups).agg(agg) if groups else df.agg(agg)
-    # One row per group, with a double for each rows_per_bucket rows; groups are few.
-    joined = df.join(F.broadcast(bounds), groups, "left") if groups else attach_row(df, bounds)
-    bucket = F.size(F.filter(F.col("_bounds"), lambda x: x < F.col(key).cast("double")))
-    return joined.withColumn(bucket_col, bucket).drop("_bounds")
+from custrisk.sources.storage import cut_lineage
 
 
 def running_totals(
@@ -63,96 +28,74 @@ def running_totals(
     measures: Sequence[str],
     groups: Sequence[str] = (),
     descending: bool = False,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ranges: int | None = None,
     prefix: str = "cum_",
+    total_prefix: str | None = None,
 ) -> DataFrame:
     """Add inclusive running sums ``cum_<m>`` of ``measures`` along ``key`` within ``groups``.
 
     ``df`` must hold one row per distinct (groups, key). With ``descending`` the
-    running sums accumulate from the largest key down.
+    running sums accumulate from the largest key down. ``ranges`` fixes the number of
+    ranges; ``total_prefix`` names further columns with the group's total of each measure.
     """
     groups = list(groups)
-    tagged = add_range_bucket(df, key, groups, rows_per_bucket)
-    totals = tagged.groupBy(*groups, "_bucket").agg(*[F.sum(m).alias(f"_tot_{m}") for m in measures])
-    border = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    wb = (Window.partitionBy(*groups) if groups else Window).orderBy(border).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    by_range = df.repartitionByRange(*([ranges] if ranges else []), *groups, key)
+    # Stored, so that the totals and the rows below see the same ranges.
+    placed = cut_lineage(by_range.withColumn("_range", F.spark_partition_id()))
+    totals = placed.groupBy(*groups, "_range").agg(*[F.sum(m).alias(f"_tot_{m}") for m in measures])
+    in_group = Window.partitionBy(*groups) if groups else Window.partitionBy()
+    before = in_group.orderBy(F.col("_range").desc() if descending else F.col("_range")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *groups,
-        "_bucket",
-        *[(F.sum(f"_tot_{m}").over(wb) - F.col(f"_tot_{m}")).alias(f"_off_{m}") for m in measures],
+        "_range",
+        *[F.coalesce(F.sum(f"_tot_{m}").over(before), F.lit(0)).alias(f"_off_{m}") for m in measures],
+        *[F.sum(f"_tot_{m}").over(in_group).alias(f"{total_prefix}{m}") for m in measures if total_prefix],
     )
-    # The offset table has one row per (group, bucket): a few million times fewer than the keys.
-    with_off = tagged.join(F.broadcast(offsets), [*groups, "_bucket"], "left")
-    korder = F.col(key).desc() if descending else F.col(key).asc()
-    wr = Window.partitionBy(*groups, "_bucket").orderBy(korder).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = with_off
-    for m in measures:
-        out = out.withColumn(f"{prefix}{m}", F.sum(m).over(wr) + F.col(f"_off_{m}"))
-    return out.drop("_bucket", *[f"_off_{m}" for m in measures])
+    order = F.col(key).desc() if descending else F.col(key).asc()
+    within = Window.partitionBy(*groups, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # At most one row for each range and for each group: as many as there are partitions, not rows.
+    out = placed.join(F.broadcast(offsets), [*groups, "_range"], "left")
+    summed = out.withColumns({f"{prefix}{m}": F.sum(m).over(within) + F.col(f"_off_{m}") for m in measures})
+    return summed.drop("_range", *[f"_off_{m}" for m in measures])
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    groups: Sequence[str] = (),
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-) -> DataFrame:
+def _value_counts(df: DataFrame, value: str, groups: Sequence[str], ranges: int | None) -> DataFrame:
+    """Each distinct value ``_v`` with its count ``_m``, the count up to it ``cum__m`` and that of its group ``all__m``."""
+    v = F.col(value).cast("double")
+    counts = df.select(*groups, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v")).groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_m"))
+    return running_totals(counts, "_v", ["_m"], groups, ranges=ranges, total_prefix="all_")
+
+
+def _at_rank(rank: Column) -> Column:
+    """The value at a rank (from 0), as an aggregate over the rows of :func:`_value_counts`."""
+    return F.max(F.when((F.col("cum__m") - F.col("_m") <= rank) & (rank < F.col("cum__m")), F.col("_v")))
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
     """Exact quantiles by linear interpolation at position ``p * (n - 1)``.
 
     Returns one row per group with columns ``q_<i>`` for each probability, in
-    order. NULL and NaN values are skipped; a group with no values gives NULL.
+    order. NULL and NaN values are skipped; a group with no values has no row, and
+    without ``groups`` the one row holds NULL.
     """
-    groups = list(groups)
-    v = F.col(value).cast("double")
-    vals = (
-        df.select(*groups, v.alias("_v"))
-        .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-        .groupBy(*groups, "_v")
-        .agg(F.count(F.lit(1)).alias("_m"))
-    )
-    ranked = running_totals(vals, "_v", ["_m"], groups, rows_per_bucket=rows_per_bucket)
-    sizes = vals.groupBy(*groups).agg(F.sum("_m").alias("_n")) if groups else vals.agg(F.sum("_m").alias("_n"))
-    # Target ranks: for each group, probability and side (floor/ceil) of the position.
-    targets = sizes.select(
-        *groups,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_i"),
-                        (F.lit(p) * (F.col("_n") - 1)).alias("_pos"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("_t"),
-    ).select(*groups, "_t._i", "_t._pos")
-    targets = targets.select(
-        *groups,
-        "_i",
-        "_pos",
-        F.explode(F.array(F.floor("_pos").cast("bigint"), F.ceil("_pos").cast("bigint"))).alias("_r"),
-    ).distinct()
-    cond = (F.col("cum__m") - F.col("_m") <= F.col("_r")) & (F.col("_r") < F.col("cum__m"))
-    if groups:
-        cond = cond & F.expr(" AND ".join(f"_t.`{g}` <=> _q.`{g}`" for g in groups))
-    # The target table is tiny (groups x probs x 2 rows).
-    hits = (
-        ranked.alias("_q")
-        .join(F.broadcast(targets.alias("_t")), cond, "inner")
-        .select(*[F.col(f"_t.`{g}`").alias(g) for g in groups], "_t._i", "_t._pos", "_t._r", "_q._v")
-    )
-    lohi = hits.groupBy(*groups, "_i", "_pos").agg(
-        F.min_by("_v", "_r").alias("_lo"), F.max_by("_v", "_r").alias("_hi")
-    )
-    interp = F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
-    per_q = lohi.select(*groups, "_i", interp.alias("_q"))
-    wide = per_q.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q_{i}") for i in range(len(probs))]
-    ) if groups else per_q.agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q_{i}") for i in range(len(probs))]
+    counts = _value_counts(df, value, groups, ranges)
+    places = [F.lit(float(p)) * (F.col("all__m") - 1) for p in probs]
+    found = counts.groupBy(*groups).agg(*[
+        x for i, place in enumerate(places)
+        for x in (_at_rank(F.floor(place)).alias(f"_low_{i}"), _at_rank(F.ceil(place)).alias(f"_high_{i}"), F.max(place - F.floor(place)).alias(f"_part_{i}"))
+    ])
+    return found.select(
+        *groups, *[(F.col(f"_low_{i}") + F.col(f"_part_{i}") * (F.col(f"_high_{i}") - F.col(f"_low_{i}"))).alias(f"q_{i}") for i in range(len(places))]
     )
-    return wide
+
+
+def rank_borders(df: DataFrame, value: str, parts: int, groups: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
+    """Values that cut the rows into equal parts: ``borders`` holds the ceil(k n / parts)-th smallest for k from 1 to parts - 1.
+
+    One row per group; NULL and NaN values don't count. ``borders`` is NULL if no value is left.
+    """
+    counts = _value_counts(df, value, groups, ranges)
+    n = F.col("all__m")
+    ranks = [((n * k + parts - 1) / parts).cast("long") - 1 for k in range(1, parts)]
+    found = counts.groupBy(*groups).agg(*[_at_rank(rank).alias(f"_b{k}") for k, rank in enumerate(ranks)])
+    return found.select(*groups, F.when(F.col("_b0").isNotNull(), F.array(*[f"_b{k}" for k in range(parts - 1)])).alias("borders"))

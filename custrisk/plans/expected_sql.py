@@ -397,7 +397,7 @@ RFM_BOX_BY_LABEL_SQL = (
 # First attempt per request id, its body checked in order: NULL, JSON, object,
 # fields present, fields non-null, fields numeric (JSON numbers, or strings
 # holding a plain decimal number).
-_NUM = r"'^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$'"
+_NUM = r"'^\s*[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\s*$'"
 
 
 def _field_ok(f: str) -> str:

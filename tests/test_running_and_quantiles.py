@@ -8,14 +8,14 @@ import pytest
 from custrisk.operators.running import exact_quantiles, running_totals
 
 
-@pytest.mark.parametrize("rows_per_bucket", [7, 1_000_000])
-def test_running_totals_match_cumsum(spark, rows_per_bucket):
+@pytest.mark.parametrize("ranges", [7, None])
+def test_running_totals_match_cumsum(spark, ranges):
     rnd = random.Random(3)
     keys = sorted({rnd.randint(-500, 500) for _ in range(300)})
     rows = [(g, float(k), rnd.randint(0, 5)) for g in ("a", "b") for k in keys]
     df = spark.createDataFrame(rows, "g string, k double, m long")
     for desc in (False, True):
-        out = running_totals(df, "k", ["m"], ["g"], descending=desc, rows_per_bucket=rows_per_bucket).collect()
+        out = running_totals(df, "k", ["m"], ["g"], descending=desc, ranges=ranges).collect()
         got = {(r["g"], r["k"]): r["cum_m"] for r in out}
         for g in ("a", "b"):
             ordered = sorted((k, m) for gg, k, m in rows if gg == g)
@@ -27,13 +27,13 @@ def test_running_totals_match_cumsum(spark, rows_per_bucket):
                 assert got[(g, k)] == total
 
 
-@pytest.mark.parametrize("rows_per_bucket", [5, 1_000_000])
-def test_exact_quantiles_match_numpy(spark, rows_per_bucket):
+@pytest.mark.parametrize("ranges", [5, None])
+def test_exact_quantiles_match_numpy(spark, ranges):
     rnd = random.Random(5)
     # A heavily repeated value, NULLs and NaN, as real columns have.
     vals = [rnd.choice([1.0, 1.0, 1.0, rnd.gauss(0, 10)]) for _ in range(400)] + [None, float("nan")]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
-    got = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.75, 0.9, 1.0], rows_per_bucket=rows_per_bucket).first()
+    got = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.75, 0.9, 1.0], ranges=ranges).first()
     clean = np.array([v for v in vals if v is not None and v == v])
     want = np.quantile(clean, [0.0, 0.25, 0.5, 0.75, 0.9, 1.0])
     for i, w in enumerate(want):

@@ -18,17 +18,17 @@ def test_quota_rule():
     assert sum(q.values()) == 3 and q == {0: 2, 1: 1}
 
 
-@pytest.mark.parametrize("rows_per_bucket", [3, 1_000_000])
-def test_split_is_exact_and_repeatable(spark, rows_per_bucket):
+@pytest.mark.parametrize("ranges", [3, None])
+def test_split_is_exact_and_repeatable(spark, ranges):
     # Many identical copies: one group of copies is over a third of the rows.
     rows = [("x", 1)] * 400 + [(f"c{i}", i % 2) for i in range(600)]
     df = cut_lineage(spark.createDataFrame(rows, "customerid string, is_high_risk int").repartition(4))
-    a = stratified_split(df, "is_high_risk", 0.2, 42, rows_per_bucket)
+    a = stratified_split(df, "is_high_risk", 0.2, 42, ranges)
     counts = {(r["is_high_risk"], r["split"]): r["count"] for r in a.groupBy("is_high_risk", "split").count().collect()}
     q = quota_per_class({1: 700, 0: 300}, 0.2)
     assert counts[(1, "test")] == q[1] and counts[(0, "test")] == q[0]
     assert sum(counts.values()) == 1000
-    b = stratified_split(cut_lineage(df.repartition(7)), "is_high_risk", 0.2, 42, rows_per_bucket)
+    b = stratified_split(cut_lineage(df.repartition(7)), "is_high_risk", 0.2, 42, ranges)
     pick = lambda d: sorted(tuple(r) for r in d.where("split = 'test'").select("customerid", "is_high_risk").collect())
     assert pick(a) == pick(b)
     folds = stratified_folds(a, "is_high_risk", 3).groupBy("is_high_risk", "fold").count().collect()
