@@ -3,8 +3,8 @@
 Features reach the model as one vector assembled on the JVM side. A saved
 model is a ``PipelineModel`` that starts from the training frame's own
 columns (spreading the one-hot maps by key), so it can score any table with
-those columns after a reload. Tuning uses ``CrossValidator`` with our own
-stratified fold column, exact ROC AUC, and parallel fits.
+those columns after a reload. Tuning uses our own stratified fold column,
+exact ROC AUC, and parallel fits.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from __future__ import annotations
 import itertools
 import random
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -21,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custrisk.operators.boosting_search import cross_validate_boosting
 from custrisk.operators.encoding import MISSING_LEVEL
 
 LABEL = "is_high_risk"
@@ -173,15 +176,17 @@ def cross_validate(
     ``parallelism`` at a time (Spark ML's CrossValidator only overlaps the
     candidates of one fold). The first candidate with the highest mean wins ties.
     With ``share`` below 1 the candidates are fitted on a seeded sample of that share;
-    their AUC is always that of the whole held-out fold.
+    their AUC is always that of the whole held-out fold. A fold with one class has none and is
+    left out of the means, which are None if no fold is left. Boosted trees, which would take
+    thousands of short jobs, are fitted within tasks (see :mod:`custrisk.operators.boosting_search`).
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark import inheritable_thread_target
-
     n_rows = train.count()
+    if family == "Gradient Boosting":
+        means = cross_validate_boosting(train, cands, LABEL, fold_col, num_folds, share)
+        return means, make_estimator(family, cands[best_candidate(means)], weight_col, n_rows).fit(train)
     sample = train.sample(share, 42) if share < 1 else train
     fold_rows = {r[0]: r[1] for r in sample.groupBy(fold_col).count().collect()}  # one row per fold
+    classes = {r[0]: r[1] for r in train.groupBy(fold_col).agg(F.countDistinct(LABEL)).collect()}
     fitted_rows = {f: sum(fold_rows.values()) - fold_rows.get(f, 0) for f in range(num_folds)}
     evaluator = BinaryClassificationEvaluator(
         labelCol=LABEL, rawPredictionCol="probability", metricName="areaUnderROC", numBins=0
@@ -194,15 +199,19 @@ def cross_validate(
         model = est.fit(sample.where(F.col(fold_col) != f))
         return i, evaluator.evaluate(model.transform(train.where(F.col(fold_col) == f)))
 
-    jobs = [(i, f) for i in range(len(cands)) for f in range(num_folds)]
+    jobs = [(i, f) for i in range(len(cands)) for f in range(num_folds) if classes.get(f) == 2]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(score, jobs))
     means = []
     for i in range(len(cands)):
         vals = [auc for j, auc in results if j == i]
-        means.append(sum(vals) / len(vals))
-    best = max(range(len(cands)), key=lambda i: (means[i], -i))
-    return means, make_estimator(family, cands[best], weight_col, n_rows).fit(train)
+        means.append(sum(vals) / len(vals) if vals else None)
+    return means, make_estimator(family, cands[best_candidate(means)], weight_col, n_rows).fit(train)
+
+
+def best_candidate(means: Sequence[float | None]) -> int:
+    """The first candidate with the highest mean; the first of all if none has one."""
+    return max(range(len(means)), key=lambda i: (-1.0 if means[i] is None else means[i], -i))
 
 
 def scoring_pipeline(columns: Sequence[str], map_keys, classifier_model, categories=None) -> PipelineModel:

@@ -31,32 +31,41 @@ def running_totals(
     ranges: int | None = None,
     prefix: str = "cum_",
     total_prefix: str | None = None,
+    highest: Sequence[str] = (),
 ) -> DataFrame:
     """Add inclusive running sums ``cum_<m>`` of ``measures`` along ``key`` within ``groups``.
 
     ``df`` must hold one row per distinct (groups, key). With ``descending`` the
     running sums accumulate from the largest key down. ``ranges`` fixes the number of
-    ranges; ``total_prefix`` names further columns with the group's total of each measure.
+    ranges; ``total_prefix`` names further columns with the group's total of each measure, which
+    needs few groups. Columns in ``highest`` get a running maximum instead of a sum.
     """
     groups = list(groups)
     by_range = df.repartitionByRange(*([ranges] if ranges else []), *groups, key)
     # Stored, so that the totals and the rows below see the same ranges.
     placed = cut_lineage(by_range.withColumn("_range", F.spark_partition_id()))
-    totals = placed.groupBy(*groups, "_range").agg(*[F.sum(m).alias(f"_tot_{m}") for m in measures])
+    kinds = {m: F.sum for m in measures} | {m: F.max for m in highest}
+    totals = placed.groupBy(*groups, "_range").agg(*[kind(m).alias(f"_tot_{m}") for m, kind in kinds.items()])
     in_group = Window.partitionBy(*groups) if groups else Window.partitionBy()
     before = in_group.orderBy(F.col("_range").desc() if descending else F.col("_range")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *groups,
         "_range",
-        *[F.coalesce(F.sum(f"_tot_{m}").over(before), F.lit(0)).alias(f"_off_{m}") for m in measures],
+        F.count("*").over(before).alias("_earlier"),
+        *[kind(f"_tot_{m}").over(before).alias(f"_off_{m}") for m, kind in kinds.items()],
         *[F.sum(f"_tot_{m}").over(in_group).alias(f"{total_prefix}{m}") for m in measures if total_prefix],
     )
+    if not total_prefix:
+        offsets = offsets.where("_earlier > 0")  # a group that lies in one range needs none
     order = F.col(key).desc() if descending else F.col(key).asc()
     within = Window.partitionBy(*groups, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # At most one row for each range and for each group: as many as there are partitions, not rows.
-    out = placed.join(F.broadcast(offsets), [*groups, "_range"], "left")
-    summed = out.withColumns({f"{prefix}{m}": F.sum(m).over(within) + F.col(f"_off_{m}") for m in measures})
-    return summed.drop("_range", *[f"_off_{m}" for m in measures])
+    # Groups that reach over a border: at most one row for each range (and for each group, if they are few).
+    out = placed.join(F.broadcast(offsets.drop("_earlier")), [*groups, "_range"], "left")
+    summed = out.withColumns(
+        {f"{prefix}{m}": F.sum(m).over(within) + F.coalesce(f"_off_{m}", F.lit(0)) for m in measures}
+        | {f"{prefix}{m}": F.greatest(F.max(m).over(within), f"_off_{m}") for m in highest}
+    )
+    return summed.drop("_range", *[f"_off_{m}" for m in kinds])
 
 
 def _value_counts(df: DataFrame, value: str, groups: Sequence[str], ranges: int | None) -> DataFrame:

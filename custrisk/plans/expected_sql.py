@@ -425,3 +425,70 @@ SELECT request_id, received_at, attempts, reason = 'ok' AS valid, reason,
   CASE WHEN reason = 'ok' THEN CAST(trim(json_extract_string(body, '$.frequency')) AS DOUBLE) END AS frequency,
   CASE WHEN reason = 'ok' THEN CAST(trim(json_extract_string(body, '$.monetary')) AS DOUBLE) END AS monetary
 FROM r"""
+
+
+# --- two exports, and figures that follow from them ------------------------------------
+
+LATER = TX.replace("tx AS (", "later AS (").replace("FROM transactions)", "FROM later_transactions)")
+
+REQUEST_LATENCY_PROFILE_SQL = f"""WITH hours AS (SELECT CAST(x AS INTEGER) AS hour FROM range(0, 24) t(x)),
+r AS (SELECT *, hour(received_at) AS hour, date_diff('microsecond', sent_at, received_at) / 1e6 AS latency,
+  row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS attempt,
+  coalesce(json_valid(body) AND json_type(body) = 'OBJECT' AND {_field_ok('recency')} AND {_field_ok('frequency')} AND {_field_ok('monetary')}, false) AS valid
+  FROM score_requests)
+SELECT hours.hour, count(*) FILTER (WHERE attempt = 1) AS first_attempts, count(*) FILTER (WHERE attempt > 1) AS retries,
+  count(*) FILTER (WHERE NOT valid) AS invalid_bodies, quantile_cont(latency, 0.5) AS latency_p50,
+  quantile_cont(latency, 0.95) AS latency_p95, quantile_cont(latency, 0.99) AS latency_p99
+FROM hours LEFT JOIN r ON r.hour = hours.hour GROUP BY hours.hour"""
+
+CLEAN_TRANSACTIONS_SQL = f"""WITH {TX}, {LATER},
+d AS (SELECT *, count(*) AS copies FROM (SELECT * FROM tx UNION ALL SELECT * FROM later) GROUP BY ALL),
+s AS (SELECT *, count(*) OVER (PARTITION BY transactionid) AS same_id FROM d)
+SELECT * EXCLUDE (same_id), CASE WHEN transactionid IS NULL THEN 'no_id' WHEN same_id > 1 THEN 'conflict' WHEN customerid IS NULL THEN 'no_customer'
+  WHEN transactionstarttime IS NULL THEN 'no_time'
+  WHEN transactionstarttime < TIMESTAMP '2025-07-01' OR transactionstarttime >= TIMESTAMP '2025-11-01' THEN 'wrong_time'
+  WHEN value IS NULL THEN 'no_value' ELSE 'ok' END AS status FROM s"""
+
+AUDIT_SCORING_INPUTS_SQL = f"""WITH {TX}, {LATER}, h AS (SELECT * FROM tx UNION ALL SELECT * FROM later),
+m AS (SELECT record_id, any_value(s.customer_id) AS customer_id, any_value(s.recency) AS r, any_value(s.frequency) AS f, any_value(s.monetary) AS m,
+  {_days('max(h.transactionstarttime)', 'any_value(s.submitted_at)')} AS recency,
+  CASE WHEN any_value(s.customer_id) IS NOT NULL AND any_value(s.submitted_at) IS NOT NULL THEN count(h.transactionstarttime) END AS frequency,
+  avg(h.value) AS monetary
+  FROM scoring_inputs s LEFT JOIN h ON h.customerid = s.customer_id AND h.transactionstarttime <= s.submitted_at GROUP BY record_id)
+SELECT record_id, customer_id, recency, frequency, monetary, CASE WHEN NOT isnan(r) THEN r - recency END AS recency_gap,
+  CASE WHEN NOT isnan(f) THEN f - frequency END AS frequency_gap, CASE WHEN NOT isnan(m) THEN m - monetary END AS monetary_gap FROM m"""
+
+CUSTOMER_RISK_DRIFT_SQL = _reproducible() + """
+SELECT CAST(date_trunc('week', transactionstarttime) AS DATE) AS week_start, count(DISTINCT tx.customerid) AS customers,
+  count(DISTINCT tx.customerid) FILTER (WHERE is_high_risk = 1) AS high_risk_customers,
+  count(DISTINCT tx.customerid) FILTER (WHERE is_high_risk = 1) / count(DISTINCT tx.customerid) AS high_risk_share
+FROM tx JOIN labels ON tx.customerid = labels.customerid WHERE transactionstarttime IS NOT NULL GROUP BY 1"""
+
+BACKTEST_RISK_LABEL_SQL = _reproducible() + f""",
+{LATER}, after AS (SELECT customerid, count(*) AS n, max(CASE WHEN fraudresult = 1 THEN 1 ELSE 0 END) AS fraud FROM later GROUP BY customerid),
+b AS (SELECT CAST(x AS INTEGER) AS cluster, count(labels.customerid) AS customers, count(n) AS returned_customers,
+  CAST(coalesce(sum(n), 0) AS BIGINT) AS later_rows, count(*) FILTER (WHERE fraud = 1) AS fraud_customers
+  FROM range(0, 3) c(x) LEFT JOIN labels ON labels.cluster = x LEFT JOIN after ON after.customerid = labels.customerid GROUP BY x)
+SELECT *, returned_customers / nullif(customers, 0) AS return_rate, fraud_customers / nullif(returned_customers, 0) AS fraud_rate FROM b"""
+
+
+def _cut(feature: str) -> str:
+    """The bin of a number, given the borders ``b`` of the earlier export."""
+    return f"CASE WHEN {feature} IS NOT NULL THEN CAST(list_sum([CAST({feature} > x AS INTEGER) FOR x IN (SELECT {feature}s FROM b)]) AS VARCHAR) END"
+
+
+def _binned(table: str) -> str:
+    numbers = [f"SELECT '{c}' AS feature, {_cut(c)} AS bin FROM {table}" for c in ("amount", "value")]
+    levels = [f"SELECT '{c}', {c} FROM {table}" for c in ("productcategory", "channelid")]
+    return " UNION ALL ".join([*numbers, *levels, f"SELECT 'hour', CAST(hour(transactionstarttime) AS VARCHAR) FROM {table}"])
+
+
+FEATURE_DRIFT_REPORT_SQL = f"""WITH {TX}, {LATER},
+l AS (SELECT list_sort(list(amount) FILTER (WHERE amount IS NOT NULL)) AS a, list_sort(list(value) FILTER (WHERE value IS NOT NULL)) AS v FROM tx),
+b AS (SELECT [a[CAST((k * len(a) + 9) // 10 AS BIGINT)] FOR k IN range(1, 10)] AS amounts, [v[CAST((k * len(v) + 9) // 10 AS BIGINT)] FOR k IN range(1, 10)] AS "values" FROM l),
+c AS (SELECT feature, bin, count(*) FILTER (WHERE t = 0) AS p, count(*) FILTER (WHERE t = 1) AS q
+  FROM (SELECT 0 AS t, * FROM ({_binned('tx')}) UNION ALL SELECT 1, * FROM ({_binned('later')})) GROUP BY feature, bin),
+s AS (SELECT *, count(*) OVER w AS bins, (p + 0.5) / (sum(p) OVER w + 0.5 * count(*) OVER w) AS ps, (q + 0.5) / (sum(q) OVER w + 0.5 * count(*) OVER w) AS qs
+  FROM c WINDOW w AS (PARTITION BY feature))
+SELECT feature, any_value(bins) AS bins, sum((qs - ps) * ln(qs / ps)) AS drift, CAST(coalesce(sum(q) FILTER (WHERE p = 0), 0) AS BIGINT) AS unseen_rows FROM s GROUP BY feature"""
+FEATURE_DRIFT_REPORT_SQL = FEATURE_DRIFT_REPORT_SQL.replace("SELECT values FROM b", 'SELECT "values" FROM b')

@@ -7,17 +7,19 @@ candidate, and the exact-quota split needs a stable partitioning.
 Note on the label: it is a function of recency, frequency and monetary, which
 are also features, and one customer's rows fall on both sides of the split.
 Test scores therefore measure how well the label rule is recovered, not
-predictive skill for unseen customers.
+predictive skill for unseen customers; :func:`train_by_group` measures that.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
 from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,16 @@ from custrisk.operators import evaluation, models, splits
 from custrisk.operators.rfm import RFM_COLUMNS, complete_rfm, resolve_customer_key
 from custrisk.plans import labels
 from custrisk.plans.features import FeatureBuilder, FeatureModel, training_frame
-from custrisk.sources.storage import cut_lineage, is_complete, mark_complete, output_path, table_path, table_version
+from custrisk.sources.storage import (
+    cut_lineage,
+    is_complete,
+    load_state,
+    mark_complete,
+    output_path,
+    save_state,
+    table_path,
+    table_version,
+)
 from custrisk.sources.transactions import read_transactions
 
 FEATURE_COLUMNS = (
@@ -101,11 +112,6 @@ def split_frame(spark: SparkSession, data_dir: str, test_share: float, seed: int
     return _SPLITS[key]
 
 
-def _features(td: TrainingData, df: DataFrame) -> DataFrame:
-    out, _ = models.with_features(df, FEATURE_COLUMNS, categories=td.categories)
-    return out
-
-
 def feature_names(td: TrainingData) -> list[str]:
     return [name for name, _ in models.feature_inputs(FEATURE_COLUMNS, categories=td.categories)]
 
@@ -137,18 +143,19 @@ def single_model(spark: SparkSession, data_dir: str, family: str, params: dict,
 
 
 def search(
-    spark: SparkSession,
-    data_dir: str,
+    td: TrainingData,
+    folds: DataFrame,
     family: str,
     cands: list[dict],
-    test_share: float,
     k: int,
     balanced: bool,
+    columns: Sequence[str] = FEATURE_COLUMNS,
     parallelism: int | None = None,
     max_fit_rows: int = MAX_SEARCH_ROWS,
 ):
-    """Cross-validated mean AUC per candidate on the train part, and the refit best pipeline.
+    """Cross-validated mean AUC per candidate, and the refit best pipeline.
 
+    folds: the rows to train on, with their ``fold``; ``columns`` are the model's inputs.
     Candidates are fitted on a sample if there are more than ``max_fit_rows`` labelled rows. Each is
     judged on all rows of the held-out fold, and the best is fitted again on all rows.
 
@@ -157,12 +164,10 @@ def search(
     scheduling), at most 16 and at most one per fit.
     """
     if parallelism is None:
-        parallelism = max(1, min(16, len(cands) * k, 2 * spark.sparkContext.defaultParallelism))
-    td = training_data(spark, data_dir)
-    parts = split_frame(spark, data_dir, test_share)
-    folds = splits.stratified_folds(parts, models.LABEL, k)
+        parallelism = max(1, min(16, len(cands) * k, 2 * folds.sparkSession.sparkContext.defaultParallelism))
     data = splits.with_balanced_weights(folds, models.LABEL) if balanced else folds
-    data = cut_lineage(_features(td, data).select("features", models.LABEL, "fold", *(["weight"] if balanced else [])))
+    data, _ = models.with_features(data, columns, categories=td.categories)
+    data = cut_lineage(data.select("features", models.LABEL, "fold", *(["weight"] if balanced else [])))
     # Every fold of every candidate reads this; keep it close (spilling to disk if needed), in few
     # partitions, as a fit of many short jobs mostly waits for its tasks to be scheduled.
     rows = data.count()
@@ -173,15 +178,14 @@ def search(
         )
     finally:
         data.unpersist()
-    pipeline = models.scoring_pipeline(FEATURE_COLUMNS, None, best, categories=td.categories)
-    return means, pipeline, parts
+    return means, models.scoring_pipeline(columns, None, best, categories=td.categories)
 
 
 def grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cands, means, pipeline, _ = grid_search_results(spark, data_dir)
     models.save_model(pipeline, output_path(spark, data_dir, "models", "grid_search_best"))
     rows = [
-        (p["n_estimators"], p["max_depth"], p["min_samples_split"], float(m)) for p, m in zip(cands, means)
+        (p["n_estimators"], p["max_depth"], p["min_samples_split"], m) for p, m in zip(cands, means)
     ]
     df = spark.createDataFrame(rows, "n_estimators int, max_depth int, min_samples_split int, mean_auc double")
     return df.withColumn("rank", F.rank().over(_desc_auc()).cast("int"))
@@ -197,23 +201,29 @@ def _desc_auc(partition: str | None = None):
 _SEARCHES: dict = {}
 
 
-def random_search_results(spark: SparkSession, data_dir: str, test_share: float = 0.3, k: int = 5):
+def random_search_results(spark: SparkSession, data_dir: str, test_share: float = 0.3, k: int = 5) -> dict[str, tuple[list[dict], list, PipelineModel]]:
     """Per family: five seeded candidates, their mean AUC, and the refit best pipeline.
 
-    Computed once per session and data folder; later calls reuse the result.
+    Each family's result is saved with the table it belongs to, and found again by later calls and sessions.
     """
-    key = (*_input_key(spark, data_dir), test_share, k)
-    if key not in _SEARCHES:
-        split_frame(spark, data_dir, test_share)  # made once, before the families share it
+    paths = {f: output_path(spark, data_dir, "searches", f"{test_share}-{k}", f.replace(" ", "_").lower()) for f in models.FAMILIES}
+    absent = [f for f, path in paths.items() if not is_complete(spark, path)]
+    if absent:
+        td = training_data(spark, data_dir)
+        folds = splits.stratified_folds(split_frame(spark, data_dir, test_share), models.LABEL, k)  # made once, before the families share it
 
         @inheritable_thread_target(spark)
-        def tune(family: str):
+        def tune(family: str) -> None:
             cands = models.sample_candidates(models.SPACES[family], 5, seed=42)
-            return family, (cands, *search(spark, data_dir, family, cands, test_share, k, family != "Gradient Boosting"))
+            means, pipeline = search(td, folds, family, cands, k, family != "Gradient Boosting")
+            models.save_model(pipeline, f"{paths[family]}/model")
+            save_state(spark, {"candidates": cands, "means": means}, f"{paths[family]}/state")
+            mark_complete(spark, paths[family])
 
-        with ThreadPoolExecutor(len(models.FAMILIES)) as pool:
-            _SEARCHES[key] = dict(pool.map(tune, models.FAMILIES))
-    return _SEARCHES[key]
+        with ThreadPoolExecutor(len(absent)) as pool:
+            list(pool.map(tune, absent))
+    states = {f: load_state(spark, f"{path}/state") for f, path in paths.items()}
+    return {f: (s["candidates"], s["means"], models.load_model(f"{paths[f]}/model")) for f, s in states.items()}
 
 
 def grid_search_results(spark: SparkSession, data_dir: str):
@@ -221,7 +231,9 @@ def grid_search_results(spark: SparkSession, data_dir: str):
     key = (*_input_key(spark, data_dir), "grid")
     if key not in _SEARCHES:
         cands = models.candidates(models.GRID_FOREST_SPACE)
-        means, pipeline, parts = search(spark, data_dir, "Random Forest", cands, 0.2, 3, balanced=False)
+        parts = split_frame(spark, data_dir, 0.2)
+        folds = splits.stratified_folds(parts, models.LABEL, 3)
+        means, pipeline = search(training_data(spark, data_dir), folds, "Random Forest", cands, 3, balanced=False)
         _SEARCHES[key] = (cands, means, pipeline, parts)
     return _SEARCHES[key]
 
@@ -229,31 +241,31 @@ def grid_search_results(spark: SparkSession, data_dir: str):
 def random_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     res = random_search_results(spark, data_dir)
     rows = []
-    for family, (cands, means, _, _) in res.items():
+    for family, (cands, means, _) in res.items():
         for i, (p, m) in enumerate(zip(cands, means)):
-            rows.append((family, i, models.params_text(p), float(m)))
+            rows.append((family, i, models.params_text(p), m))
     df = spark.createDataFrame(rows, "model string, candidate int, params map<string,string>, mean_auc double")
     return df.withColumn("rank", F.rank().over(_desc_auc("model")).cast("int"))
 
 
 def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     res = random_search_results(spark, data_dir)
-    results = []
+    results, parts = [], split_frame(spark, data_dir, 0.3)
     best_auc, best_family = None, None
-    for pos, (family, (cands, means, pipeline, parts)) in enumerate(res.items()):
+    for pos, (family, (cands, means, pipeline)) in enumerate(res.items()):
         path = output_path(spark, data_dir, "models", "compare", family.replace(" ", "_").lower())
         models.save_model(pipeline, path)
         test = parts.where(F.col("split") == "test").drop("split", "class_rank")
         metrics = holdout_metrics(models.score_frame(pipeline, test)).first()
-        best_idx = max(range(len(means)), key=lambda i: (means[i], -i))
+        best_idx = models.best_candidate(means)
         results.append((family, models.params_text(cands[best_idx]), metrics, pos))
         if metrics["roc_auc"] is not None and (best_auc is None or metrics["roc_auc"] > best_auc):
             best_auc, best_family = metrics["roc_auc"], family
     if best_family is not None:
-        models.save_model(
-            res[best_family][2], output_path(spark, data_dir, "models", "compare", "best")
-        )
-        _BEST_FAMILY[_input_key(spark, data_dir)] = best_family
+        best = output_path(spark, data_dir, "models", "compare", "best")
+        models.save_model(res[best_family][2], best)
+        save_state(spark, {"family": best_family, "features": feature_names(training_data(spark, data_dir))}, f"{best}/about")
+        mark_complete(spark, best)
     rows = [
         (f, p, m["accuracy"], m["precision"], m["recall"], m["f1"], m["roc_auc"], pos) for f, p, m, pos in results
     ]
@@ -270,21 +282,52 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(record)
 
 
-_BEST_FAMILY: dict = {}
-
-
 def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    key = _input_key(spark, data_dir)
-    if key not in _BEST_FAMILY:
+    """The most important features of the best compared model, loaded if it is saved; none if that is no tree model."""
+    path = output_path(spark, data_dir, "models", "compare", "best")
+    if not is_complete(spark, path):
         compare_models_job(spark, data_dir)
-    td = training_data(spark, data_dir)
-    schema = "rank int, feature string, importance double"
-    family = _BEST_FAMILY.get(key)
-    if family not in ("Random Forest", "Gradient Boosting"):
-        return spark.createDataFrame([], schema)
-    best = models.load_model(output_path(spark, data_dir, "models", "compare", "best"))
-    rows = models.top_importances(best.stages[-1], feature_names(td), 15)
-    return spark.createDataFrame(rows, schema)
+    rows = []
+    if is_complete(spark, path) and (about := load_state(spark, f"{path}/about"))["family"] != "Logistic Regression":
+        rows = models.top_importances(models.load_model(path).stages[-1], about["features"], 15)
+    return spark.createDataFrame(rows, "rank int, feature string, importance double")
+
+
+LABEL_MEASURES = ("num__recency", "num__frequency", "num__monetary")
+
+
+def train_by_group(td: TrainingData, excluded: Sequence[str], group: str, path: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Grid search, refit and test metrics with all rows of a ``group`` (a customer, say) in one part and one fold.
+
+    Groups are split with exact quotas for each label, by a hash of the group alone, so the same
+    groups are tested however the table is stored. ``excluded`` features, such as those that the label is
+    made from, are left out. The model, its input columns and the result row are saved under ``path``.
+    """
+    spark, columns = td.frame.sparkSession, [c for c in FEATURE_COLUMNS if c not in excluded]
+    groups = cut_lineage(td.frame.groupBy(group).agg(F.max(models.LABEL).alias(models.LABEL)))
+    parts = cut_lineage(splits.stratified_split(groups, models.LABEL, test_share, seed, identity=[group]))
+    folds = splits.stratified_folds(parts, models.LABEL, 3).select(group, "fold")
+    rows = cut_lineage(td.frame.join(parts.select(group, "split"), group).join(folds, group, "left"))
+    cands = models.candidates(models.GRID_FOREST_SPACE)
+    means, pipeline = search(td, rows.where("split = 'train'"), "Random Forest", cands, 3, balanced=False, columns=columns)
+    models.save_model(pipeline, f"{path}/model")
+    save_state(spark, {"columns": columns, "group": group}, f"{path}/inputs")
+    metrics = holdout_metrics(models.score_frame(models.load_model(f"{path}/model"), rows.where("split = 'test'"), keep=(group, models.LABEL)))
+    counts = [F.count_if(F.col("split") == part).alias(f"{part}_{name}") for name in ("groups", "rows") for part in ("train", "test")]
+    sizes = attach_row(parts.agg(*counts[:2]), rows.agg(*counts[2:]))
+    chosen = F.create_map(*[F.lit(x) for item in models.params_text(cands[models.best_candidate(means)]).items() for x in item])
+    attach_row(sizes, metrics).withColumn("best_params", chosen).write.mode("overwrite").parquet(f"{path}/run")
+    mark_complete(spark, path)
+    return spark.read.parquet(f"{path}/run")
+
+
+def train_without_leakage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train without the measures that the label is made from, and test on customers that the model has never seen."""
+    run = train_by_group(training_data(spark, data_dir), LABEL_MEASURES, "customerid", output_path(spark, data_dir, "models", "unseen_customers"))
+    named = run.withColumnsRenamed({"train_groups": "train_customers", "test_groups": "test_customers"})
+    return named.select(
+        "train_customers", "test_customers", "train_rows", "test_rows", "accuracy", "precision", "recall", "f1", "roc_auc", "best_params"
+    )
 
 
 def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +335,7 @@ def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, data_dir, "models", "train_model_best")
     models.save_model(pipeline, path)
     mark_complete(spark, path)
-    best_idx = max(range(len(means)), key=lambda i: (means[i], -i))
+    best_idx = models.best_candidate(means)
     test = parts.where(F.col("split") == "test").drop("split", "class_rank")
     metrics = holdout_metrics(models.score_frame(models.load_model(path), test))
     counts = parts.agg(
@@ -336,8 +379,6 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame
         train = complete_rfm(customers).where(F.col("is_high_risk").isNotNull())
         est = models.make_estimator("Random Forest", {"n_estimators": 100, "max_depth": 10}, None)
         stages, _ = models.feature_stages(RFM_COLUMNS, {})
-        from pyspark.ml import Pipeline
-
         model = Pipeline(stages=[*stages, est]).fit(train)
         path = risk_model_path(spark, data_dir)
         models.save_model(model, path)
@@ -352,15 +393,16 @@ def saved_risk_model(spark: SparkSession, data_dir: str) -> str:
     return path if is_complete(spark, path) else train_risk_model(spark, data_dir)[0]
 
 
-def with_risk(model_path: str, measures: DataFrame) -> DataFrame:
-    """Add risk_probability and risk_class (1 from a probability of 0.5) by the saved model; NULL where a measure is missing.
+def with_risk(model: str | PipelineModel, measures: DataFrame) -> DataFrame:
+    """Add risk_probability and risk_class (1 from a probability of 0.5) by a model or a saved one; NULL where a measure is missing.
 
     One pass: rows lacking a measure are scored like zeros, and the result is dropped.
     """
     complete = reduce(and_, [finite(F.col(c).cast("double")) for c in RFM_COLUMNS])
     kept = F.struct(*measures.columns).alias("_row")
     filled = measures.select(kept, complete.alias("_complete"), *[F.when(complete, F.col(c).cast("double")).otherwise(0.0).alias(c) for c in RFM_COLUMNS])
-    scored = models.class1_probability(models.load_model(model_path).transform(filled), "_p")
+    model = models.load_model(model) if isinstance(model, str) else model
+    scored = models.class1_probability(model.transform(filled), "_p")
     chance = F.when(F.col("_complete"), F.col("_p"))
     return scored.select("_row.*", chance.alias("risk_probability"), (chance >= 0.5).cast("int").alias("risk_class"))
 

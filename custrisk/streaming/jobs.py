@@ -17,8 +17,9 @@ from custrisk.functions.expressions import attach_row, days_between, nan_to_null
 from custrisk.functions.requests import parse_bodies
 from custrisk.operators.models import class1_probability, load_model
 from custrisk.operators.rfm import RFM_COLUMNS
-from custrisk.sources.storage import load_state, output_path, save_state, table_path
-from custrisk.sources.transactions import RAW_SCHEMA, clean_transactions
+from custrisk.plans.training import saved_risk_model, with_risk
+from custrisk.sources.storage import exists, is_complete, load_state, mark_complete, output_path, save_state, table_path, table_version
+from custrisk.sources.transactions import RAW_SCHEMA, clean_transactions, read_transactions
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -36,24 +37,50 @@ def _table_files(data_dir: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def upsert(batch: DataFrame, key: str, base: str, batch_id: int) -> None:
+BUCKETS = 64
+
+
+def _copies(spark: SparkSession, base: str, batch_id: int) -> dict[str, int]:
+    """Which copy of each bucket was current after a batch; nothing before the first."""
+    path = f"{base}/current/{batch_id % 2}"
+    return load_state(spark, path)["copies"] if exists(spark, path) and load_state(spark, path)["batch"] == batch_id else {}
+
+
+def _read_buckets(spark: SparkSession, base: str, copies: dict[str, int], schema: T.StructType | None = None) -> DataFrame:
+    paths = [f"{base}/table/copy={c}/bucket={b}" for b, c in copies.items()]
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*paths)
+
+
+def upsert(batch: DataFrame, key: str, base: str, batch_id: int, buckets: int = BUCKETS) -> None:
     """Replace or add the batch's rows in the table under ``base``, by ``key``.
 
-    Two copies of the table alternate: a batch writes the one that the batch before did
-    not, so a replay starts from the same rows again, and readers keep a whole table.
+    The table lies in ``buckets`` parts by a hash of the key, and only those with a row in the
+    batch are written. Each has two copies that alternate: a batch writes the one that is not
+    current, so a replay starts from the same rows again, and readers keep a whole table.
     """
     spark = batch.sparkSession
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    copies = _copies(spark, base, batch_id - 1)
+    touched = [str(r[0]) for r in batch.select(bucket).distinct().collect()]  # at most one for each bucket
     rows = batch
-    if batch_id > 0:
-        old = spark.read.schema(batch.schema).parquet(f"{base}/table/{(batch_id - 1) % 2}")
+    if old := {b: copies[b] for b in touched if b in copies}:
         changed = batch.select(F.col(key).alias("_changed"))
-        rows = old.join(changed, F.col(key).eqNullSafe(F.col("_changed")), "left_anti").unionByName(batch)
-    rows.write.mode("overwrite").parquet(f"{base}/table/{batch_id % 2}")
-    save_state(spark, {"copy": batch_id % 2}, f"{base}/current")
+        kept = _read_buckets(spark, base, old, batch.schema).join(changed, F.col(key).eqNullSafe(F.col("_changed")), "left_anti")
+        rows = kept.unionByName(batch)
+    if touched:
+        after = {b: 1 - copies.get(b, 1) for b in touched}
+        copy = F.create_map(*[F.lit(x) for b, c in after.items() for x in (int(b), c)])[F.col("bucket")]
+        placed = rows.withColumn("bucket", bucket).withColumn("copy", copy).repartition("bucket")
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("copy", "bucket").parquet(f"{base}/table")
+        copies = copies | after
+    save_state(spark, {"batch": batch_id, "copies": copies}, f"{base}/current/{batch_id % 2}")
 
 
 def read_upserted(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.parquet(f"{base}/table/{load_state(spark, f'{base}/current')['copy']}")
+    """The table as the last whole batch left it."""
+    states = [load_state(spark, path) for i in (0, 1) if exists(spark, path := f"{base}/current/{i}")]
+    return _read_buckets(spark, base, max(states, key=lambda s: s["batch"])["copies"])
 
 
 def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -121,6 +148,63 @@ def stream_rfm_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rfm_table(spark, base)
 
 
+# --- live customer risk, continued from an earlier export -------------------------------
+
+
+def start_risk_stream(
+    spark: SparkSession, folder: str, file_glob: str, base: str, earlier: DataFrame, snapshot: DataFrame, model_path: str,
+    files_per_batch: int | None = None, available_now: bool = True,
+):
+    """Keep every customer's measures and risk current while later transactions arrive.
+
+    earlier: each customer's totals so far, as :func:`rfm_state_updates` gives them, stored. They
+    fill the result table once; each batch then adds its customers' later totals, which the
+    stream keeps since its start, to the stored ones, so rows count once however they arrive.
+    """
+
+    def risk(totals: DataFrame) -> DataFrame:
+        keyed = attach_row(totals.where("customerid is not null"), snapshot)
+        return with_risk(model_path, keyed.select(
+            "customerid", days_between("last_time", "snapshot").alias("recency"), F.col("rows").alias("frequency"),
+            F.try_divide("value_sum", "value_count").alias("monetary"),
+        ))
+
+    if not is_complete(spark, base):
+        upsert(risk(earlier), "customerid", base, -1)
+        mark_complete(spark, base)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read twice below; its state must be updated once
+        # Only the batch's customers are looked up in the earlier totals.
+        known = earlier.join(batch.select("customerid"), "customerid", "left_semi")
+        totals = known.unionByName(batch).groupBy("customerid").agg(
+            F.max("last_time").alias("last_time"), *[F.sum(c).alias(c) for c in ("rows", "value_sum", "value_count")]
+        )
+        changed = risk(totals).persist()  # read several times by the update
+        upsert(changed, "customerid", base, batch_id)
+        changed.unpersist()
+        batch.unpersist()
+
+    updates = rfm_state_updates(clean_transactions(file_stream(spark, folder, file_glob, RAW_SCHEMA, files_per_batch)))
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint").foreachBatch(merge)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def stream_customer_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of every customer of either export; the later one is read as a stream."""
+    model = saved_risk_model(spark, data_dir)
+    path = output_path(spark, data_dir, "customer_totals")
+    if not is_complete(spark, path):
+        rfm_state_updates(read_transactions(spark, table_path(data_dir, "transactions"))).write.mode("overwrite").parquet(f"{path}/table")
+        mark_complete(spark, path)
+    earlier = spark.read.parquet(f"{path}/table")
+    snapshot = earlier.agg(F.max("last_time").alias("snapshot"))
+    base = output_path(spark, data_dir, "streams", "risk", table_version(spark, table_path(data_dir, "transactions")), table="later_transactions")
+    start_risk_stream(spark, _table_files(data_dir, "later_transactions"), "*.parquet", base, earlier, snapshot, model).awaitTermination()
+    return read_upserted(spark, base)
+
+
 # --- request scoring ------------------------------------------------------------------
 
 
@@ -185,9 +269,7 @@ def read_scored_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from custrisk.plans.training import train_risk_model
-
-    model_path, _ = train_risk_model(spark, data_dir)
+    model_path = saved_risk_model(spark, data_dir)
     # Scores depend on the requests and on the transactions that the model was trained on.
     base = output_path(spark, data_dir, "streams", model_path.split("/")[-3], table="score_requests")
     q = start_request_stream(spark, _table_files(data_dir, "score_requests"), "*.parquet", base, model_path)

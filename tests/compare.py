@@ -8,7 +8,7 @@ import duckdb
 
 def duckdb_rows(data_dir: str, sql: str):
     con = duckdb.connect()
-    for t in ("transactions", "score_requests", "scoring_inputs"):
+    for t in ("transactions", "later_transactions", "score_requests", "scoring_inputs"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

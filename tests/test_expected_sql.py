@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from custrisk.plans import jobs, expected_sql
+from custrisk.plans import audits, expected_sql, jobs, scorecards, segments
 from custrisk.streaming import jobs as streaming
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -56,6 +56,12 @@ CASES = {
         expected_sql.CLUSTER_CUSTOMERS_REPRODUCIBLE_SQL,
     ),
     "rfm_box_by_label": (jobs.rfm_box_by_label_job, expected_sql.RFM_BOX_BY_LABEL_SQL),
+    "request_latency_profile": (audits.request_latency_profile_job, expected_sql.REQUEST_LATENCY_PROFILE_SQL),
+    "clean_transactions": (audits.clean_transactions_job, expected_sql.CLEAN_TRANSACTIONS_SQL),
+    "audit_scoring_inputs": (audits.audit_scoring_inputs_job, expected_sql.AUDIT_SCORING_INPUTS_SQL),
+    "customer_risk_drift": (segments.customer_risk_drift_job, expected_sql.CUSTOMER_RISK_DRIFT_SQL),
+    "backtest_risk_label": (segments.backtest_risk_label_job, expected_sql.BACKTEST_RISK_LABEL_SQL),
+    "feature_drift_report": (scorecards.feature_drift_report_job, expected_sql.FEATURE_DRIFT_REPORT_SQL),
     "validate_score_requests": (streaming.validate_score_requests_job, expected_sql.VALIDATE_SCORE_REQUESTS_SQL),
 }
 
