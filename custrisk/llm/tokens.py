@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -14,6 +15,10 @@ from pyspark.sql import DataFrame
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space too long for the pattern's engine, which keeps a place for each character of it.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
 def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else the next free one from U+0100."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -33,9 +38,20 @@ class ByteEncoder:
         self.bpe = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
 
     def __call__(self, text: str) -> bytes:
+        ids, start = array("I"), 0
+        for run in LONG_SPACE.finditer(text):
+            # By the pattern a run is one piece, but its last character goes with what follows.
+            end = run.end() - (run.end() < len(text))
+            ids.extend(self._encode(text[start : run.start()]))
+            ids.extend(self.bpe._encode_single_piece(text[run.start() : end]))
+            start = end
+        ids.extend(self._encode(text[start:]))
+        return ids.tobytes()
+
+    def _encode(self, text: str) -> list[int]:
         if any(x in text for x in self.special):
-            return array("I", self.bpe.encode(text, allowed_special="all")).tobytes()
-        return array("I", self.bpe.encode_ordinary(text)).tobytes()
+            return self.bpe.encode(text, allowed_special="all")
+        return self.bpe.encode_ordinary(text)
 
 
 _ENCODERS: dict[str, ByteEncoder] = {}  # of this worker

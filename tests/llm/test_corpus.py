@@ -113,7 +113,9 @@ def test_stages_keep_documents_without_an_id_of_their_own(spark):
     ids = [None, None, 7, 7, 3]
 
     def run(stage, ids, texts):
-        rows = spark.createDataFrame([(i, t, len(t)) for i, t in zip(ids, texts)], "doc_id long, text string, n_chars long")
+        # the last columns have names that the stages use themselves
+        rows = spark.createDataFrame([(i, t, len(t), "a", "b", "c") for i, t in zip(ids, texts)], "doc_id long, text string, n_chars long, kept string, row_key string, document string")
+        assert {tuple(r)[3:] for r in stage(spark, rows, "").collect()} == {("a", "b", "c")}
         return sorted(((r["doc_id"], r["text"]) for r in stage(spark, rows, "").collect()), key=str)
 
     every = sorted(zip(ids, told), key=str)
@@ -144,6 +146,13 @@ def test_packing(documents, empty, texts):
     assert packing.pack(tokens.token_pieces(empty, path, 256), 256).count() == 0
 
 
+def test_long_white_space_is_encoded_like_any_other():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, mine = Tokenizer.from_file(path), tokens.ByteEncoder(path)
+    for text in (" " * 1_000_000, f"a {' ' * 400_000}b<|endoftext|> c", "x" + "\n \t" * 9_000 + "\nend", " " * 10_000 + "\x1f1" + "\u3000" * 10_000 + " !"):
+        assert list(memoryview(mine(text)).cast("I")) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_word_encoding(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, found = Tokenizer.from_file(path), by_id(bpe.round_trip(documents, path))
