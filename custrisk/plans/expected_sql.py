@@ -434,7 +434,8 @@ LATER = TX.replace("tx AS (", "later AS (").replace("FROM transactions)", "FROM
 REQUEST_LATENCY_PROFILE_SQL = f"""WITH hours AS (SELECT CAST(x AS INTEGER) AS hour FROM range(0, 24) t(x)),
 r AS (SELECT *, hour(received_at) AS hour, date_diff('microsecond', sent_at, received_at) / 1e6 AS latency,
   row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS attempt,
-  coalesce(json_valid(body) AND json_type(body) = 'OBJECT' AND {_field_ok('recency')} AND {_field_ok('frequency')} AND {_field_ok('monetary')}, false) AS valid
+  CASE WHEN NOT coalesce(json_valid(body), false) THEN false WHEN json_type(body) <> 'OBJECT' THEN false
+    ELSE coalesce({_field_ok('recency')} AND {_field_ok('frequency')} AND {_field_ok('monetary')}, false) END AS valid
   FROM score_requests)
 SELECT hours.hour, count(*) FILTER (WHERE attempt = 1) AS first_attempts, count(*) FILTER (WHERE attempt > 1) AS retries,
   count(*) FILTER (WHERE NOT valid) AS invalid_bodies, quantile_cont(latency, 0.5) AS latency_p50,
