@@ -218,4 +218,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
     ``running_digest`` covers the record up to and with this chunk. A revisit has
     one empty chunk; its length and digest are those of the payload that it repeats.
     """
-    return archives.select("path").repartition(F.col("path")).mapInArrow(_reader, CHUNKS)
+    paths = storage.cut_lineage(archives.select("path"))
+    # A given number of partitions stays as it is; others are merged, as a list of paths is small.
+    return paths.repartitionByRange(max(1, paths.count()), "path").mapInArrow(_reader, CHUNKS)
