@@ -463,10 +463,12 @@ def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def proxy_target_from_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    matrix = cut_lineage(resolve_customer_key(_matrix(spark, data_dir)))
+    tx = _transactions(spark, data_dir)
+    fm = FeatureBuilder().fit(tx)
+    matrix = cut_lineage(resolve_customer_key(fm.transform(tx, maps=False)))
     customers, labelled, _ = labels.label_from_features(matrix)
     base = output_path(spark, data_dir, "labelled_matrix")
-    labelled.write.mode("overwrite").parquet(f"{base}/rows")
+    fm.with_maps(labelled).write.mode("overwrite").parquet(f"{base}/rows")
     labels.label_distribution(spark.read.parquet(f"{base}/rows")).write.mode("overwrite").parquet(f"{base}/label_distribution")
     return customers.select("customerid", "recency", "frequency", "monetary", "is_high_risk")
 
