@@ -131,7 +131,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 lead = _lead(raw)
                 rows.append((int(b - a), int((~keep).sum()), b" ".join(raw[s:e] for s, e in zip((begins[a:b][keep] - base + lead).tolist(), (ends[a:b][keep] - base + lead).tolist())).decode()))
             columns = list(zip(*rows))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string())))], ["doc_id", "n_words", "n_removed", "kept"])
+            others = [c for c in part.schema.names if c not in ("text", "found")]
+            new = (pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string())))
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), *new], [*others, "n_words", "n_removed", "kept"])
 
 
 def _lead(raw: bytes) -> int:
@@ -139,19 +141,19 @@ def _lead(raw: bytes) -> int:
     return len(raw) - len(raw.lstrip(b" \t\n\x0b\x0c\r"))
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove each word in a window of 13 words that also starts in a document with a smaller doc_id.
 
-    Windows are judged on the input. Returns doc_id, n_words, n_removed and kept (the
-    remaining words, joined by single spaces). Reads doc_id (whole numbers) and text
-    only. NULL text has no words. A row without doc_id keeps its text and removes
-    nothing elsewhere; rows with the same doc_id lose what a smaller one has.
+    Windows are judged on the input. Returns doc_id, the columns to ``carry``, n_words,
+    n_removed and kept (the remaining words, joined by single spaces). Reads doc_id (whole
+    numbers), text and these columns only. NULL text has no words, and an empty table gives
+    no rows. A row without doc_id keeps its text and removes nothing elsewhere; rows with
+    the same doc_id and different texts are not supported. A long text is read whole, by one task.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carry)
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    known = texts.where("doc_id is not null and text is not null")
+    known = texts.select("doc_id", "text").where("doc_id is not null and text is not null")
     found = known.mapInArrow(_seeds(size // BUCKET_BYTES + 1), ANCHORS).groupBy("bucket").applyInArrow(_extend, FOUND)
     spans = found.groupBy("doc_id").agg(F.collect_list("starts").alias("found"))  # within one document
-    return texts.join(spans, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")
-
-
+    schema = texts.drop("text").schema.add("n_words", "long").add("n_removed", "long").add("kept", "string")
+    return texts.join(spans, "doc_id", "left").mapInArrow(_cut, schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute
 
 BLOCK_BYTES = 1 << 22
+PIECE_BYTES = 1 << 17
 _random = np.random.default_rng(20_250_701)
 _VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _VALUES[[32, *range(9, 14)]] = 0  # what separates words
@@ -48,21 +50,25 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     Words are runs of anything but the space and U+0009 to U+000D; ``lower`` reads A to Z as a to z.
     """
     data, begins = text_bytes(texts)
-    values = (_LOWER if lower else _VALUES)[data]
-    inside = values != 0
-    first = inside.copy()
+    table = _LOWER if lower else _VALUES
+    inside = (table != 0)[data]
+    first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
-    heads = begins[:-1][begins[:-1] < len(data)]
+    last[:-1] &= ~inside[1:]
+    heads = begins[1:-1][(begins[1:-1] > 0) & (begins[1:-1] < len(data))]
     first[heads] = inside[heads]
-    starts = np.flatnonzero(first)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(begins), np.int64), starts, starts
-    reach = np.diff(np.append(starts, len(data)))
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, reach)
-    powers = np.cumprod(np.full(int(place.max()) + 1, _STEP | np.uint64(1), dtype=np.uint64))
-    hashes = mix(np.add.reduceat(values[starts[0] :] * powers[place], starts - starts[0]))
-    ends = starts + np.add.reduceat(inside[starts[0] :].astype(np.int64), starts - starts[0])
-    return hashes, np.searchsorted(starts, begins), starts, ends
+    last[heads - 1] = inside[heads - 1]
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    del inside, first, last
+    hashes = np.zeros(len(starts), np.uint64)
+    pieces = np.flatnonzero(np.diff(starts // PIECE_BYTES)) + 1  # few bytes at a time, as each takes many while it is hashed
+    for a, b in itertools.pairwise([0, *pieces.tolist(), len(starts)] if len(starts) else []):
+        size = ends[a:b] - starts[a:b]
+        before = np.cumsum(size) - size
+        place = np.arange(size.sum()) - np.repeat(before, size)
+        powers = np.cumprod(np.full(int(size.max()), _STEP | np.uint64(1), dtype=np.uint64))
+        hashes[a:b] = np.add.reduceat(table[data[place + np.repeat(starts[a:b], size)]] * powers[place], before)
+    return mix(hashes), np.searchsorted(starts, begins), starts, ends
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
