@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custrisk.sources import storage
-
 SPACE = " \\x09-\\x0D"
+#: Scripts written without spaces; each of their characters counts as a word.
+UNSPACED = "\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}"
+RANGE_BYTES = 4 << 20
+MAX_RANGES = 10_000  # from 40 GB on, ranges grow instead
 
 
 def signature(rows: DataFrame, text: str) -> DataFrame:
@@ -23,7 +25,7 @@ def signature(rows: DataFrame, text: str) -> DataFrame:
     A text of one or two words counts as one run; one without words has an empty signature.
     """
     others = [c for c in rows.columns if c != text]
-    words = F.filter(F.split(F.col(text), f"[{SPACE}]+"), lambda w: w != "")
+    words = F.filter(F.split(F.col(text), f"[{SPACE}]+|(?<=[{UNSPACED}])"), lambda w: w != "")
     steps = [
         {"w": F.transform(words, lambda w: F.xxhash64(w))},
         {"n": F.size("w"), "b": F.expr("int(ceil(log2(size(w) + 2)))")},
@@ -61,14 +63,25 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(used == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / used)
 
 
-def successors(ids: DataFrame, key: str) -> DataFrame:
-    """Each distinct key with the next larger one as ``next``; the largest is followed by the smallest."""
-    dealt = storage.cut_lineage(ids.select(key).distinct().repartitionByRange(key).withColumn("part", F.spark_partition_id()))
-    firsts = dealt.groupBy("part").agg(F.min(key).alias("first"))  # one row for each partition
-    every = Window.orderBy("part")
-    after = firsts.select("part", F.coalesce(F.lead("first").over(every), F.first("first").over(every)).alias("after"))
-    inside = F.lead(key).over(Window.partitionBy("part").orderBy(key))
-    return dealt.withColumn("inside", inside).join(F.broadcast(after), "part").select(key, F.coalesce("inside", "after").alias("next"))
+def with_next(rows: DataFrame, key: str, order: list[str], size: int) -> DataFrame:
+    """Add ``next``, the row that follows in the order of ``key`` (no NULLs) and then ``order``; the first follows the last.
+
+    The rows are shuffled once, by ranges of the key with about ``RANGE_BYTES`` of the
+    ``size`` bytes each. A range's first row also visits the range before it.
+    """
+    columns, ranges = rows.columns, min(size // RANGE_BYTES + 1, MAX_RANGES)
+    dealt = rows.select(key).repartitionByRange(int(ranges), key).groupBy(F.spark_partition_id()).agg(F.min(key).alias("first"))
+    firsts = sorted(r["first"] for r in dealt.collect())  # one for each range
+    if not firsts:
+        return rows.withColumn("next", F.struct(*columns))
+    known, n = F.array(*map(F.lit, firsts)), len(firsts)
+    halves = F.array(*(F.lit(1 << i) for i in reversed(range(n.bit_length()))))
+    own = F.aggregate(halves, F.lit(0), lambda at, step: F.when((at + step < n) & (F.get(known, at + step) <= F.col(key)), at + step).otherwise(at))
+    place = lambda part, visits: F.struct(part.alias("part"), F.lit(visits).alias("visits"))
+    places = F.when(F.get(known, F.col("own")) == F.col(key), F.array(place(F.col("own"), False), place((F.col("own") + n - 1) % n, True)))
+    spread = rows.select(F.struct("*").alias("row"), key, own.alias("own")).select("row", F.explode(F.coalesce(places, F.array(place(F.col("own"), False)))).alias("place"))
+    following = Window.partitionBy("place.part").orderBy("place.visits", f"row.{key}", *(f"row.{c}" for c in order))
+    return spread.withColumn("next", F.lead("row").over(following)).where("not place.visits").select("row.*", "next")
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
@@ -77,34 +90,27 @@ def fingerprints(documents: DataFrame) -> DataFrame:
     The edit replaces the last quarter of the text by the start of the next
     document, in order of doc_id. Reads doc_id and text only; NULL text is empty.
     Rows without doc_id come back with no successor, so nothing is put in place of
-    their last quarter. Repeated rows are each compared with the same successor.
+    their last quarter. Rows that share a doc_id follow each other in the order of
+    their texts. An empty table gives no rows. Long texts are read whole, each by one task.
     Returns doc_id, n_chars, edited, signature, edited_signature, near_edited, near_next.
     """
-    texts = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text")).withColumn("n_chars", F.char_length("text"))
-    same = F.xxhash64("text").alias("same")
-    own = storage.cut_lineage(signature(texts.select("doc_id", same, "text"), "text").dropDuplicates(["doc_id", "same"]))
-    known = texts.where("doc_id is not null")
-    links = successors(known, "doc_id").join(known.groupBy("doc_id").agg(F.floor(F.max("n_chars") / 4).cast("int").alias("need")), "doc_id")
-    heads = (
-        known.select(F.col("doc_id").alias("next"), "text")
-        .join(links, "next")
-        .select("doc_id", "next", F.expr("left(text, need)").alias("head"))
-        .groupBy("doc_id")
-        .agg(F.min("head").alias("head"), F.min("next").alias("next"))
-    )
-    edited = texts.join(heads, "doc_id", "left").select(
-        "doc_id", "next", "n_chars", same,
-        F.expr("concat(left(text, n_chars - int(floor(n_chars / 4))), left(coalesce(head, ''), int(floor(n_chars / 4))))").alias("edited"),
+    texts = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    signed = signature(texts.withColumn("read", F.col("text")), "read")
+    known = with_next(signed.where("doc_id is not null"), "doc_id", ["text"], size)
+    unknown = signed.where("doc_id is null").withColumn("next", F.lit(None).cast(known.schema["next"].dataType))
+    quarter = F.floor(F.char_length("text") / 4).cast("int")
+    edited = F.concat(F.left("text", F.char_length("text") - quarter), F.left(F.coalesce("next.text", F.lit("")), quarter))
+    rows = known.union(unknown).select(
+        "doc_id", F.char_length("text").cast("long").alias("n_chars"), edited.alias("edited"), "signature",
+        F.coalesce("next.signature", F.array().cast("array<int>")).alias("next_signature"),
     )
-    signed = signature(edited.withColumn("read", F.col("edited")), "read").withColumnRenamed("signature", "edited_signature")
-    mine = own.select(F.col("doc_id").alias("id"), F.col("same").alias("key"), "signature")
-    following = own.groupBy(F.col("doc_id").alias("next")).agg(F.min("signature").alias("next_signature"))
     return (
-        signed.join(mine, signed["doc_id"].eqNullSafe(mine["id"]) & (signed["same"] == mine["key"]), "left")
-        .join(following, "next", "left")
+        signature(rows.withColumn("read", F.col("edited")).withColumnRenamed("signature", "own"), "read")
+        .withColumnsRenamed({"signature": "edited_signature", "own": "signature"})
         .select(
-            "doc_id", F.col("n_chars").cast("long"), "edited", "signature", "edited_signature",
+            "doc_id", "n_chars", "edited", "signature", "edited_signature",
             likeness(F.col("signature"), F.col("edited_signature")).alias("near_edited"),
-            likeness(F.col("signature"), F.coalesce("next_signature", F.array().cast("array<int>"))).alias("near_next"),
+            likeness(F.col("signature"), F.col("next_signature")).alias("near_next"),
         )
     )

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -162,6 +163,52 @@ def test_word_encoding(documents, texts):
         assert found[i]["decoded_sha256"] == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def plain_signature(text):
+    """Two least numbered runs of three words in each of 64 slots, hashed in the order of the text."""
+    def mixed(*values, bits=64):
+        seed = 42
+        for v in values:
+            seed = xxhash.xxh64_intdigest(v if isinstance(v, bytes) else (v % 2**bits).to_bytes(bits // 8, "little"), seed)
+        return seed - (seed >> 63 << 64)
+
+    w = [mixed(x.encode()) for x in words(text)]
+    runs = [mixed(*w[i : i + 3]) for i in range(max(len(w) - 2, min(len(w), 1)))]
+    width, slots, seen = math.ceil(math.log2(len(w) + 2)), {}, {}
+    for i, r in enumerate(runs):
+        seen[r] = seen.get(r, -1) + 1
+        seed = xxhash.xxh64_intdigest(seen[r].to_bytes(4, "little"), mixed(r) % 2**64)
+        least = (seed - (seed >> 63 << 64)) >> width << width
+        slots.setdefault(least >> 58, []).append((least, i))
+    pairs = {s: sorted(i for _, i in sorted(found)[:2]) for s, found in slots.items()}
+    return {(s + 32) * 65536 + mixed(*(runs[i] for i in pair)) % 65536 for s, pair in pairs.items()}
+
+
+def plain_likeness(a, b):
+    slots = {x >> 16 for x in a | b}
+    return len(a & b) / len(slots) if slots else 1
+
+
+def test_fingerprints_equal_a_plain_version(documents, texts, monkeypatch):
+    monkeypatch.setattr(order_minhash, "RANGE_BYTES", 3000)  # several ranges
+    found = by_id(order_minhash.fingerprints(documents))
+    for (i, t), (_, after) in zip(texts, texts[1:] + texts[:1]):
+        own, edited, following = (plain_signature(x or "") for x in (t, found[i]["edited"], after))
+        assert (set(found[i]["signature"]), set(found[i]["edited_signature"])) == (own, edited)
+        assert (found[i]["near_edited"], found[i]["near_next"]) == pytest.approx((plain_likeness(own, edited), plain_likeness(own, following)))
+
+
+def test_fingerprints_of_odd_rows(spark):
+    han = "".join(chr(0x4E00 + int(i)) for i in rng.integers(0, 3000, 400))  # made-up text without spaces
+    rows = [(1, han), (2, "b " * 9), (2, "a " * 9), (None, "none " * 8), (None, None)]
+    found = order_minhash.fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    edited = {(r["doc_id"], r["edited"][:1]): r for r in found}
+    assert len(found) == 5 and edited[1, han[0]]["near_edited"] > 0.4
+    assert edited[1, han[0]]["edited"][300:] == "a " * 9 and edited[2, "a"]["edited"].endswith("b ") and edited[2, "b"]["edited"].endswith(han[:4])
+    assert edited[None, "n"]["edited"] == ("none " * 8)[:30]
+    alone = order_minhash.fingerprints(spark.createDataFrame(rows[:1], "doc_id long, text string")).first()
+    assert alone["edited"] == han[:300] + han[:100] and alone["near_next"] == 1
+
+
 def test_fingerprints(documents, empty, texts):
     found = by_id(order_minhash.fingerprints(documents))
     assert found[0]["signature"] == found[12]["signature"] and found[0]["signature"] != found[1]["signature"]
