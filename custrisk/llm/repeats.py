@@ -96,7 +96,7 @@ def _seeds(buckets: int):
 
 
 def _row(bucket: int, anchor, doc, start, count, every) -> pa.RecordBatch:
-    packed = (words.pack(anchor, "<u8"), words.pack(doc, "<i8"), words.pack(start, "<u4"), words.pack(count, "<u4"), words.pack(every, "<u8"))
+    packed = (words.pack(anchor, "<u8"), *map(words.pack_near, (doc, start, count)), words.pack(every, "<u8"))
     return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), *(pa.array([x], pa.binary()) for x in packed)], ["bucket", "anchor", "doc", "start", "windows", "hashes"])
 
 
@@ -104,8 +104,9 @@ def _extend(table: pa.Table) -> pa.Table:
     """The repeated windows among a bucket's anchors, with those that were settled before."""
     is_settled = pa.compute.equal(pa.compute.binary_length(table.column("anchor")), 0)
     settled, table = table.filter(is_settled), table.filter(pa.compute.invert(is_settled))
-    old = [words.unpack(settled.column(c), k) for c, k in (("doc", "<i8"), ("start", "<u4"))]
-    anchor, doc, start, count, every = (words.unpack(table.column(c), k) for c, k in (("anchor", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("windows", "<u4"), ("hashes", "<u8")))
+    old = [words.unpack_near(settled.column(c)) for c in ("doc", "start")]
+    anchor, every = (words.unpack(table.column(c), "<u8") for c in ("anchor", "hashes"))
+    doc, start, count = (words.unpack_near(table.column(c)) for c in ("doc", "start", "windows"))
     _, same, times = np.unique(anchor, return_inverse=True, return_counts=True)
     run, place = _expand(count)
     shared = (times[same] > 1)[run]

@@ -93,3 +93,19 @@ def pack(array: np.ndarray, kind: str) -> bytes:
 def unpack(column: pa.Array | pa.ChunkedArray, kind: str) -> np.ndarray:
     """The arrays packed in a binary column, joined."""
     return np.frombuffer(b"".join(x.as_py() for x in column), dtype=kind)
+
+
+def pack_near(array: np.ndarray) -> bytes:
+    """Whole numbers as the bytes of a difference, the smallest number, and all differences from it."""
+    base = int(array.min()) if len(array) else 0
+    above = (array - base).astype(np.uint64)  # right even where the difference overflows
+    size = np.min_scalar_type(int(above.max())) if len(array) else np.dtype("u1")
+    return bytes([size.itemsize]) + pack(np.array([base]), "<i8") + pack(above, f"<u{size.itemsize}")
+
+
+def unpack_near(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    found = [np.zeros(0, np.int64)]
+    for x in column:
+        data = x.as_py()
+        found.append(np.frombuffer(data, f"<u{data[0]}", offset=9).astype(np.uint64).view(np.int64) + np.frombuffer(data, "<i8", 1, 1))
+    return np.concatenate(found)
