@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPACE = " \\x09-\\x0D"
-#: Scripts written without spaces; each of their characters counts as a word.
-UNSPACED = "\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}"
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces; each of their characters counts as a word.
+UNSPACED = "[\\x{E00}-\\x{EFF}\\x{1000}-\\x{109F}\\x{1780}-\\x{17FF}\\x{3040}-\\x{30FF}\\x{3400}-\\x{4DBF}\\x{4E00}-\\x{9FFF}\\x{F900}-\\x{FAFF}\\x{20000}-\\x{3FFFF}]"
 RANGE_BYTES = 4 << 20
 MAX_RANGES = 10_000  # from 40 GB on, ranges grow instead
 
@@ -25,7 +25,8 @@ def signature(rows: DataFrame, text: str) -> DataFrame:
     A text of one or two words counts as one run; one without words has an empty signature.
     """
     others = [c for c in rows.columns if c != text]
-    words = F.filter(F.split(F.col(text), f"[{SPACE}]+|(?<=[{UNSPACED}])"), lambda w: w != "")
+    spaced = F.split(F.col(text), f"[{SPACE}]+")
+    words = F.filter(F.when(F.col(text).rlike(UNSPACED), F.split(F.col(text), f"[{SPACE}]+|(?<={UNSPACED})")).otherwise(spaced), lambda w: w != "")
     steps = [
         {"w": F.transform(words, lambda w: F.xxhash64(w))},
         {"n": F.size("w"), "b": F.expr("int(ceil(log2(size(w) + 2)))")},
