@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -108,6 +109,20 @@ def test_texts_with_like_short_hashes_are_not_near(spark):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {0: (1, 0), 1: (1, 1), 2: (1, 2), 3: (1, 3), 4: (6, 4), 5: (6, 4)}
 
 
+def test_each_set_is_listed_under_a_fifth_of_its_elements():
+    elements = np.arange(102, dtype="<u8").view("u1").reshape(-1, 8)[:, : jaccard_join.WIDTH].tobytes()
+    batch = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([500]), pa.array([elements])], ["doc_id", "n", "elements"])
+    assert sum(b.num_rows for b in jaccard_join._keys(iter([batch]))) == 101
+
+
+def test_near_copies_in_lists_that_are_divided(spark):
+    common = [f"w{k}" for k in range(60)]  # words made up for the test
+    near = [" ".join([*common, f"end{i}"]) for i in range(2 * jaccard_join.LONG)]
+    apart = [" ".join([*common[:30], *(f"x{i}n{k}" for k in range(30))]) for i in range(2 * jaccard_join.LONG)]
+    found = by_id(jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate([*near, *apart])), "doc_id long, text string")))
+    assert {i: r["component_id"] for i, r in found.items()} == {i: 0 if i < len(near) else i for i in range(len(near) + len(apart))}
+
+
 def test_stages_keep_documents_without_an_id_of_their_own(spark):
     common = "the of and to in that is was with for it on as be at by this have from or".split()
     told = [" ".join(f"{' '.join(rng.choice(common, 4))} {prose(4)} {' '.join(rng.choice(common, 3))}." for _ in range(12)) for _ in range(5)]
