@@ -61,3 +61,11 @@ def test_labels_and_training_rows(spark, folder):
     assert frame.count() == 38 and {*MAPS} <= set(frame.columns)
     assert frame.where(" or ".join(f"{c} is null" for c in frame.columns)).count() == 0
     assert frame.where(F.col("behavioral__days_since_last") == -1).count() == 6
+
+
+def test_written_matrix_is_kept_without_its_map_keys(spark, folder):
+    keyed = jobs.resolve_customer_key_job(spark, folder)
+    kept = spark.read.parquet(*keyed.inputFiles())
+    assert {kept.schema[c].dataType.simpleString() for c in MAPS} == {"array<double>"}
+    built = jobs.build_features_job(spark, folder)
+    assert sorted(str(r.asDict()) for r in keyed.select(*MAPS).collect()) == sorted(str(r.asDict()) for r in built.select(*MAPS).collect())
