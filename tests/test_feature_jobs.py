@@ -69,3 +69,9 @@ def test_written_matrix_is_kept_without_its_map_keys(spark, folder):
     assert {kept.schema[c].dataType.simpleString() for c in MAPS} == {"array<double>"}
     built = jobs.build_features_job(spark, folder)
     assert sorted(str(r.asDict()) for r in keyed.select(*MAPS).collect()) == sorted(str(r.asDict()) for r in built.select(*MAPS).collect())
+
+
+def test_split_rows_are_kept_as_a_compressed_table(spark, folder):
+    parts = training.split_frame(spark, folder, 0.2)
+    assert parts.inputFiles() and all(f.endswith(".parquet") for f in parts.inputFiles())
+    assert parts.where("split = 'test'").count() == 8 and parts.count() == 38
