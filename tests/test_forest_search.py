@@ -41,3 +41,8 @@ def test_a_deep_tree_tells_different_rows_apart():
     trees = [grow_tree(bins, labels, even, 30, 1, np.random.default_rng(i)) for i in range(60)]
     assert ((forest_scores(bins, trees) > 0.5) == labels).mean() > 0.97
     assert all(len(tree[0]) <= 7 for tree in [grow_tree(bins, labels, even, 2, 1, np.random.default_rng(1))])
+
+
+def test_shallow_forests_keep_no_node_ids(spark):
+    kept = {depth: models.make_estimator("Random Forest", {"max_depth": depth}).getCacheNodeIds() for depth in (5, 10, 20, None)}
+    assert kept == {5: False, 10: False, 20: True, None: True}
