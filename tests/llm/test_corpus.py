@@ -1,6 +1,7 @@
 """Each operator against a plain version of itself, on small rows with odd ones among them. All texts are made up for the tests."""
 
 import hashlib
+import itertools
 import math
 import os
 import re
@@ -123,6 +124,27 @@ def test_near_copies_in_lists_that_are_divided(spark):
     assert {i: r["component_id"] for i, r in found.items()} == {i: 0 if i < len(near) else i for i in range(len(near) + len(apart))}
 
 
+def test_long_lists_are_divided_only_if_many_pairs_are_left(spark, monkeypatch):
+    def refuse(batches):
+        for batch in batches:
+            assert not batch.num_rows
+            yield from ()
+
+    monkeypatch.setattr(jaccard_join, "_divided", refuse)
+    common = [f"w{k}" for k in range(60)]  # words made up for the test
+    near = [" ".join([*common, f"end{i}"]) for i in range(4 * jaccard_join.LONG)]
+    found = by_id(jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(near)), "doc_id long, text string")))
+    assert {r["component_id"] for r in found.values()} == {0}
+
+
+def test_near_copies_among_texts_of_common_phrases(spark):
+    phrases = [" ".join(f"p{i}w{k}" for k in range(30)) for i in range(10)]  # words made up for the test
+    told = [" ".join(chosen) for chosen in itertools.combinations(phrases, 4)]
+    rows = [*enumerate(told), *((i + len(told), f"{t} end{i}") for i, t in enumerate(told))]
+    found = by_id(jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["component_id"] for i, r in found.items()} == {i: i % len(told) for i, _ in rows}
+
+
 def test_stages_keep_documents_without_an_id_of_their_own(spark):
     common = "the of and to in that is was with for it on as be at by this have from or".split()
     told = [" ".join(f"{' '.join(rng.choice(common, 4))} {prose(4)} {' '.join(rng.choice(common, 3))}." for _ in range(12)) for _ in range(5)]
